@@ -14,7 +14,9 @@ from aerofence.operators import dashboard, flights as flight_ops, geofence, hist
 from aerofence.plans import publish
 from aerofence.plans.catalog import Catalog
 from aerofence.session import new_subdir
-from aerofence.sources.tables import Tables
+from aerofence.sources import feed, messages
+from aerofence.sources.tables import Tables, table_path
+from aerofence.streaming import ingest
 
 
 def _risk_inputs(spark: SparkSession, folder: str):
@@ -171,3 +173,69 @@ def flights_expire_partitions(spark: SparkSession, folder: str) -> DataFrame:
     catalog.append_flights(Tables(spark, folder).flights)
     publish.expire_days(catalog)
     return catalog.flights()
+
+
+# ---------------------------------------------------------------- ingest
+def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_positions(Tables(spark, folder).feed_responses)
+
+
+def feed_positions_extended(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_positions_extended(Tables(spark, folder).feed_responses)
+
+
+def feed_response_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.response_quality(Tables(spark, folder).feed_responses)
+
+
+def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = Tables(spark, folder).position_messages
+    return messages.quarantine(messages.decode(messages.distinct_messages(msgs)))
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed messages into a fresh flights table; return the accepted rows."""
+    catalog = new_catalog(spark, "ingest")
+    source = ingest.read_stream(spark, table_path(folder, "position_messages"),
+                                ingest.MESSAGE_SOURCE_SCHEMA)
+    _run(ingest.stream_ingest(catalog, source, f"{catalog.location}/_checkpoints/ingest"))
+    return catalog.table("position_log").drop("batch")
+
+
+def feed_to_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the captured responses into a fresh flights table; return the rows written."""
+    catalog = new_catalog(spark, "feed")
+    source = ingest.read_stream(spark, table_path(folder, "feed_responses"), ingest.FEED_SOURCE_SCHEMA)
+    _run(ingest.feed_to_flights(catalog, source, f"{catalog.location}/_checkpoints/feed"))
+    return catalog.table("feed_log").drop("batch")
+
+
+def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the captured responses as JSON messages to a folder; return the messages."""
+    base = new_subdir(spark, "publish")
+    source = ingest.read_stream(spark, table_path(folder, "feed_responses"), ingest.FEED_SOURCE_SCHEMA)
+    _run(ingest.feed_publish(source, f"{base}/_checkpoint", sink_path=f"{base}/messages"))
+    return spark.read.schema("response_id bigint, position int, value string").parquet(f"{base}/messages")
+
+
+def _live_catalog(spark: SparkSession, folder: str, name: str) -> Catalog:
+    t = Tables(spark, folder)
+    catalog = new_catalog(spark, name)
+    catalog.commit_zones(t.restricted_airspace)
+    catalog.replace_borders(t.country_borders)
+    return catalog
+
+
+def stream_risk_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live job over the landed messages; return the published snapshot."""
+    catalog = _live_catalog(spark, folder, "live")
+    source = ingest.read_stream(spark, table_path(folder, "position_messages"),
+                                ingest.MESSAGE_SOURCE_SCHEMA)
+    _run(ingest.stream_risk_snapshot(catalog, source, f"{catalog.location}/_checkpoints/live"))
+    return publish.read_snapshot(catalog)

@@ -25,3 +25,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     measure = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
     size = df.agg(measure.alias("n")).first()["n"]
     return F.broadcast(df) if size <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table once and read it back, cutting its lineage.
+
+    Used for reference-data indexes that a job reads several times (size check, joins).
+    The data goes to the session's shared checkpoint folder, so a lost executor does not
+    force the index to be rebuilt.
+    """
+    from aerofence.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

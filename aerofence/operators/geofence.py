@@ -1,100 +1,61 @@
 """Geofencing every position report against every region border.
 
-Borders are indexed once (edge chunks plus a bounding box per border row); each report
-probes a broadcast grid of border boxes and runs the exact spherical containment test only
-against the borders whose box holds it. The position table is never shuffled.
+Borders are indexed once into crossing buckets (edge chunks per longitude strip); each
+report probes the buckets of its strip and runs the exact spherical containment test on
+those edges only. The position table is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofence.operators.broadcast import MAX_BROADCAST_ROWS
 from aerofence.functions import sphere
-from aerofence.operators.geometry_index import build_index, inside_sql
-
-CELL_DEG = 2.0
+from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
+from aerofence.operators.geometry_index import chunk_table, crossing_buckets, inside_sql, strip_of
+from aerofence.operators.zones import border_key
 
 
 def _valid(c: str):
     return F.col(c).isNotNull() & ~F.isnan(c)
 
 
-def border_index(borders: DataFrame) -> DataFrame:
-    """Borders with a dense id, their edge-chunk index and a conservative bounding box.
-
-    The box is in latitude the span of the chunks (bow included) and in longitude the
-    span of the vertices, or the whole circle when the vertices spread over more than
-    180 degrees (a border across the antimeridian).
-    """
-    rows = borders.where(F.col("border").isNotNull()).select(
-        F.row_number().over(Window.orderBy(
-            F.col("country_name").asc_nulls_first(), F.col("natural_earth_name").asc_nulls_first(),
-            F.col("iso_a3").asc_nulls_first(), F.xxhash64("border"),
-        )).alias("border_id"),
-        "country_name", "iso_a3", "border",
-    )
-    index = build_index(rows, key="border_id", geometry="border")
-    lons = F.flatten(F.flatten(F.transform("border", lambda p: F.transform(
-        p, lambda r: F.transform(r, lambda v: v["lon"])))))
-    extent = rows.select(
-        "border_id", "country_name", "iso_a3",
-        F.array_min(lons).alias("lon_min"), F.array_max(lons).alias("lon_max"),
-    )
-    boxed = index.select(
-        "border_id", "chunks", "n_edges",
-        F.array_min(F.transform("chunks", lambda c: c["lat_lo"])).alias("lat_min"),
-        F.array_max(F.transform("chunks", lambda c: c["lat_hi"])).alias("lat_max"),
-    )
-    wide = (F.col("lon_max") - F.col("lon_min")) > 180
-    return extent.join(boxed, "border_id").select(
-        "border_id", "country_name", "iso_a3", "chunks", "n_edges", "lat_min", "lat_max",
-        F.when(wide, F.lit(-180.0)).otherwise(F.col("lon_min")).alias("lon_min"),
-        F.when(wide, F.lit(180.0)).otherwise(F.col("lon_max")).alias("lon_max"),
-    )
-
-
-def _cell(lat, lon, cell_deg: float):
-    return (F.floor((lat + F.lit(90.0)) / F.lit(cell_deg)) * F.lit(1_000_000)
-            + F.floor((lon + F.lit(180.0)) / F.lit(cell_deg)))
+def border_buckets(borders: DataFrame) -> DataFrame:
+    """Crossing buckets of every border row with a border: ``border_key, strip, lat_hi,
+    chunks`` plus the border row's ``country_name`` and ``iso_a3``. Equal border rows share
+    a key and are counted once per row through ``copies``."""
+    rows = border_key(borders).where(F.col("border").isNotNull())
+    names = rows.groupBy("border_key").agg(
+        F.first("country_name").alias("country_name"), F.first("iso_a3").alias("iso_a3"),
+        F.count(F.lit(1)).alias("copies"))
+    chunks = materialize(chunk_table(rows.dropDuplicates(["border_key"]), key="border_key",
+                                     geometry="border"))
+    return crossing_buckets(chunks, "border_key").join(names, "border_key")
 
 
-def reports_in_borders(flights: DataFrame, borders: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
+def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:
     """One row per report and border row that contains it (boundary excluded).
 
-    Every report with a valid position counts, repeated rows included.
+    Every report with a valid position counts, repeated rows included. A report can only
+    be inside a border whose edges cross its longitude strip north of it, so the report
+    probes the crossing buckets of its strip (a broadcast hash join) and runs the exact
+    crossing-parity test against those few edges.
     """
-    index = border_index(borders)
-    size = index.agg(F.coalesce(F.sum("n_edges"), F.lit(0)).alias("n")).first()["n"]
-    cells = index.select(
-        "border_id", "lat_min", "lat_max", "lon_min", "lon_max",
-        F.explode(F.sequence(
-            F.floor((F.col("lat_min") + 90.0) / cell_deg), F.floor((F.col("lat_max") + 90.0) / cell_deg)
-        )).alias("lat_i"),
-    ).select(
-        "border_id", "lat_min", "lat_max", "lon_min", "lon_max", "lat_i",
-        F.explode(F.sequence(
-            F.floor((F.col("lon_min") + 180.0) / cell_deg), F.floor((F.col("lon_max") + 180.0) / cell_deg)
-        )).alias("lon_i"),
-    ).select(
-        (F.col("lat_i") * F.lit(1_000_000) + F.col("lon_i")).alias("cell"),
-        "border_id", "lat_min", "lat_max", "lon_min", "lon_max",
-    )
-    shapes = index.select("border_id", "country_name", "iso_a3", "chunks")
+    buckets = border_buckets(borders)
+    size = buckets.agg(F.coalesce(F.sum(F.expr(
+        "aggregate(chunks, 0L, (acc, c) -> acc + size(c.edges))")), F.lit(0)).alias("n")).first()["n"]
     if size <= MAX_BROADCAST_ROWS:
-        cells, shapes = F.broadcast(cells), F.broadcast(shapes)
+        buckets = F.broadcast(buckets)
     reports = flights.where(
         _valid("latitude") & _valid("longitude") & F.col("latitude").between(-90, 90)
         & F.col("longitude").between(-180, 180)
     ).select("icao24", "callsign", "created_at", "latitude", "longitude",
-             _cell(F.col("latitude"), F.col("longitude"), cell_deg).alias("_cell"))
-    candidates = reports.join(cells, reports["_cell"] == cells["cell"]).where(
-        F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
-        & F.col("longitude").between(F.col("lon_min"), F.col("lon_max"))
-    ).select("icao24", "callsign", "created_at", "latitude", "longitude", "border_id")
-    matched = candidates.join(shapes, "border_id").select(
+             strip_of(F.col("longitude")).alias("_strip"))
+    candidates = reports.join(
+        buckets, (reports["_strip"] == buckets["strip"]) & (F.col("latitude") <= F.col("lat_hi")))
+    matched = candidates.select(
         "*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude"))
     ).where(F.expr(inside_sql("chunks", "longitude", "latitude")))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
     return matched.select("icao24", "callsign", "created_at", "latitude", "longitude",
-                          "country_name", "iso_a3")
+                          "country_name", "iso_a3", copies.alias("_copy")).drop("_copy")

@@ -1,26 +1,35 @@
-"""Edge-chunk index over polygon geometries, and per-point containment and distance.
+"""Bucketed edge index over polygon geometries, and per-point containment and distance.
 
 A border with thousands of vertices is cut into chunks of consecutive great-circle edges.
 Each chunk keeps a conservative bounding box (latitudes widened by half the edge length to
-cover the bow of an arc, longitudes unwrapped along the ring). A point only evaluates the
-edges of chunks whose box can matter:
-
-* for containment, chunks whose longitude span covers the point and that reach north of it;
-* for distance, chunks whose box lies within the search reach.
-
-The index is built from reference data of bounded size (borders and zone boxes), so it is
-joined to the position side by broadcast after a size check. The per-point work then stays
-row-local: no shuffle of positions is needed.
+cover the bow of an arc; longitudes unwrapped along the chunk). Chunks are then bucketed
+two ways, so that a point only ever carries a small array of nearby edges:
+
+* **crossing buckets**, keyed by ``(key, strip)`` (longitude strips): the chunks whose
+  longitude interval overlaps the strip. A ray due north from a point can only cross edges
+  in the point's strip, so containment needs just that bucket.
+* **reach buckets**, keyed by ``(key, cell)`` (latitude/longitude cells): the chunks that
+  can lie within the search reach of some point of the cell. The distance to the nearest
+  edge, whenever it is within the reach, is found in the point's cell bucket.
+
+The index is built from reference data of bounded size (region borders), with flat
+DataFrame operations (one row per edge, code-generated arithmetic) and grouped once. It is
+then joined to positions by broadcast after a size check, so positions are never
+shuffled, and the per-point work is row-local.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.functions import sphere
 
-CHUNK_EDGES = 32
+CHUNK_EDGES = 16
+STRIP_DEG = 1.0
+CELL_DEG = 2.0
 
 
 def box_ring(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
@@ -36,130 +45,201 @@ def box_ring(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column)
     return F.array(F.array(ring))
 
 
-def _edge_sql(a: str, b: str, poly: str) -> str:
-    """SQL struct for the great-circle edge from vertex ``a`` to vertex ``b``.
+def geometry_edges(geoms: DataFrame, key: str, geometry: str) -> DataFrame:
+    """One row per edge of every ring: ``key, poly, ring, idx, alon, alat, blon, blat``.
 
-    Besides the vectors used per point (``a, b`` ends, unit normal ``n``, tangents
-    ``u = n x a`` and ``w = b x n``) it keeps the end coordinates, the short-way longitude
-    step ``dlon`` and half the edge length in degrees (``half``, a bound on the bow of the
-    arc in latitude) for the chunk boxes. ``ok`` is false for zero-length edges, whose
-    normal is never used.
+    Vertices with a null or NaN coordinate are skipped; a ring needs two valid vertices.
     """
-    def vec(v: str, p: str) -> str:
-        return (f"'{p}x', cos(radians({v}.lat)) * cos(radians({v}.lon)), "
-                f"'{p}y', cos(radians({v}.lat)) * sin(radians({v}.lon)), '{p}z', sin(radians({v}.lat))")
+    valid = ("filter(verts, v -> v IS NOT NULL AND v.lon IS NOT NULL AND v.lat IS NOT NULL "
+             "AND NOT isnan(v.lon) AND NOT isnan(v.lat))")
+    pairs = ("zip_with(slice(verts, 1, size(verts) - 1), slice(verts, 2, size(verts) - 1), "
+             "(a, b) -> named_struct('a', a, 'b', b))")
+    rings = (
+        geoms.select(key, F.posexplode(geometry).alias("poly", "rings"))
+        .select(key, "poly", F.posexplode("rings").alias("ring", "verts"))
+        .select(key, "poly", "ring", F.expr(valid).alias("verts"))
+        .where(F.size("verts") >= 2)
+    )
+    edges = rings.select(key, "poly", "ring", F.posexplode(F.expr(pairs)).alias("idx", "e"))
+    return edges.select(
+        key, "poly", "ring", "idx",
+        F.col("e.a.lon").alias("alon"), F.col("e.a.lat").alias("alat"),
+        F.col("e.b.lon").alias("blon"), F.col("e.b.lat").alias("blat"),
+    )
+
 
-    return (f"named_struct({vec(a, 'a')}, {vec(b, 'b')}, "
-            f"'alon', {a}.lon, 'alat', {a}.lat, 'blon', {b}.lon, 'blat', {b}.lat, 'poly', {poly})")
+def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometry",
+                chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """One row per chunk of consecutive edges with its box and two edge arrays.
+
+    ``cross_edges`` hold what the north-ray test needs (end longitudes, unit normal,
+    polygon); ``near_edges`` what the distance needs (end vectors, unit normal, ``ok``).
+    Zero-length edges have ``ok`` false and a zero normal. The arithmetic is staged over
+    named columns so that each value is computed once.
+    """
+    edges = geometry_edges(geoms, key, geometry)
+    ids = [key, "poly", "ring", "idx", "alon", "alat", "blon", "blat"]
+    vec = edges.select(*ids, *[F.expr(e) for e in (
+        "cos(radians(alat)) * cos(radians(alon)) AS ax", "cos(radians(alat)) * sin(radians(alon)) AS ay",
+        "sin(radians(alat)) AS az", "cos(radians(blat)) * cos(radians(blon)) AS bx",
+        "cos(radians(blat)) * sin(radians(blon)) AS by", "sin(radians(blat)) AS bz")])
+    vec = vec.select("*", *[F.expr(e) for e in (
+        "ay * bz - az * by AS cx", "az * bx - ax * bz AS cy", "ax * by - ay * bx AS cz",
+        "ax * bx + ay * by + az * bz AS dot")])
+    vec = vec.select("*", F.expr("sqrt(cx * cx + cy * cy + cz * cz) AS len"))
+    vec = vec.select("*", F.expr("len > 0.000000000000001D AS ok"))
+    flat = vec.select(*ids, "ax", "ay", "az", "bx", "by", "bz", "ok", *[F.expr(e) for e in (
+        "CASE WHEN ok THEN cx / len ELSE 0D END AS nx", "CASE WHEN ok THEN cy / len ELSE 0D END AS ny",
+        "CASE WHEN ok THEN cz / len ELSE 0D END AS nz",
+        f"CAST(idx / {int(chunk_edges)} AS INT) AS chunk",
+        "pmod(blon - alon + 180D, 360D) - 180D AS dlon",
+        "least(alat, blat) - degrees(atan2(len, dot)) / 2D AS lat_lo_e",
+        "greatest(alat, blat) + degrees(atan2(len, dot)) / 2D AS lat_hi_e")])
+    # Unwrap longitudes along the chunk: the first vertex plus the running sum of the
+    # short-way longitude steps, so a chunk across the antimeridian has one interval.
+    w = Window.partitionBy(key, "poly", "ring", "chunk").orderBy("idx")
+    flat = flat.withColumn("start", F.first("alon").over(w)).withColumn(
+        "pos_b", F.col("start") + F.sum("dlon").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("pos_a", F.col("pos_b") - F.col("dlon"))
+    cross_edge = F.struct("alon", "blon", "nx", "ny", "nz", "poly")
+    near_edge = F.struct("ax", "ay", "az", "bx", "by", "bz", "nx", "ny", "nz", "ok")
+    chunks = flat.groupBy(key, "poly", "ring", "chunk").agg(
+        F.greatest(F.min("lat_lo_e"), F.lit(-90.0)).alias("lat_lo"),
+        F.least(F.max("lat_hi_e"), F.lit(90.0)).alias("lat_hi"),
+        F.min(F.least("pos_a", "pos_b")).alias("lo"),
+        F.max(F.greatest("pos_a", "pos_b")).alias("hi"),
+        F.collect_list(cross_edge).alias("cross_edges"),
+        F.collect_list(near_edge).alias("near_edges"),
+    )
+    return chunks.select(
+        key, "poly", "ring", "chunk", "lat_lo", "lat_hi",
+        F.expr("pmod(lo + 180D, 360D) - 180D AS lon_lo"),
+        F.expr("least(hi - lo, 360D) AS lon_span"),
+        F.expr("cos(radians(greatest(abs(lat_lo), abs(lat_hi)))) AS cos_max"),
+        "cross_edges", "near_edges",
+    )
 
 
-def _let(value: str, name: str, body: str) -> str:
-    """SQL "let": evaluate ``value`` once, bind it to ``name`` inside ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def strip_of(lon: Column, strip_deg: float = STRIP_DEG) -> Column:
+    """Index of the longitude strip holding ``lon`` (wrapped, so -180 and 180 agree)."""
+    n = int(round(360.0 / strip_deg))
+    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(strip_deg)), F.lit(n)).cast("int")
 
 
-def _edge_full_sql(v: str) -> str:
-    """Complete a partial edge struct ``v`` (ends only) with normal, tangents and bounds.
+def cell_of(lat: Column, lon: Column, cell_deg: float = CELL_DEG) -> Column:
+    """Index of the latitude/longitude cell holding a point."""
+    n = int(round(360.0 / cell_deg))
+    lat_i = F.floor((F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) + 90.0) / cell_deg)
+    lon_i = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cell_deg)), F.lit(n))
+    return (lat_i * F.lit(n) + lon_i).cast("long")
 
-    Built in stages so that every intermediate value appears once in the expression.
-    """
-    raw = (f"named_struct('cx', {v}.ay * {v}.bz - {v}.az * {v}.by, "
-           f"'cy', {v}.az * {v}.bx - {v}.ax * {v}.bz, 'cz', {v}.ax * {v}.by - {v}.ay * {v}.bx, "
-           f"'dot', {v}.ax * {v}.bx + {v}.ay * {v}.by + {v}.az * {v}.bz)")
-    norm = ("named_struct('cx', r.cx, 'cy', r.cy, 'cz', r.cz, 'dot', r.dot, "
-            "'len', sqrt(r.cx * r.cx + r.cy * r.cy + r.cz * r.cz))")
-    unit = ("named_struct('ok', m.len > 0.000000000000001D, "
-            "'nx', CASE WHEN m.len > 0.000000000000001D THEN m.cx / m.len ELSE 0D END, "
-            "'ny', CASE WHEN m.len > 0.000000000000001D THEN m.cy / m.len ELSE 0D END, "
-            "'nz', CASE WHEN m.len > 0.000000000000001D THEN m.cz / m.len ELSE 0D END, "
-            "'half', degrees(atan2(m.len, m.dot)) / 2D)")
-    full = (
-        f"named_struct('ax', {v}.ax, 'ay', {v}.ay, 'az', {v}.az, 'bx', {v}.bx, 'by', {v}.by, "
-        f"'bz', {v}.bz, 'nx', n.nx, 'ny', n.ny, 'nz', n.nz, "
-        # u = n x a, w = b x n
-        f"'ux', n.ny * {v}.az - n.nz * {v}.ay, 'uy', n.nz * {v}.ax - n.nx * {v}.az, "
-        f"'uz', n.nx * {v}.ay - n.ny * {v}.ax, "
-        f"'wx', {v}.by * n.nz - {v}.bz * n.ny, 'wy', {v}.bz * n.nx - {v}.bx * n.nz, "
-        f"'wz', {v}.bx * n.ny - {v}.by * n.nx, "
-        f"'alon', {v}.alon, 'blon', {v}.blon, 'poly', {v}.poly, 'ok', n.ok, "
-        f"'lat_lo', least({v}.alat, {v}.blat) - n.half, "
-        f"'lat_hi', greatest({v}.alat, {v}.blat) + n.half, "
-        f"'dlon', pmod({v}.blon - {v}.alon + 180D, 360D) - 180D)"
+
+def _lon_indexes(lo: Column, hi: Column, width: float) -> Column:
+    """Wrapped strip indexes covering the unwrapped interval [lo, hi]."""
+    n = int(round(360.0 / width))
+    first = F.floor((lo + F.lit(180.0)) / F.lit(width))
+    last = F.floor((hi + F.lit(180.0)) / F.lit(width))
+    last = F.least(last, first + F.lit(n - 1))
+    return F.transform(F.sequence(first, last), lambda i: F.pmod(i, F.lit(n)).cast("int"))
+
+
+def crossing_buckets(chunks: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
+    """``(key, strip, lat_hi, chunks)``: chunks overlapping each longitude strip; ``lat_hi``
+    is the northernmost chunk latitude in the bucket (a point north of it crosses nothing)."""
+    strips = _lon_indexes(F.col("lon_lo"), F.col("lon_lo") + F.col("lon_span"), strip_deg)
+    chunk = F.struct("lat_hi", "lon_lo", "lon_span", F.col("cross_edges").alias("edges"))
+    return (
+        chunks.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "lat_hi", chunk.alias("c"))
+        .groupBy(key, "strip")
+        .agg(F.max("lat_hi").alias("lat_hi"), F.collect_list("c").alias("chunks"))
     )
-    return _let(raw, "r", _let(norm, "m", _let(unit, "n", full)))
 
 
-def _chunk_sql(ch: str) -> str:
-    """Chunk struct with its box from an array of full edge structs ``ch``.
+def reach_buckets(chunks: DataFrame, key: str, reach: float, cell_deg: float = CELL_DEG) -> DataFrame:
+    """``(key, cell, chunks)``: for each cell, the chunks that may lie within ``reach``
+    radians of some point of the cell (latitude widened by the reach, longitude by the
+    reach divided by the cosine of the chunk's largest latitude)."""
+    reach_deg = math.degrees(reach)
+    sin_reach = math.sin(reach)
+    n = int(round(360.0 / cell_deg))
+    lon_reach = F.when(F.col("cos_max") <= F.lit(sin_reach), F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.lit(sin_reach) / F.col("cos_max"))))
+    lat_lo = F.greatest(F.col("lat_lo") - F.lit(reach_deg), F.lit(-90.0))
+    lat_hi = F.least(F.col("lat_hi") + F.lit(reach_deg), F.lit(90.0))
+    lat_cells = F.sequence(F.floor((lat_lo + 90.0) / cell_deg), F.floor((lat_hi + 90.0) / cell_deg))
+    lon_cells = _lon_indexes(F.col("lon_lo") - lon_reach,
+                             F.col("lon_lo") + F.col("lon_span") + lon_reach, cell_deg)
+    chunk = F.struct("lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max",
+                     F.col("near_edges").alias("edges"))
+    return (
+        chunks.select(key, F.explode(lat_cells).alias("lat_i"),
+                      F.array_distinct(lon_cells).alias("lon_cells"), chunk.alias("c"))
+        .select(key, F.explode("lon_cells").alias("lon_i"), "lat_i", "c")
+        .select(key, (F.col("lat_i") * F.lit(n) + F.col("lon_i")).cast("long").alias("cell"), "c")
+        .groupBy(key, "cell")
+        .agg(F.collect_list("c").alias("chunks"))
+    )
 
-    Longitudes are unwrapped along the chunk: the first vertex plus the running sum of the
-    short-way steps, so a chunk across the antimeridian gets one interval.
-    """
-    walk = (f"aggregate({ch}, named_struct('cur', {ch}[0].alon, 'lo', {ch}[0].alon, "
-            f"'hi', {ch}[0].alon), (acc, e) -> named_struct('cur', acc.cur + e.dlon, "
-            f"'lo', least(acc.lo, acc.cur + e.dlon), 'hi', greatest(acc.hi, acc.cur + e.dlon)))")
-    box = (f"named_struct('lat_lo', greatest(array_min(transform({ch}, e -> e.lat_lo)), -90D), "
-           f"'lat_hi', least(array_max(transform({ch}, e -> e.lat_hi)), 90D), 'walk', {walk})")
-    body = (f"named_struct('lat_lo', bx.lat_lo, 'lat_hi', bx.lat_hi, "
-            f"'lon_lo', pmod(bx.walk.lo + 180D, 360D) - 180D, "
-            f"'lon_span', least(bx.walk.hi - bx.walk.lo, 360D), "
-            f"'cos_max', cos(radians(greatest(abs(bx.lat_lo), abs(bx.lat_hi)))), 'edges', {ch})")
-    return _let(box, "bx", body)
-
-
-def index_sql(geometry: str, chunk_edges: int = CHUNK_EDGES) -> str:
-    """SQL: the array of chunks of a polygons/rings/vertices geometry column.
-
-    Vertices with a null or NaN coordinate are skipped; rings with fewer than two valid
-    vertices contribute no edge.
-    """
-    valid = "filter(ring, v -> v IS NOT NULL AND v.lon IS NOT NULL AND v.lat IS NOT NULL AND NOT isnan(v.lon) AND NOT isnan(v.lat))"
-    edges = (f"transform(transform(sequence(0, size(vr) - 2), i -> {_edge_sql('vr[i]', 'vr[i + 1]', 'pi')}), "
-             f"v -> {_edge_full_sql('v')})")
-    ring_edges = f"CASE WHEN size(vr) >= 2 THEN {edges} ELSE array() END"
-    k = int(chunk_edges)
-    chunks = (f"transform(sequence(0, (size(es) - 1) div {k}), j -> slice(es, j * {k} + 1, {k}))")
-    ring_chunks = _let(ring_edges, "es", f"filter(transform({chunks}, ch -> {_chunk_sql('ch')}), "
-                                          f"c -> size(c.edges) > 0)")
-    per_ring = _let(valid, "vr", ring_chunks)
-    return (f"flatten(transform({geometry}, (poly, pi) -> "
-            f"flatten(transform(coalesce(poly, array()), ring -> {per_ring}))))")
-
-
-def build_index(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometry",
-                chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Index ``geoms`` into ``(key, chunks, n_edges)`` rows, one per input row.
 
-    ``chunks`` is an array of structs ``lat_lo, lat_hi, lon_lo, lon_span, cos_max, edges``.
-    The work is row-local (no shuffle): each geometry row is indexed where it lies.
-    """
-    chunks = F.expr(index_sql(f"coalesce({geometry}, array())", chunk_edges)).alias("chunks")
-    out = geoms.select(key, chunks)
-    return out.select(key, "chunks", F.expr(
-        "aggregate(chunks, 0L, (acc, c) -> acc + size(c.edges))").alias("n_edges"))
+# ---------------------------------------------------------------- per-point SQL
+# Generated as Spark SQL text over the row's point vector ``_px, _py, _pz`` (see
+# sphere.point_vector_columns) and its longitude/latitude columns: one parsed expression
+# instead of thousands of client-side expression nodes.
+
+def _dot(e: str, v: str) -> str:
+    return f"(_px * {e}.{v}x + _py * {e}.{v}y + _pz * {e}.{v}z)"
 
 
 def inside_sql(chunks: str, plon: str, plat: str) -> str:
-    """SQL: true when the row's point lies inside the indexed geometry.
+    """SQL: true when the row's point is inside, from its crossing bucket's ``chunks``.
 
     Polygons of a multipolygon are combined with OR: the point is inside when the crossing
-    count over the rings of any one polygon is odd, so holes are outside. The row must
-    carry the point vector ``_px, _py, _pz`` (:func:`sphere.point_vector_columns`).
+    count over the rings of any one polygon is odd, so holes are outside. A ray through a
+    vertex counts once (half-open longitude test); points on an edge are outside.
     """
-    candidates = (f"flatten(transform(filter({chunks}, c -> {sphere.chunk_may_cross_sql(plon, plat)}),"
-                  f" c -> c.edges))")
-    crossing = f"transform(filter({candidates}, e -> {sphere.edge_crosses_sql(plon)}), e -> e.poly)"
-    return (f"exists(array_distinct({crossing}), q -> "
-            f"size(filter({crossing}, x -> x = q)) % 2 = 1)")
+    near = (f"filter(coalesce({chunks}, array()), "
+            f"c -> pmod({plon} - c.lon_lo, 360D) <= c.lon_span AND {plat} <= c.lat_hi)")
+    d1 = f"(pmod(e.alon - {plon} + 180D, 360D) - 180D)"
+    d2 = f"(pmod(e.blon - {plon} + 180D, 360D) - 180D)"
+    crosses = (f"(({d1} > 0D) != ({d2} > 0D) AND abs({d1} - {d2}) < 180D "
+               f"AND {_dot('e', 'n')} * e.nz < 0D)")
+    polys = f"transform(filter(flatten(transform({near}, c -> c.edges)), e -> {crosses}), e -> e.poly)"
+    return (f"transform(array({polys}), ps -> exists(array_distinct(ps), "
+            f"q -> size(filter(ps, x -> x = q)) % 2 = 1))[0]")
+
+
+def _edge_angle() -> str:
+    """SQL: angle from the point to the arc of edge ``e`` (tangents computed on the fly)."""
+    # u = n x a and w = b x n; the foot of the perpendicular lies on the arc when p.u > 0
+    # and p.w > 0.
+    pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
+          "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
+    pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
+          "+ _pz * (e.bx * e.ny - e.by * e.nx))")
+
+    def to_end(v: str) -> str:
+        cross = (f"sqrt(pow(_py * e.{v}z - _pz * e.{v}y, 2) + pow(_pz * e.{v}x - _px * e.{v}z, 2) "
+                 f"+ pow(_px * e.{v}y - _py * e.{v}x, 2))")
+        return f"atan2({cross}, {_dot('e', v)})"
+
+    return (f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D "
+            f"THEN asin(least(1D, abs({_dot('e', 'n')}))) "
+            f"ELSE least({to_end('a')}, {to_end('b')}) END")
 
 
 def nearest_angle_sql(chunks: str, plon: str, plat: str, reach: float | None = None) -> str:
-    """SQL: smallest angle (radians) from the row's point to any edge; null when no edge
-    is within ``reach`` (all edges are searched when ``reach`` is None).
-
-    With ``reach`` set, only chunks whose box lies within that angle are searched, so the
-    result is exact whenever the true distance is within ``reach``.
-    """
-    selected = chunks if reach is None else (
-        f"filter({chunks}, c -> {sphere.chunk_within_reach_sql(plon, plat, reach)})")
-    return f"array_min(transform(flatten(transform({selected}, c -> c.edges)), e -> {sphere.edge_angle_sql()}))"
+    """SQL: smallest angle (radians) from the row's point to any edge of ``chunks``; null
+    when none is in reach. With ``reach``, chunks farther than it are skipped first, so the
+    result is exact whenever the true distance is within ``reach``."""
+    selected = f"coalesce({chunks}, array())"
+    if reach is not None:
+        reach_deg = f"{math.degrees(reach):.17f}"
+        sin_reach = f"{math.sin(reach):.17f}"
+        delta = f"pmod({plon} - c.lon_lo, 360D)"
+        gap = f"CASE WHEN {delta} <= c.lon_span THEN 0D ELSE least({delta} - c.lon_span, 360D - {delta}) END"
+        lon_reach = (f"CASE WHEN c.cos_max <= {sin_reach}D THEN 180D "
+                     f"ELSE degrees(asin({sin_reach}D / c.cos_max)) END")
+        cond = (f"{plat} >= c.lat_lo - {reach_deg}D AND {plat} <= c.lat_hi + {reach_deg}D "
+                f"AND {gap} <= {lon_reach} + 0.000000001D")
+        selected = f"filter({selected}, c -> {cond})"
+    return f"array_min(transform(flatten(transform({selected}, c -> c.edges)), e -> {_edge_angle()}))"

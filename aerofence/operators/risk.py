@@ -59,9 +59,9 @@ def recent(flights: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK) -> Data
 
 
 def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
-                pad_deg: float) -> DataFrame:
-    """Reports paired with zones in band, with geometry chunks and the point vector."""
-    pairs = zone_pairs(reports.select(*FLIGHT_COLUMNS), zones, borders, pad_deg=pad_deg)
+                pad_deg: float, reach: float | None) -> DataFrame:
+    """Reports paired with zones in band, with geometry buckets and the point vector."""
+    pairs = zone_pairs(reports.select(*FLIGHT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
     return pairs.select("*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude")))
 
 
@@ -83,10 +83,10 @@ def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_o
             reports = reports.where(F.lit(False))
         else:
             reports = recent(reports, as_of)
-    pairs = _zone_pairs(reports, zones, borders, pad_deg)
-    inside = F.expr(inside_sql("chunks", "longitude", "latitude"))
     reach = None if max_miles is None else sphere.reach_radians(max_miles)
-    angle = F.expr(nearest_angle_sql("chunks", "longitude", "latitude", reach))
+    pairs = _zone_pairs(reports, zones, borders, pad_deg, reach)
+    inside = F.expr(inside_sql("cross_chunks", "longitude", "latitude"))
+    angle = F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude", reach))
     dist = F.when(inside, F.lit(0.0)).otherwise(sphere.miles(angle))
     out = pairs.select(
         *FLIGHT_COLUMNS,
@@ -107,10 +107,10 @@ def zone_containment(flights: DataFrame, zones: DataFrame, borders: DataFrame, a
         if as_of is None:
             as_of = latest_created_at(flights)
         reports = reports.where(F.lit(False)) if as_of is None else recent(reports, as_of)
-    pairs = _zone_pairs(reports, zones, borders, pad_deg)
-    inside = F.expr(inside_sql("chunks", "longitude", "latitude"))
+    pairs = _zone_pairs(reports, zones, borders, pad_deg, None)
+    inside = F.expr(inside_sql("cross_chunks", "longitude", "latitude"))
     box_dist = F.when(inside, F.lit(0.0)).otherwise(
-        sphere.miles(F.expr(nearest_angle_sql("chunks", "longitude", "latitude")))
+        sphere.miles(F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude")))
     )
     dist = F.when(F.col("has_border"), F.when(inside, F.lit(0.0))).otherwise(box_dist)
     return pairs.select(

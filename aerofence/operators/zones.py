@@ -7,18 +7,24 @@ the zone box grown by ``pad_deg`` on each side, bounds inclusive, no wrap at 180
 equi-join on grid cells followed by an exact re-check, so a position probes a hash table
 instead of testing every zone.
 
-Border geometry is indexed once per distinct border row (keyed by a content hash) and
-attached to the candidate pairs by a second broadcast join, so the cell table stays narrow.
-Repeated zone rows or border rows simply repeat their pairs.
+Border geometry is indexed once per distinct border row (keyed by a content hash, see
+``geometry_index``) and attached to the candidate pairs by broadcast joins on the point's
+strip and cell, so each pair carries only the few edges near it. Repeated zone rows or
+border rows simply repeat their pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofence.operators.broadcast import MAX_BROADCAST_ROWS
-from aerofence.operators.geometry_index import box_ring, build_index, index_sql
+from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
+from aerofence.operators.geometry_index import (
+    CELL_DEG as REACH_CELL_DEG, STRIP_DEG, box_ring, cell_of, chunk_table, crossing_buckets,
+    reach_buckets, strip_of,
+)
 
 ZONE_COLUMNS = ["country", "reason", "min_lat", "max_lat", "min_lon", "max_lon", "severity",
                 "since", "updated_at"]
@@ -57,9 +63,23 @@ def matched_borders(zones: DataFrame, borders: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["border_key"])
 
 
-def matched_border_index(zones: DataFrame, borders: DataFrame) -> DataFrame:
-    """Edge-chunk index of the border rows that some zone names (one row per key)."""
-    return build_index(matched_borders(zones, borders), key="border_key", geometry="border")
+def with_box_chunks(rows: DataFrame) -> DataFrame:
+    """Add ``box_cross`` and ``box_near``: the zone's box ring as one crossing chunk and one
+    reach chunk. The ring has four great-circle edges, so the chunk claims the whole sphere
+    and is never skipped by the chunk filters. Computed once per distinct box."""
+    box_key = F.xxhash64("min_lon", "min_lat", "max_lon", "max_lat")
+    boxes = rows.select(box_key.alias("box_key"), "min_lon", "min_lat", "max_lon", "max_lat").dropDuplicates(
+        ["box_key"]).select(
+        "box_key", box_ring(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat")).alias("box"))
+    chunks = chunk_table(boxes, key="box_key", geometry="box").select(
+        "box_key",
+        F.array(F.struct(F.lit(90.0).alias("lat_hi"), F.lit(-180.0).alias("lon_lo"),
+                         F.lit(360.0).alias("lon_span"), F.col("cross_edges").alias("edges"))).alias("box_cross"),
+        F.array(F.struct(F.lit(-90.0).alias("lat_lo"), F.lit(90.0).alias("lat_hi"),
+                         F.lit(-180.0).alias("lon_lo"), F.lit(360.0).alias("lon_span"),
+                         F.lit(0.0).alias("cos_max"), F.col("near_edges").alias("edges"))).alias("box_near"),
+    )
+    return rows.withColumn("box_key", box_key).join(F.broadcast(chunks), "box_key", "left").drop("box_key")
 
 
 def _cell(lat, lon, cell_deg: float):
@@ -88,45 +108,78 @@ def zone_cells(zone_rows: DataFrame, pad_deg: float = 2.0, cell_deg: float = CEL
     )
 
 
-def reference_size(zone_rows: DataFrame, border_rows: DataFrame, pad_deg: float = 2.0,
-                   cell_deg: float = CELL_DEG) -> tuple[int, int]:
-    """Rows of the cell table and vertices of the borders to index (a bound on the index's
-    edges), measured on the inputs before broadcasting anything built from them."""
-    lat_lo, lat_hi, lon_lo, lon_hi = _cell_ranges(pad_deg, cell_deg)
-    n_cells = F.coalesce(F.sum(F.greatest(lat_hi - lat_lo + 1, F.lit(0))
-                               * F.greatest(lon_hi - lon_lo + 1, F.lit(0))), F.lit(0))
-    vertices = F.size(F.flatten(F.flatten("border")))
-    sizes = zone_rows.agg(n_cells.alias("cells")).crossJoin(
-        border_rows.agg(F.coalesce(F.sum(vertices), F.lit(0)).alias("edges"))).first()
-    return int(sizes["cells"]), int(sizes["edges"])
-
-
 def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float = 2.0,
-               cell_deg: float = CELL_DEG, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+               reach: float | None = None, cell_deg: float = CELL_DEG, lat: str = "latitude",
+               lon: str = "longitude") -> DataFrame:
     """Pair every point with every zone row and matching border row whose padded box holds
-    it, with the zone's geometry attached as ``chunks`` (the border, else the box ring).
+    it, and attach the geometry the point needs:
+
+    * ``cross_chunks``: the border's crossing bucket for the point's longitude strip (an
+      empty array when the border has no edge there), or the box ring without a border;
+    * ``near_chunks`` (when ``reach`` is given): the border's reach bucket for the point's
+      cell, or the box ring.
 
     A point falls in exactly one cell, so the cell equi-join yields no duplicate pairs; the
-    band test is then applied exactly. Both reference relations are broadcast when within
+    band test is then applied exactly. All reference relations are broadcast when within
     the size bound, so the point side is never shuffled here.
     """
-    rows = zone_border_rows(zones, borders)
-    shapes = matched_borders(zones, borders)
-    n_cells, n_edges = reference_size(rows, shapes, pad_deg, cell_deg)
-    index = build_index(shapes, key="border_key", geometry="border")
+    rows = with_box_chunks(zone_border_rows(zones, borders))
+    chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
+                                     geometry="border"))
+    crossing = crossing_buckets(chunks, "border_key")
+    near = reach_buckets(chunks, "border_key", reach) if reach is not None else None
+    sizes = _reference_sizes(rows, chunks, pad_deg, cell_deg, reach)
     cells = zone_cells(rows, pad_deg, cell_deg)
-    if n_cells <= MAX_BROADCAST_ROWS:
+    if sizes["cells"] <= MAX_BROADCAST_ROWS:
         cells = F.broadcast(cells)
-    if n_edges <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
+    if sizes["crossing"] <= MAX_BROADCAST_ROWS:
+        crossing = F.broadcast(crossing)
+    if near is not None and sizes["near"] <= MAX_BROADCAST_ROWS:
+        near = F.broadcast(near)
+
     keyed = points.withColumn("_pcell", _cell(F.col(lat), F.col(lon), cell_deg))
     in_band = (
         F.col(lat).between(F.col("min_lat") - pad_deg, F.col("max_lat") + pad_deg)
         & F.col(lon).between(F.col("min_lon") - pad_deg, F.col("max_lon") + pad_deg)
     )
     pairs = keyed.join(cells, keyed["_pcell"] == cells["_cell"]).where(in_band).drop("_pcell", "_cell")
-    box = F.expr(index_sql("zone_box"))
-    with_geom = pairs.join(index, "border_key", "left").withColumn(
-        "zone_box", box_ring(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat"))
-    )
-    return with_geom.withColumn("chunks", F.coalesce(F.col("chunks"), box)).drop("zone_box", "n_edges")
+
+    pairs = pairs.withColumn("_strip", strip_of(F.col(lon)))
+    crossing = crossing.select(F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"),
+                               F.col("chunks").alias("_cross"))
+    pairs = pairs.join(crossing, (pairs["border_key"] == crossing["_ck"])
+                       & (pairs["_strip"] == crossing["_cs"]), "left")
+    pairs = pairs.withColumn("cross_chunks", F.when(
+        F.col("has_border"), F.coalesce(F.col("_cross"), F.expr("array()").cast(
+            crossing.schema["_cross"].dataType))).otherwise(F.col("box_cross")))
+    pairs = pairs.drop("_ck", "_cs", "_cross", "_strip")
+    if near is None:
+        return pairs.withColumnRenamed("box_near", "near_chunks").drop("box_cross")
+    pairs = pairs.withColumn("_ncell", cell_of(F.col(lat), F.col(lon)))
+    near = near.select(F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"),
+                       F.col("chunks").alias("_near"))
+    pairs = pairs.join(near, (pairs["border_key"] == near["_nk"]) & (pairs["_ncell"] == near["_nc"]),
+                       "left")
+    pairs = pairs.withColumn("near_chunks", F.when(F.col("has_border"), F.col("_near")).otherwise(
+        F.col("box_near")))
+    return pairs.drop("_nk", "_nc", "_near", "_ncell", "box_cross", "box_near")
+
+
+def _reference_sizes(rows: DataFrame, chunks: DataFrame, pad_deg: float, cell_deg: float,
+                     reach: float | None) -> dict:
+    """Entries of the cell table and edges of the two bucket tables, computed in one small
+    job before anything is broadcast."""
+    lat_lo, lat_hi, lon_lo, lon_hi = _cell_ranges(pad_deg, cell_deg)
+    n_cells = F.coalesce(F.sum(F.greatest(lat_hi - lat_lo + 1, F.lit(0))
+                               * F.greatest(lon_hi - lon_lo + 1, F.lit(0))), F.lit(0))
+    edges = F.size("cross_edges")
+    strips = F.floor(F.col("lon_span") / F.lit(STRIP_DEG)) + 2
+    spread = F.lit(1.0) if reach is None else F.lit(2 * math.degrees(reach) / REACH_CELL_DEG + 2)
+    near = (F.floor((F.col("lat_hi") - F.col("lat_lo")) / REACH_CELL_DEG) + spread) * F.when(
+        F.col("cos_max") > 0.05, (F.col("lon_span") / REACH_CELL_DEG + spread / F.col("cos_max"))
+    ).otherwise(F.lit(360.0 / REACH_CELL_DEG))
+    sizes = rows.agg(n_cells.alias("cells")).crossJoin(chunks.agg(
+        F.coalesce(F.sum(edges * strips), F.lit(0)).alias("crossing"),
+        F.coalesce(F.sum(edges * near), F.lit(0)).alias("near"),
+    )).first()
+    return {k: float(sizes[k]) for k in ("cells", "crossing", "near")}

@@ -118,6 +118,45 @@ class Catalog:
                     break
         return dropped
 
+    def replace_batch(self, table: str, rows: DataFrame, batch: int) -> None:
+        """Write ``rows`` as the partition ``batch`` of ``table`` (created on first use),
+        replacing what an earlier attempt of the same micro-batch wrote."""
+        out = rows.withColumn("batch", F.lit(batch).cast("long"))
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            fields = [f for f in out.schema.fields if f.name != "batch"] + [
+                T.StructField("batch", T.LongType())]
+            self._create(table, T.StructType(fields), ("batch",))
+        else:
+            self.drop_partitions(table, [{"batch": batch}])
+        out.write.insertInto(self.name(table))
+
+    # ------------------------------------------------------------------ zones
+    def commit_zones(self, zones: DataFrame) -> int:
+        """Write ``zones`` as a new zone version and commit it; returns the version."""
+        version = self.next_version("zone_versions")
+        zones.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONES.fields],
+                     F.lit(version).cast("long").alias("version")).write.insertInto(
+            self.name("restricted_airspace"))
+        rows = self.table("restricted_airspace").where(F.col("version") == version).count()
+        self.spark.createDataFrame(
+            [(version, rows)], "version long, rows long"
+        ).select("version", F.current_timestamp().alias("committed_at"), "rows").write.insertInto(
+            self.name("zone_versions"))
+        return version
+
+    def current_zones(self) -> DataFrame:
+        """Zone rows of the newest committed version (none before the first commit)."""
+        version = self.current_version("zone_versions")
+        zones = self.table("restricted_airspace")
+        if version is None:
+            return zones.where(F.lit(False)).drop("version")
+        return zones.where(F.col("version") == F.lit(version)).drop("version")
+
+    def replace_borders(self, borders: DataFrame) -> None:
+        """Replace the borders table (a managed overwrite)."""
+        borders.select(*[F.col(f.name).cast(f.dataType) for f in schemas.BORDERS.fields]).write.mode(
+            "overwrite").insertInto(self.name("country_borders"))
+
     # ------------------------------------------------------------------ versions
     def next_version(self, marker: str) -> int:
         latest = self.table(marker).agg(F.max("version").alias("v")).first()["v"]
