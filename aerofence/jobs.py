@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk
-from aerofence.plans import publish
+from aerofence.operators import zones as zones_ops
+from aerofence.plans import publish, refresh
 from aerofence.plans.catalog import Catalog
 from aerofence.session import new_subdir
-from aerofence.sources import feed, messages
+from aerofence.sources import advisories, feed, geojson, messages
 from aerofence.sources.tables import Tables, table_path
 from aerofence.streaming import ingest
 
@@ -239,3 +240,70 @@ def stream_risk_snapshot(spark: SparkSession, folder: str) -> DataFrame:
                                 ingest.MESSAGE_SOURCE_SCHEMA)
     _run(ingest.stream_risk_snapshot(catalog, source, f"{catalog.location}/_checkpoints/live"))
     return publish.read_snapshot(catalog)
+
+
+# ---------------------------------------------------------------- reference data
+def zone_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return advisories.zone_history(t.advisory_responses, t.gazetteer)
+
+
+def zone_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the zone table of a fresh catalog with the latest accepted refresh."""
+    t = Tables(spark, folder)
+    catalog = new_catalog(spark, "zones")
+    refresh.refresh_zones(catalog, t.advisory_responses, t.gazetteer, allow_empty=True)
+    return refresh.current_zone_rows(catalog)
+
+
+def advisory_refresh_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return advisories.refresh_status(t.advisory_responses, t.gazetteer)
+
+
+def advisory_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return advisories.judged_attempts(Tables(spark, folder).advisory_responses).select(
+        "refresh_id", "attempt", "usable", "elements", "accepted")
+
+
+def advisory_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return advisories.unmatched(t.advisory_responses, t.gazetteer)
+
+
+def border_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the GeoJSON documents into the polygon and border tables of a fresh catalog."""
+    t = Tables(spark, folder)
+    catalog = new_catalog(spark, "borders")
+    refresh.load_borders(catalog, t.border_documents, t.name_overrides, t.region_aliases)
+    return catalog.table("country_borders")
+
+
+def borders_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return geojson.repair_report(geojson.polygons(t.border_documents, t.name_overrides))
+
+
+def borders_densify(spark: SparkSession, folder: str) -> DataFrame:
+    return geojson.densify(Tables(spark, folder).country_borders)
+
+
+def zone_border_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return zones_ops.border_coverage(t.restricted_airspace, t.country_borders)
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.load_counts(Tables(spark, folder))
+
+
+def register_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the tables and the risk view in a fresh catalog, load the given tables and
+    return the risk view queried through SQL."""
+    t = Tables(spark, folder)
+    catalog = new_catalog(spark, "sql")
+    catalog.append_flights(t.flights)
+    catalog.commit_zones(t.restricted_airspace)
+    catalog.replace_borders(t.country_borders)
+    view = catalog.register_views()
+    return spark.sql(f"SELECT * FROM {view}")

@@ -119,3 +119,9 @@ def airspace_reference(zones: DataFrame) -> DataFrame:
         F.col("reason").alias("Reason"), F.col("since").alias("Since"),
         F.col("updated_at").alias("Last Updated"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a table or view ``restricted_airspace``.
+RESTRICTED_ZONES_ACTIVE_SQL = """
+SELECT count(DISTINCT country) AS value FROM restricted_airspace
+"""

@@ -91,3 +91,36 @@ def last_report(flights: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .select(*FLIGHT_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB dialect) for the same results, over a table or view ``flights``.
+LAST_REPORT_SQL = """
+SELECT icao24, callsign, latitude, longitude, altitude, heading, velocity, vertical_rate,
+       "timestamp", created_at
+FROM flights
+WHERE icao24 <> ''
+QUALIFY row_number() OVER (
+    PARTITION BY icao24
+    ORDER BY created_at DESC NULLS LAST, "timestamp" DESC NULLS LAST,
+             latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, callsign ASC NULLS FIRST) = 1
+"""
+
+DEDUPLICATE_SQL = """
+SELECT icao24, callsign, latitude, longitude, altitude, heading, velocity, vertical_rate,
+       "timestamp", min(created_at) AS created_at
+FROM flights
+GROUP BY icao24, callsign, latitude, longitude, altitude, heading, velocity, vertical_rate,
+         "timestamp"
+"""
+
+KEEP_LATEST_BATCH_SQL = """
+SELECT * FROM flights
+WHERE created_at = (SELECT max(created_at) FROM flights) OR created_at IS NULL
+"""
+
+EXPIRE_PARTITIONS_SQL = """
+SELECT * FROM flights
+WHERE created_at IS NULL
+   OR (SELECT max(created_at) FROM flights)
+      < CAST(CAST(timezone('UTC', created_at) AS DATE) + INTERVAL 2 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""

@@ -183,3 +183,25 @@ def _reference_sizes(rows: DataFrame, chunks: DataFrame, pad_deg: float, cell_de
         F.coalesce(F.sum(edges * near), F.lit(0)).alias("near"),
     )).first()
     return {k: float(sizes[k]) for k in ("cells", "crossing", "near")}
+
+
+def border_coverage(zones: DataFrame, borders: DataFrame) -> DataFrame:
+    """Per zone row (repeats kept): how many border rows with a border match its name
+    after lower-casing both sides (no trimming), and whether it falls back to its box."""
+    counts = borders.where(F.col("border").isNotNull()).groupBy(
+        F.lower("country_name").alias("_name")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = zones.join(F.broadcast(counts), F.lower(zones["country"]) == counts["_name"], "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return joined.select("country", "severity", n.alias("border_rows"), (n == 0).alias("uses_box"))
+
+
+# Reference SQL (DuckDB dialect) over tables or views ``restricted_airspace`` and
+# ``country_borders``.
+BORDER_COVERAGE_SQL = """
+SELECT z.country, z.severity, count(b.country_name) AS border_rows,
+       count(b.country_name) = 0 AS uses_box
+FROM (SELECT *, row_number() OVER () AS zone_row FROM restricted_airspace) z
+LEFT JOIN country_borders b
+  ON lower(b.country_name) = lower(z.country) AND b.border IS NOT NULL
+GROUP BY z.zone_row, z.country, z.severity
+"""

@@ -157,6 +157,15 @@ class Catalog:
         borders.select(*[F.col(f.name).cast(f.dataType) for f in schemas.BORDERS.fields]).write.mode(
             "overwrite").insertInto(self.name("country_borders"))
 
+    def register_views(self, view: str = "flight_risk_analytics") -> str:
+        """Register the risk view over the stored tables as a temporary view and return its
+        name. The view is evaluated at the latest ``created_at`` when it is registered."""
+        from aerofence.operators import risk
+
+        risk.flight_risk(self.flights(), self.current_zones(), self.table("country_borders")) \
+            .createOrReplaceTempView(view)
+        return view
+
     # ------------------------------------------------------------------ versions
     def next_version(self, marker: str) -> int:
         latest = self.table(marker).agg(F.max("version").alias("v")).first()["v"]
