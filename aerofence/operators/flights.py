@@ -76,13 +76,17 @@ def last_report(flights: DataFrame) -> DataFrame:
     """The latest row of every identified aircraft (the empty address is left out).
 
     Ties on ``created_at`` go to the latest ``timestamp`` text (nulls last), then latitude,
-    longitude and callsign ascending with nulls first. ``row_number() = 1`` gets a partial
+    longitude, callsign and the motion values ascending with nulls first. ``row_number() = 1`` gets a partial
     top-1 before the shuffle.
     """
     order = [
         F.col("created_at").desc_nulls_last(), F.col("timestamp").desc_nulls_last(),
         F.col("latitude").asc_nulls_first(), F.col("longitude").asc_nulls_first(),
         F.col("callsign").asc_nulls_first(),
+        # Rows still tied differ only in motion values; order them too, so the pick is
+        # deterministic.
+        F.col("altitude").asc_nulls_first(), F.col("heading").asc_nulls_first(),
+        F.col("velocity").asc_nulls_first(), F.col("vertical_rate").asc_nulls_first(),
     ]
     w = Window.partitionBy("icao24").orderBy(*order)
     return (
@@ -102,7 +106,9 @@ WHERE icao24 <> ''
 QUALIFY row_number() OVER (
     PARTITION BY icao24
     ORDER BY created_at DESC NULLS LAST, "timestamp" DESC NULLS LAST,
-             latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, callsign ASC NULLS FIRST) = 1
+             latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, callsign ASC NULLS FIRST,
+             altitude ASC NULLS FIRST, heading ASC NULLS FIRST, velocity ASC NULLS FIRST,
+             vertical_rate ASC NULLS FIRST) = 1
 """
 
 DEDUPLICATE_SQL = """
