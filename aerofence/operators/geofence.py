@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerofence.functions import sphere
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
 from aerofence.operators.geometry_index import chunk_table, crossing_buckets, inside_sql, strip_of
+from aerofence.operators.reference import cached
 from aerofence.operators.zones import border_key
 
 
@@ -24,13 +25,15 @@ def border_buckets(borders: DataFrame) -> DataFrame:
     """Crossing buckets of every border row with a border: ``border_key, strip, lat_hi,
     chunks`` plus the border row's ``country_name`` and ``iso_a3``. Equal border rows share
     a key and are counted once per row through ``copies``."""
-    rows = border_key(borders).where(F.col("border").isNotNull())
-    names = rows.groupBy("border_key").agg(
-        F.first("country_name").alias("country_name"), F.first("iso_a3").alias("iso_a3"),
-        F.count(F.lit(1)).alias("copies"))
-    chunks = materialize(chunk_table(rows.dropDuplicates(["border_key"]), key="border_key",
-                                     geometry="border"))
-    return crossing_buckets(chunks, "border_key").join(names, "border_key")
+    def build():
+        rows = border_key(borders).where(F.col("border").isNotNull())
+        names = rows.groupBy("border_key").agg(
+            F.first("country_name").alias("country_name"), F.first("iso_a3").alias("iso_a3"),
+            F.count(F.lit(1)).alias("copies"))
+        chunks = chunk_table(rows.dropDuplicates(["border_key"]), key="border_key", geometry="border")
+        return materialize(crossing_buckets(chunks, "border_key").join(names, "border_key"))
+
+    return cached("border_buckets", [borders], (), build)
 
 
 def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:

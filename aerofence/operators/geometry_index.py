@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofence.functions import sphere
@@ -95,26 +95,26 @@ def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometr
         "pmod(blon - alon + 180D, 360D) - 180D AS dlon",
         "least(alat, blat) - degrees(atan2(len, dot)) / 2D AS lat_lo_e",
         "greatest(alat, blat) + degrees(atan2(len, dot)) / 2D AS lat_hi_e")])
-    # Unwrap longitudes along the chunk: the first vertex plus the running sum of the
-    # short-way longitude steps, so a chunk across the antimeridian has one interval.
-    w = Window.partitionBy(key, "poly", "ring", "chunk").orderBy("idx")
-    flat = flat.withColumn("start", F.first("alon").over(w)).withColumn(
-        "pos_b", F.col("start") + F.sum("dlon").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("pos_a", F.col("pos_b") - F.col("dlon"))
     cross_edge = F.struct("alon", "blon", "nx", "ny", "nz", "poly")
     near_edge = F.struct("ax", "ay", "az", "bx", "by", "bz", "nx", "ny", "nz", "ok")
     chunks = flat.groupBy(key, "poly", "ring", "chunk").agg(
         F.greatest(F.min("lat_lo_e"), F.lit(-90.0)).alias("lat_lo"),
         F.least(F.max("lat_hi_e"), F.lit(90.0)).alias("lat_hi"),
-        F.min(F.least("pos_a", "pos_b")).alias("lo"),
-        F.max(F.greatest("pos_a", "pos_b")).alias("hi"),
+        F.min_by("alon", "idx").alias("start"),
+        F.sort_array(F.collect_list(F.struct("idx", "dlon"))).alias("steps"),
         F.collect_list(cross_edge).alias("cross_edges"),
         F.collect_list(near_edge).alias("near_edges"),
     )
+    # Unwrap longitudes along the chunk: the first vertex plus the running sum of the
+    # short-way longitude steps, so a chunk across the antimeridian has one interval.
+    walk = F.expr("aggregate(steps, named_struct('cur', start, 'lo', start, 'hi', start), "
+                  "(acc, s) -> named_struct('cur', acc.cur + s.dlon, 'lo', least(acc.lo, acc.cur + s.dlon), "
+                  "'hi', greatest(acc.hi, acc.cur + s.dlon)))")
+    chunks = chunks.withColumn("_walk", walk)
     return chunks.select(
         key, "poly", "ring", "chunk", "lat_lo", "lat_hi",
-        F.expr("pmod(lo + 180D, 360D) - 180D AS lon_lo"),
-        F.expr("least(hi - lo, 360D) AS lon_span"),
+        F.expr("pmod(_walk.lo + 180D, 360D) - 180D AS lon_lo"),
+        F.expr("least(_walk.hi - _walk.lo, 360D) AS lon_span"),
         F.expr("cos(radians(greatest(abs(lat_lo), abs(lat_hi)))) AS cos_max"),
         "cross_edges", "near_edges",
     )

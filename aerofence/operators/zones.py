@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
+from aerofence.operators.reference import cached
 from aerofence.operators.geometry_index import (
     CELL_DEG as REACH_CELL_DEG, STRIP_DEG, box_ring, cell_of, chunk_table, crossing_buckets,
     reach_buckets, strip_of,
@@ -123,12 +124,9 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
     band test is then applied exactly. All reference relations are broadcast when within
     the size bound, so the point side is never shuffled here.
     """
-    rows = with_box_chunks(zone_border_rows(zones, borders))
-    chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
-                                     geometry="border"))
+    rows, chunks, sizes = zone_reference(zones, borders, pad_deg, reach, cell_deg)
     crossing = crossing_buckets(chunks, "border_key")
     near = reach_buckets(chunks, "border_key", reach) if reach is not None else None
-    sizes = _reference_sizes(rows, chunks, pad_deg, cell_deg, reach)
     cells = zone_cells(rows, pad_deg, cell_deg)
     if sizes["cells"] <= MAX_BROADCAST_ROWS:
         cells = F.broadcast(cells)
@@ -165,6 +163,23 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
     return pairs.drop("_nk", "_nc", "_near", "_ncell", "box_cross", "box_near")
 
 
+def zone_reference(zones: DataFrame, borders: DataFrame, pad_deg: float, reach: float | None,
+                   cell_deg: float = CELL_DEG):
+    """Materialized zone rows (with box rings), border edge chunks and their sizes, reused
+    across jobs while the zone and border inputs are unchanged."""
+
+    def build():
+        rows = materialize(with_box_chunks(zone_border_rows(zones, borders)))
+        chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
+                                         geometry="border"))
+        return rows, chunks
+
+    rows, chunks = cached("zone_reference", [zones, borders], (), build)
+    sizes = cached("zone_reference_sizes", [zones, borders], (pad_deg, reach, cell_deg),
+                   lambda: _reference_sizes(rows, chunks, pad_deg, cell_deg, reach))
+    return rows, chunks, sizes
+
+
 def _reference_sizes(rows: DataFrame, chunks: DataFrame, pad_deg: float, cell_deg: float,
                      reach: float | None) -> dict:
     """Entries of the cell table and edges of the two bucket tables, computed in one small

@@ -107,16 +107,19 @@ class Catalog:
         if not specs:
             return 0
         existing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        dropped = 0
+        clauses = []
         for row in existing:
             parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
             for spec in specs:
                 if all(parts.get(k) == _partition_text(v) for k, v in spec.items()):
                     clause = ", ".join(f"{k}={_partition_literal(k, v)}" for k, v in parts.items())
-                    self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({clause})")
-                    dropped += 1
+                    clauses.append(f"PARTITION ({clause})")
                     break
-        return dropped
+        # One statement for all partitions: a single catalog operation.
+        for start in range(0, len(clauses), 500):
+            chunk = ", ".join(clauses[start:start + 500])
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {chunk}")
+        return len(clauses)
 
     def replace_batch(self, table: str, rows: DataFrame, batch: int) -> None:
         """Write ``rows`` as the partition ``batch`` of ``table`` (created on first use),
