@@ -252,8 +252,7 @@ def zone_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the zone table of a fresh catalog with the latest accepted refresh."""
     t = Tables(spark, folder)
     catalog = new_catalog(spark, "zones")
-    refresh.refresh_zones(catalog, t.advisory_responses, t.gazetteer, allow_empty=True)
-    return refresh.current_zone_rows(catalog)
+    return refresh.refresh_zones(catalog, t.advisory_responses, t.gazetteer, allow_empty=True)
 
 
 def advisory_refresh_status(spark: SparkSession, folder: str) -> DataFrame:

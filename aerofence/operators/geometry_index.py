@@ -208,29 +208,57 @@ def inside_sql(chunks: str, plon: str, plat: str) -> str:
             f"q -> size(filter(ps, x -> x = q)) % 2 = 1))[0]")
 
 
-def _edge_angle() -> str:
-    """SQL: angle from the point to the arc of edge ``e`` (tangents computed on the fly)."""
-    # u = n x a and w = b x n; the foot of the perpendicular lies on the arc when p.u > 0
-    # and p.w > 0.
+def _edge_chord2() -> str:
+    """SQL: squared chord length from the point to the arc of edge ``e``.
+
+    When the foot of the perpendicular lies on the arc (``p.u > 0`` and ``p.w > 0`` with
+    ``u = n x a``, ``w = b x n``) the angle to the great circle has sine ``s = |p.n|`` and
+    its squared chord is ``2 s^2 / (1 + sqrt(1 - s^2))`` (free of cancellation); otherwise
+    the nearer end point's squared chord ``|p - v|^2``. Squared chords order like angles,
+    so the minimum over edges is taken on them and converted to an angle once.
+    """
     pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
           "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
     pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
           "+ _pz * (e.bx * e.ny - e.by * e.nx))")
+    s2 = f"pow({_dot('e', 'n')}, 2)"
+    ends = ("least(pow(_px - e.ax, 2) + pow(_py - e.ay, 2) + pow(_pz - e.az, 2), "
+            "pow(_px - e.bx, 2) + pow(_py - e.by, 2) + pow(_pz - e.bz, 2))")
+    return (f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D "
+            f"THEN 2D * {s2} / (1D + sqrt(greatest(0D, 1D - {s2}))) ELSE {ends} END")
 
-    def to_end(v: str) -> str:
-        cross = (f"sqrt(pow(_py * e.{v}z - _pz * e.{v}y, 2) + pow(_pz * e.{v}x - _px * e.{v}z, 2) "
-                 f"+ pow(_px * e.{v}y - _py * e.{v}x, 2))")
-        return f"atan2({cross}, {_dot('e', v)})"
 
-    return (f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D "
-            f"THEN asin(least(1D, abs({_dot('e', 'n')}))) "
-            f"ELSE least({to_end('a')}, {to_end('b')}) END")
+def _chord2_to_angle(c2: str) -> str:
+    # least() skips nulls, so keep "nothing in reach" null explicitly.
+    return f"CASE WHEN {c2} IS NOT NULL THEN 2D * asin(least(1D, sqrt({c2}) / 2D)) END"
+
+
+def _chunk_lower_bound_chord2(plon: str, plat: str) -> str:
+    """SQL: a lower bound of the squared chord from the point to any point of chunk ``c``,
+    from its box: the latitude gap, and the longitude gap through
+    ``sin d >= cos(lat_q) |sin dlon|``."""
+    delta = f"pmod({plon} - c.lon_lo, 360D)"
+    lon_gap = f"CASE WHEN {delta} <= c.lon_span THEN 0D ELSE least({delta} - c.lon_span, 360D - {delta}) END"
+    lat_gap = f"greatest(0D, c.lat_lo - {plat}, {plat} - c.lat_hi)"
+    by_lon = f"asin(least(1D, c.cos_max * sin(radians(least(90D, {lon_gap})))))"
+    angle = f"greatest(radians({lat_gap}), {by_lon})"
+    return f"pow(2D * sin(least(pi(), {angle}) / 2D), 2)"
+
+
+def brute_force_angle_sql(chunks: str) -> str:
+    """SQL: the same smallest angle over every edge of ``chunks``, without any pruning."""
+    c2 = f"array_min(transform(flatten(transform({chunks}, c -> c.edges)), e -> {_edge_chord2()}))"
+    return f"transform(array({c2}), _c2 -> {_chord2_to_angle('_c2')})[0]"
 
 
 def nearest_angle_sql(chunks: str, plon: str, plat: str, reach: float | None = None) -> str:
     """SQL: smallest angle (radians) from the row's point to any edge of ``chunks``; null
     when none is in reach. With ``reach``, chunks farther than it are skipped first, so the
-    result is exact whenever the true distance is within ``reach``."""
+    result is exact whenever the true distance is within ``reach``.
+
+    Chunks are pruned once more per point: a chunk whose box lower bound exceeds the
+    distance to the nearest chunk start vertex cannot hold the nearest edge.
+    """
     selected = f"coalesce({chunks}, array())"
     if reach is not None:
         reach_deg = f"{math.degrees(reach):.17f}"
@@ -242,4 +270,11 @@ def nearest_angle_sql(chunks: str, plon: str, plat: str, reach: float | None = N
         cond = (f"{plat} >= c.lat_lo - {reach_deg}D AND {plat} <= c.lat_hi + {reach_deg}D "
                 f"AND {gap} <= {lon_reach} + 0.000000001D")
         selected = f"filter({selected}, c -> {cond})"
-    return f"array_min(transform(flatten(transform({selected}, c -> c.edges)), e -> {_edge_angle()}))"
+    start = "pow(_px - c.edges[0].ax, 2) + pow(_py - c.edges[0].ay, 2) + pow(_pz - c.edges[0].az, 2)"
+    bound = f"array_min(transform(_cs, c -> {start}))"
+    pruned = f"filter(_cs, c -> {_chunk_lower_bound_chord2(plon, plat)} <= _ub * (1D + 0.000001D) + 0.0000000000001D)"
+    best = f"array_min(transform(_kept, c -> array_min(transform(c.edges, e -> {_edge_chord2()}))))"
+    body = f"transform(array({pruned}), _kept -> {best})[0]"
+    body = f"transform(array({bound}), _ub -> {body})[0]"
+    c2 = f"transform(array({selected}), _cs -> {body})[0]"
+    return f"transform(array({c2}), _c2 -> {_chord2_to_angle('_c2')})[0]"

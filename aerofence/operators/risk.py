@@ -23,6 +23,9 @@ from aerofence.operators.geometry_index import inside_sql, nearest_angle_sql
 from aerofence.operators.zones import zone_pairs
 from aerofence.schemas import FLIGHT_COLUMNS, RISK_COLUMNS
 
+# Report columns carried by a measured pair (the producer's time text is not needed).
+PAIR_REPORT_COLUMNS = [c for c in FLIGHT_COLUMNS if c != "timestamp"]
+
 PAD_DEG = 2.0
 MAX_MILES = 138.0
 NEAR_MILES = 69.0
@@ -61,7 +64,7 @@ def recent(flights: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK) -> Data
 def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
                 pad_deg: float, reach: float | None) -> DataFrame:
     """Reports paired with zones in band, with geometry buckets and the point vector."""
-    pairs = zone_pairs(reports.select(*FLIGHT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
+    pairs = zone_pairs(reports.select(*PAIR_REPORT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
     return pairs.select("*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude")))
 
 
@@ -89,7 +92,7 @@ def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_o
     angle = F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude", reach))
     dist = F.when(inside, F.lit(0.0)).otherwise(sphere.miles(angle))
     out = pairs.select(
-        *FLIGHT_COLUMNS,
+        *PAIR_REPORT_COLUMNS,
         F.col("country").alias("restricted_zone"), "severity", "reason", "zone_area",
         "has_border", dist.alias("dist_miles"),
     )
@@ -114,7 +117,7 @@ def zone_containment(flights: DataFrame, zones: DataFrame, borders: DataFrame, a
     )
     dist = F.when(F.col("has_border"), F.when(inside, F.lit(0.0))).otherwise(box_dist)
     return pairs.select(
-        *FLIGHT_COLUMNS,
+        *PAIR_REPORT_COLUMNS,
         F.col("country").alias("restricted_zone"), "severity", "reason", "zone_area",
         "has_border", dist.alias("dist_miles"),
     ).where(F.col("dist_miles").isNotNull())
@@ -125,7 +128,7 @@ def classify_pairs(pairs: DataFrame, near: float = NEAR_MILES,
     """Add status, score and flight categories to measured pairs."""
     miles = F.col("dist_miles")
     return pairs.select(
-        *FLIGHT_COLUMNS, "restricted_zone", "severity", "reason", "zone_area",
+        *PAIR_REPORT_COLUMNS, "restricted_zone", "severity", "reason", "zone_area",
         miles.alias("miles_from_zone"),
         classify.zone_status(miles, near, approaching).alias("zone_status"),
         classify.flight_phase(F.col("vertical_rate")).alias("flight_phase"),

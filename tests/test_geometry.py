@@ -128,3 +128,30 @@ def test_dense_sampling_bounds_distance(spark):
         best = min(best, math.acos(dot) * sphere.MILES_PER_RADIAN)
     assert r.miles <= best + 1e-6
     assert best - r.miles < 0.01
+
+
+def test_pruned_search_matches_brute_force_on_borders(spark, data_dir):
+    """Every report near a zone: the bucketed, pruned distance equals the distance over
+    every edge of the border whenever it is within the reach."""
+    from aerofence.operators import risk
+    from aerofence.operators.geometry_index import brute_force_angle_sql
+    from aerofence.operators.zones import matched_borders
+    from aerofence.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    reach = sphere.reach_radians(138)
+    pairs = risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace, t.country_borders, 2.0, reach)
+    chunks = chunk_table(matched_borders(t.restricted_airspace, t.country_borders), key="border_key",
+                         geometry="border")
+    whole = chunks.groupBy("border_key").agg(F.collect_list(F.struct(
+        "lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max", F.col("near_edges").alias("edges"))).alias("all"))
+    rows = pairs.where("has_border").join(whole, "border_key").select(
+        (F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude", reach)) * sphere.MILES_PER_RADIAN).alias("fast"),
+        (F.expr(brute_force_angle_sql("all")) * sphere.MILES_PER_RADIAN).alias("slow"),
+    ).collect()
+    assert rows
+    for r in rows:
+        if r.slow <= 138.05:
+            assert r.fast is not None and abs(r.fast - r.slow) < 1e-7, (r.fast, r.slow)
+        else:
+            assert r.fast is None or r.fast > 138.05
