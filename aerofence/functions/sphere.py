@@ -161,3 +161,8 @@ def miles(angle: Column) -> Column:
 def reach_radians(max_miles: float) -> float:
     """Angular reach that covers every distance rounding to at most ``max_miles``."""
     return (max_miles + 0.05) / MILES_PER_RADIAN * (1 + 1e-9) + 1e-12
+
+
+def point_distance_miles(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance between two points in statute miles, rounded half up to 0.1."""
+    return miles(angle_between(unit_vector(lon1, lat1), unit_vector(lon2, lat2)))

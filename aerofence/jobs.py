@@ -126,12 +126,12 @@ def risk_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return history.risk_snapshots(*_risk_inputs(spark, folder))
+    return history.stored_snapshots(*_risk_inputs(spark, folder))
 
 
 def risk_counts_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     flights, zones, borders = _risk_inputs(spark, folder)
-    return history.counts_per_batch(flights, history.risk_snapshots(flights, zones, borders))
+    return history.counts_per_batch(flights, history.stored_snapshots(flights, zones, borders))
 
 
 def zone_exposure_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,8 @@ def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:
     ).select("icao24", "callsign", "created_at", "latitude", "longitude",
              strip_of(F.col("longitude")).alias("_strip"))
     candidates = reports.join(
-        buckets, (reports["_strip"] == buckets["strip"]) & (F.col("latitude") <= F.col("lat_hi")))
+        buckets, (reports["_strip"] == buckets["strip"])
+        & F.col("latitude").between(F.col("lat_lo"), F.col("lat_hi")))
     matched = candidates.select(
         "*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude"))
     ).where(F.expr(inside_sql("chunks", "longitude", "latitude")))

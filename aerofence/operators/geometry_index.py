@@ -144,14 +144,17 @@ def _lon_indexes(lo: Column, hi: Column, width: float) -> Column:
 
 
 def crossing_buckets(chunks: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
-    """``(key, strip, lat_hi, chunks)``: chunks overlapping each longitude strip; ``lat_hi``
-    is the northernmost chunk latitude in the bucket (a point north of it crosses nothing)."""
+    """``(key, strip, lat_lo, lat_hi, chunks)``: chunks overlapping each longitude strip.
+    A point inside the geometry has boundary both north and south of it along its meridian,
+    so it lies between the bucket's ``lat_lo`` and ``lat_hi``."""
     strips = _lon_indexes(F.col("lon_lo"), F.col("lon_lo") + F.col("lon_span"), strip_deg)
     chunk = F.struct("lat_hi", "lon_lo", "lon_span", F.col("cross_edges").alias("edges"))
     return (
-        chunks.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "lat_hi", chunk.alias("c"))
+        chunks.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "lat_lo", "lat_hi",
+                      chunk.alias("c"))
         .groupBy(key, "strip")
-        .agg(F.max("lat_hi").alias("lat_hi"), F.collect_list("c").alias("chunks"))
+        .agg(F.min("lat_lo").alias("lat_lo"), F.max("lat_hi").alias("lat_hi"),
+             F.collect_list("c").alias("chunks"))
     )
 
 
@@ -278,3 +281,26 @@ def nearest_angle_sql(chunks: str, plon: str, plat: str, reach: float | None = N
     body = f"transform(array({bound}), _ub -> {body})[0]"
     c2 = f"transform(array({selected}), _cs -> {body})[0]"
     return f"transform(array({c2}), _c2 -> {_chord2_to_angle('_c2')})[0]"
+
+
+def closest_point_sql(chunks: str) -> str:
+    """SQL: the point of the geometry's boundary nearest to the row's point, as
+    ``struct<lon, lat>`` (searching every edge of ``chunks``). On an edge's interior it is
+    the normalised projection ``p - (p.n) n``; otherwise the nearer end point. Callers that
+    want the point itself for points inside a polygon test containment first."""
+    pn = _dot("e", "n")
+    pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
+          "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
+    pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
+          "+ _pz * (e.bx * e.ny - e.by * e.nx))")
+    da = "pow(_px - e.ax, 2) + pow(_py - e.ay, 2) + pow(_pz - e.az, 2)"
+    db = "pow(_px - e.bx, 2) + pow(_py - e.by, 2) + pow(_pz - e.bz, 2)"
+    candidate = (
+        f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D THEN named_struct('d', {_edge_chord2()}, "
+        f"'x', _px - {pn} * e.nx, 'y', _py - {pn} * e.ny, 'z', _pz - {pn} * e.nz) "
+        f"WHEN {da} <= {db} THEN named_struct('d', {da}, 'x', e.ax, 'y', e.ay, 'z', e.az) "
+        f"ELSE named_struct('d', {db}, 'x', e.bx, 'y', e.by, 'z', e.bz) END")
+    best = f"array_min(transform(flatten(transform({chunks}, c -> c.edges)), e -> {candidate}))"
+    return (f"transform(array({best}), q -> CASE WHEN q IS NOT NULL THEN named_struct("
+            f"'lon', degrees(atan2(q.y, q.x)), "
+            f"'lat', degrees(atan2(q.z, sqrt(q.x * q.x + q.y * q.y)))) END)[0]")

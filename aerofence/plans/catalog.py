@@ -95,6 +95,11 @@ class Catalog:
             batch_col = F.unix_micros("created_at")
         out = rows.select(*schemas.FLIGHT_COLUMNS, utc_date(F.col("created_at")).alias("ingest_date"),
                           batch_col.alias("batch"))
+        if batch is None:
+            # A bulk load spans many batches: let adaptive execution rebalance rows by
+            # partition (splitting a skewed batch, merging small ones) so each batch
+            # directory gets few files.
+            out = out.hint("rebalance", "ingest_date", "batch")
         out.write.insertInto(self.name("flights"))
 
     def flight_partitions(self) -> DataFrame:

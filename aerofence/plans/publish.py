@@ -102,7 +102,7 @@ def backfill_snapshots(flights: DataFrame, zones: DataFrame, borders: DataFrame,
                        path: str) -> DataFrame:
     """Write the per-batch snapshots of a history to ``path``, partitioned by snapshot
     date, and return them read back from storage (which also cuts the lineage)."""
-    snaps = history.risk_snapshots(flights, zones, borders)
+    snaps = history.stored_snapshots(flights, zones, borders)
     # No repartition by date: one date may hold most rows, and each task writing the files
     # of the dates it holds keeps the write spread over all tasks.
     (snaps.withColumn("snapshot_date", utc_date(F.col("snapshot_time")))

@@ -155,3 +155,23 @@ def test_pruned_search_matches_brute_force_on_borders(spark, data_dir):
             assert r.fast is not None and abs(r.fast - r.slow) < 1e-7, (r.fast, r.slow)
         else:
             assert r.fast is None or r.fast > 138.05
+
+
+def test_closest_point_and_point_distance(spark):
+    from aerofence.operators.geometry_index import closest_point_sql
+
+    chunks = chunk_table(_geoms(spark, {"sq": square(0, 0, 10, 10)}), chunk_edges=4)
+    whole = chunks.groupBy("geom_id").agg(F.collect_list(F.struct(
+        "lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max", F.col("near_edges").alias("edges"))).alias("all"))
+    pts = spark.createDataFrame([("sq", 5.0, -1.0), ("sq", -1.0, -1.0)], "geom_id string, lon double, lat double")
+    rows = pts.join(whole, "geom_id").select(
+        "*", *sphere.point_vector_columns(F.col("lon"), F.col("lat"))
+    ).select("lon", "lat", F.expr(closest_point_sql("all")).alias("q")).select(
+        "lon", "lat", "q", sphere.point_distance_miles(F.col("lon"), F.col("lat"), F.col("q.lon"), F.col("q.lat")).alias("d")
+    ).collect()
+    got = {(r.lon, r.lat): r for r in rows}
+    below = got[(5.0, -1.0)]
+    assert abs(below.q.lon - 5.0) < 1e-9 and abs(below.q.lat - 0.0) < 1e-3
+    assert below.d == 69.1
+    corner = got[(-1.0, -1.0)]
+    assert abs(corner.q.lon) < 1e-9 and abs(corner.q.lat) < 1e-9
