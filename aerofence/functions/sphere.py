@@ -154,8 +154,9 @@ def chunk_within_reach_sql(plon: str, plat: str, reach: float, c: str = "c") ->
 
 
 def miles(angle: Column) -> Column:
-    """Statute miles of a central angle, rounded half up to 0.1 mile."""
-    return F.round(angle * F.lit(MILES_PER_RADIAN), 1)
+    """Statute miles of a central angle, rounded half up to 0.1 mile (metres first, then
+    miles, in that order of multiplication)."""
+    return F.round(angle * F.lit(EARTH_RADIUS_M) * F.lit(MILES_PER_METRE), 1)
 
 
 def reach_radians(max_miles: float) -> float:

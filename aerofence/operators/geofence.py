@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerofence.functions import sphere
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
-from aerofence.operators.geometry_index import chunk_table, crossing_buckets, inside_sql, strip_of
+from aerofence.operators.geometry_index import chunk_table, crossing_buckets, measure, strip_of
 from aerofence.operators.reference import cached
 from aerofence.operators.zones import border_key
 
@@ -22,8 +21,8 @@ def _valid(c: str):
 
 
 def border_buckets(borders: DataFrame) -> DataFrame:
-    """Crossing buckets of every border row with a border: ``border_key, strip, lat_hi,
-    chunks`` plus the border row's ``country_name`` and ``iso_a3``. Equal border rows share
+    """Crossing buckets of every border row with a border: ``border_key, strip, lat_lo,
+    lat_hi, edges`` plus the border row's ``country_name`` and ``iso_a3``. Equal border rows share
     a key and are counted once per row through ``copies``."""
     def build():
         rows = border_key(borders).where(F.col("border").isNotNull())
@@ -45,8 +44,7 @@ def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:
     crossing-parity test against those few edges.
     """
     buckets = border_buckets(borders)
-    size = buckets.agg(F.coalesce(F.sum(F.expr(
-        "aggregate(chunks, 0L, (acc, c) -> acc + size(c.edges))")), F.lit(0)).alias("n")).first()["n"]
+    size = buckets.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n")).first()["n"]
     if size <= MAX_BROADCAST_ROWS:
         buckets = F.broadcast(buckets)
     reports = flights.where(
@@ -57,9 +55,9 @@ def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:
     candidates = reports.join(
         buckets, (reports["_strip"] == buckets["strip"])
         & F.col("latitude").between(F.col("lat_lo"), F.col("lat_hi")))
-    matched = candidates.select(
-        "*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude"))
-    ).where(F.expr(inside_sql("chunks", "longitude", "latitude")))
+    carry = ["icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3",
+             "copies"]
+    matched = measure(candidates, carry, ["edges"]).where("_inside")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
     return matched.select("icao24", "callsign", "created_at", "latitude", "longitude",
                           "country_name", "iso_a3", copies.alias("_copy")).drop("_copy")

@@ -5,9 +5,9 @@ Each chunk keeps a conservative bounding box (latitudes widened by half the edge
 cover the bow of an arc; longitudes unwrapped along the chunk). Chunks are then bucketed
 two ways, so that a point only ever carries a small array of nearby edges:
 
-* **crossing buckets**, keyed by ``(key, strip)`` (longitude strips): the chunks whose
-  longitude interval overlaps the strip. A ray due north from a point can only cross edges
-  in the point's strip, so containment needs just that bucket.
+* **crossing buckets**, keyed by ``(key, strip)`` (narrow longitude strips): the edges
+  whose longitude span overlaps the strip. A ray due north from a point can only cross
+  edges in the point's strip, so containment needs just that bucket.
 * **reach buckets**, keyed by ``(key, cell)`` (latitude/longitude cells): the chunks that
   can lie within the search reach of some point of the cell. The distance to the nearest
   edge, whenever it is within the reach, is found in the point's cell bucket.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from aerofence.functions import sphere
 
 CHUNK_EDGES = 16
-STRIP_DEG = 1.0
+STRIP_DEG = 0.25
 CELL_DEG = 2.0
 
 
@@ -68,15 +68,28 @@ def geometry_edges(geoms: DataFrame, key: str, geometry: str) -> DataFrame:
     )
 
 
-def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometry",
-                chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """One row per chunk of consecutive edges with its box and two edge arrays.
+EDGE_TYPE = (
+    "struct<kind:int,alon:double,blon:double,ax:double,ay:double,az:double,bx:double,by:double,"
+    "bz:double,nx:double,ny:double,nz:double,ok:boolean,poly:int,lat_lo:double,lat_hi:double>"
+)
+# Edge roles inside bucket arrays: tested against the point's north ray, or measured.
+CROSS, NEAR = 0, 1
+
+
+def edge_struct(kind: int) -> Column:
+    """The unified edge struct from flat edge columns, tagged with its role."""
+    return F.struct(
+        F.lit(kind).alias("kind"), "alon", "blon", "ax", "ay", "az", "bx", "by", "bz", "nx", "ny",
+        "nz", "ok", "poly", F.col("lat_lo_e").alias("lat_lo"), F.col("lat_hi_e").alias("lat_hi"),
+    ).cast(EDGE_TYPE)
 
-    ``cross_edges`` hold what the north-ray test needs (end longitudes, unit normal,
-    polygon); ``near_edges`` what the distance needs (end vectors, unit normal, ``ok``).
+
+def flat_edges(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometry",
+               chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """One row per edge with its unit vectors, unit normal, latitude bounds (widened by half
+    the edge length, a bound on the bow of the arc) and short-way longitude step.
     Zero-length edges have ``ok`` false and a zero normal. The arithmetic is staged over
-    named columns so that each value is computed once.
-    """
+    named columns so that each value is computed once."""
     edges = geometry_edges(geoms, key, geometry)
     ids = [key, "poly", "ring", "idx", "alon", "alat", "blon", "blat"]
     vec = edges.select(*ids, *[F.expr(e) for e in (
@@ -88,22 +101,26 @@ def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometr
         "ax * bx + ay * by + az * bz AS dot")])
     vec = vec.select("*", F.expr("sqrt(cx * cx + cy * cy + cz * cz) AS len"))
     vec = vec.select("*", F.expr("len > 0.000000000000001D AS ok"))
-    flat = vec.select(*ids, "ax", "ay", "az", "bx", "by", "bz", "ok", *[F.expr(e) for e in (
+    return vec.select(*ids, "ax", "ay", "az", "bx", "by", "bz", "ok", *[F.expr(e) for e in (
         "CASE WHEN ok THEN cx / len ELSE 0D END AS nx", "CASE WHEN ok THEN cy / len ELSE 0D END AS ny",
         "CASE WHEN ok THEN cz / len ELSE 0D END AS nz",
         f"CAST(idx / {int(chunk_edges)} AS INT) AS chunk",
         "pmod(blon - alon + 180D, 360D) - 180D AS dlon",
-        "least(alat, blat) - degrees(atan2(len, dot)) / 2D AS lat_lo_e",
-        "greatest(alat, blat) + degrees(atan2(len, dot)) / 2D AS lat_hi_e")])
-    cross_edge = F.struct("alon", "blon", "nx", "ny", "nz", "poly")
-    near_edge = F.struct("ax", "ay", "az", "bx", "by", "bz", "nx", "ny", "nz", "ok")
+        "greatest(least(alat, blat) - degrees(atan2(len, dot)) / 2D, -90D) AS lat_lo_e",
+        "least(greatest(alat, blat) + degrees(atan2(len, dot)) / 2D, 90D) AS lat_hi_e")])
+
+
+def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometry",
+                chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """One row per chunk of consecutive edges: its box (``lat_lo, lat_hi, lon_lo,
+    lon_span, cos_max``) and its ``edges`` (unified edge structs)."""
+    flat = flat_edges(geoms, key, geometry, chunk_edges)
     chunks = flat.groupBy(key, "poly", "ring", "chunk").agg(
-        F.greatest(F.min("lat_lo_e"), F.lit(-90.0)).alias("lat_lo"),
-        F.least(F.max("lat_hi_e"), F.lit(90.0)).alias("lat_hi"),
+        F.min("lat_lo_e").alias("lat_lo"),
+        F.max("lat_hi_e").alias("lat_hi"),
         F.min_by("alon", "idx").alias("start"),
         F.sort_array(F.collect_list(F.struct("idx", "dlon"))).alias("steps"),
-        F.collect_list(cross_edge).alias("cross_edges"),
-        F.collect_list(near_edge).alias("near_edges"),
+        F.collect_list(edge_struct(CROSS)).alias("edges"),
     )
     # Unwrap longitudes along the chunk: the first vertex plus the running sum of the
     # short-way longitude steps, so a chunk across the antimeridian has one interval.
@@ -116,7 +133,7 @@ def chunk_table(geoms: DataFrame, key: str = "geom_id", geometry: str = "geometr
         F.expr("pmod(_walk.lo + 180D, 360D) - 180D AS lon_lo"),
         F.expr("least(_walk.hi - _walk.lo, 360D) AS lon_span"),
         F.expr("cos(radians(greatest(abs(lat_lo), abs(lat_hi)))) AS cos_max"),
-        "cross_edges", "near_edges",
+        "edges",
     )
 
 
@@ -143,25 +160,31 @@ def _lon_indexes(lo: Column, hi: Column, width: float) -> Column:
     return F.transform(F.sequence(first, last), lambda i: F.pmod(i, F.lit(n)).cast("int"))
 
 
+def _with_kind(e: Column, kind: int) -> Column:
+    return e.withField("kind", F.lit(kind))
+
+
 def crossing_buckets(chunks: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
-    """``(key, strip, lat_lo, lat_hi, chunks)``: chunks overlapping each longitude strip.
-    A point inside the geometry has boundary both north and south of it along its meridian,
-    so it lies between the bucket's ``lat_lo`` and ``lat_hi``."""
-    strips = _lon_indexes(F.col("lon_lo"), F.col("lon_lo") + F.col("lon_span"), strip_deg)
-    chunk = F.struct("lat_hi", "lon_lo", "lon_span", F.col("cross_edges").alias("edges"))
+    """``(key, strip, lat_lo, lat_hi, edges)``: the edges whose longitude span overlaps each
+    narrow longitude strip. A ray due north from a point can only cross edges of its own
+    strip. A point inside the geometry has boundary both north and south of it along its
+    meridian, so it lies between the bucket's ``lat_lo`` and ``lat_hi``."""
+    edges = chunks.select(key, F.explode("edges").alias("e"))
+    dlon = F.expr("pmod(e.blon - e.alon + 180D, 360D) - 180D")
+    lo = F.col("e.alon") + F.least(dlon, F.lit(0.0))
+    strips = _lon_indexes(lo, lo + F.abs(dlon), strip_deg)
     return (
-        chunks.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "lat_lo", "lat_hi",
-                      chunk.alias("c"))
+        edges.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "e")
         .groupBy(key, "strip")
-        .agg(F.min("lat_lo").alias("lat_lo"), F.max("lat_hi").alias("lat_hi"),
-             F.collect_list("c").alias("chunks"))
+        .agg(F.min("e.lat_lo").alias("lat_lo"), F.max("e.lat_hi").alias("lat_hi"),
+             F.collect_list(_with_kind(F.col("e"), CROSS)).alias("edges"))
     )
 
 
 def reach_buckets(chunks: DataFrame, key: str, reach: float, cell_deg: float = CELL_DEG) -> DataFrame:
-    """``(key, cell, chunks)``: for each cell, the chunks that may lie within ``reach``
-    radians of some point of the cell (latitude widened by the reach, longitude by the
-    reach divided by the cosine of the chunk's largest latitude)."""
+    """``(key, cell, edges)``: for each cell, the edges of every chunk that may lie within
+    ``reach`` radians of some point of the cell (latitude widened by the reach, longitude
+    by the reach divided by the cosine of the chunk's largest latitude)."""
     reach_deg = math.degrees(reach)
     sin_reach = math.sin(reach)
     n = int(round(360.0 / cell_deg))
@@ -172,135 +195,114 @@ def reach_buckets(chunks: DataFrame, key: str, reach: float, cell_deg: float = C
     lat_cells = F.sequence(F.floor((lat_lo + 90.0) / cell_deg), F.floor((lat_hi + 90.0) / cell_deg))
     lon_cells = _lon_indexes(F.col("lon_lo") - lon_reach,
                              F.col("lon_lo") + F.col("lon_span") + lon_reach, cell_deg)
-    chunk = F.struct("lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max",
-                     F.col("near_edges").alias("edges"))
     return (
         chunks.select(key, F.explode(lat_cells).alias("lat_i"),
-                      F.array_distinct(lon_cells).alias("lon_cells"), chunk.alias("c"))
-        .select(key, F.explode("lon_cells").alias("lon_i"), "lat_i", "c")
-        .select(key, (F.col("lat_i") * F.lit(n) + F.col("lon_i")).cast("long").alias("cell"), "c")
+                      F.array_distinct(lon_cells).alias("lon_cells"), "edges")
+        .select(key, F.explode("lon_cells").alias("lon_i"), "lat_i", "edges")
+        .select(key, (F.col("lat_i") * F.lit(n) + F.col("lon_i")).cast("long").alias("cell"),
+                F.explode("edges").alias("e"))
         .groupBy(key, "cell")
-        .agg(F.collect_list("c").alias("chunks"))
+        .agg(F.collect_list(_with_kind(F.col("e"), NEAR)).alias("edges"))
     )
 
 
-# ---------------------------------------------------------------- per-point SQL
-# Generated as Spark SQL text over the row's point vector ``_px, _py, _pz`` (see
-# sphere.point_vector_columns) and its longitude/latitude columns: one parsed expression
-# instead of thousands of client-side expression nodes.
-
-def _dot(e: str, v: str) -> str:
-    return f"(_px * {e}.{v}x + _py * {e}.{v}y + _pz * {e}.{v}z)"
+# ---------------------------------------------------------------- per-point evaluation
+def _dot(p, e: Column, v: str) -> Column:
+    return p[0] * e[f"{v}x"] + p[1] * e[f"{v}y"] + p[2] * e[f"{v}z"]
 
 
-def inside_sql(chunks: str, plon: str, plat: str) -> str:
-    """SQL: true when the row's point is inside, from its crossing bucket's ``chunks``.
+def crossing_bit(e: Column, p, plon: Column, plat: Column) -> Column:
+    """``1 << (polygon % 63)`` when crossing edge ``e`` crosses the point's north ray, else 0.
 
-    Polygons of a multipolygon are combined with OR: the point is inside when the crossing
-    count over the rings of any one polygon is odd, so holes are outside. A ray through a
-    vertex counts once (half-open longitude test); points on an edge are outside.
-    """
-    near = (f"filter(coalesce({chunks}, array()), "
-            f"c -> pmod({plon} - c.lon_lo, 360D) <= c.lon_span AND {plat} <= c.lat_hi)")
-    d1 = f"(pmod(e.alon - {plon} + 180D, 360D) - 180D)"
-    d2 = f"(pmod(e.blon - {plon} + 180D, 360D) - 180D)"
-    crosses = (f"(({d1} > 0D) != ({d2} > 0D) AND abs({d1} - {d2}) < 180D "
-               f"AND {_dot('e', 'n')} * e.nz < 0D)")
-    polys = f"transform(filter(flatten(transform({near}, c -> c.edges)), e -> {crosses}), e -> e.poly)"
-    return (f"transform(array({polys}), ps -> exists(array_distinct(ps), "
-            f"q -> size(filter(ps, x -> x = q)) % 2 = 1))[0]")
+    The ray crosses when the edge's longitude span contains the point's longitude
+    (half-open test, wrapped, so a ray through a vertex counts once) and the point lies on
+    the side of the edge's great circle away from the north pole. XOR-ing the bits of all
+    crossings leaves a polygon's bit set exactly when its crossing count is odd, that is
+    when the point is inside it (holes outside, boundary outside)."""
+    d1 = F.pmod(e["alon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    d2 = F.pmod(e["blon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    crosses = ((e["kind"] == CROSS) & (plat <= e["lat_hi"]) & ((d1 > 0) != (d2 > 0))
+               & (F.abs(d1 - d2) < 180.0) & (_dot(p, e, "n") * e["nz"] < 0))
+    # 2^k is exact in a double for k < 63, so the cast gives the bit without rounding.
+    bit = F.pow(F.lit(2.0), F.pmod(e["poly"], F.lit(63))).cast("long")
+    return F.when(crosses, bit).otherwise(F.lit(0).cast("long"))
 
 
-def _edge_chord2() -> str:
-    """SQL: squared chord length from the point to the arc of edge ``e``.
+def chord2(e: Column, p) -> Column:
+    """Squared chord from the point to the arc of measured edge ``e`` (null for others).
 
     When the foot of the perpendicular lies on the arc (``p.u > 0`` and ``p.w > 0`` with
     ``u = n x a``, ``w = b x n``) the angle to the great circle has sine ``s = |p.n|`` and
     its squared chord is ``2 s^2 / (1 + sqrt(1 - s^2))`` (free of cancellation); otherwise
-    the nearer end point's squared chord ``|p - v|^2``. Squared chords order like angles,
-    so the minimum over edges is taken on them and converted to an angle once.
-    """
-    pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
-          "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
-    pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
-          "+ _pz * (e.bx * e.ny - e.by * e.nx))")
-    s2 = f"pow({_dot('e', 'n')}, 2)"
-    ends = ("least(pow(_px - e.ax, 2) + pow(_py - e.ay, 2) + pow(_pz - e.az, 2), "
-            "pow(_px - e.bx, 2) + pow(_py - e.by, 2) + pow(_pz - e.bz, 2))")
-    return (f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D "
-            f"THEN 2D * {s2} / (1D + sqrt(greatest(0D, 1D - {s2}))) ELSE {ends} END")
-
-
-def _chord2_to_angle(c2: str) -> str:
-    # least() skips nulls, so keep "nothing in reach" null explicitly.
-    return f"CASE WHEN {c2} IS NOT NULL THEN 2D * asin(least(1D, sqrt({c2}) / 2D)) END"
-
-
-def _chunk_lower_bound_chord2(plon: str, plat: str) -> str:
-    """SQL: a lower bound of the squared chord from the point to any point of chunk ``c``,
-    from its box: the latitude gap, and the longitude gap through
-    ``sin d >= cos(lat_q) |sin dlon|``."""
-    delta = f"pmod({plon} - c.lon_lo, 360D)"
-    lon_gap = f"CASE WHEN {delta} <= c.lon_span THEN 0D ELSE least({delta} - c.lon_span, 360D - {delta}) END"
-    lat_gap = f"greatest(0D, c.lat_lo - {plat}, {plat} - c.lat_hi)"
-    by_lon = f"asin(least(1D, c.cos_max * sin(radians(least(90D, {lon_gap})))))"
-    angle = f"greatest(radians({lat_gap}), {by_lon})"
-    return f"pow(2D * sin(least(pi(), {angle}) / 2D), 2)"
-
-
-def brute_force_angle_sql(chunks: str) -> str:
-    """SQL: the same smallest angle over every edge of ``chunks``, without any pruning."""
-    c2 = f"array_min(transform(flatten(transform({chunks}, c -> c.edges)), e -> {_edge_chord2()}))"
-    return f"transform(array({c2}), _c2 -> {_chord2_to_angle('_c2')})[0]"
-
-
-def nearest_angle_sql(chunks: str, plon: str, plat: str, reach: float | None = None) -> str:
-    """SQL: smallest angle (radians) from the row's point to any edge of ``chunks``; null
-    when none is in reach. With ``reach``, chunks farther than it are skipped first, so the
-    result is exact whenever the true distance is within ``reach``.
-
-    Chunks are pruned once more per point: a chunk whose box lower bound exceeds the
-    distance to the nearest chunk start vertex cannot hold the nearest edge.
+    the nearer end point's ``|p - v|^2``. Squared chords order like angles."""
+    ax, ay, az = e["ax"], e["ay"], e["az"]
+    bx, by, bz = e["bx"], e["by"], e["bz"]
+    nx, ny, nz = e["nx"], e["ny"], e["nz"]
+    pu = p[0] * (ny * az - nz * ay) + p[1] * (nz * ax - nx * az) + p[2] * (nx * ay - ny * ax)
+    pw = p[0] * (by * nz - bz * ny) + p[1] * (bz * nx - bx * nz) + p[2] * (bx * ny - by * nx)
+    s = _dot(p, e, "n")
+    s2 = s * s
+    on_arc = F.lit(2.0) * s2 / (F.lit(1.0) + F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - s2)))
+    to_a = (p[0] - ax) * (p[0] - ax) + (p[1] - ay) * (p[1] - ay) + (p[2] - az) * (p[2] - az)
+    to_b = (p[0] - bx) * (p[0] - bx) + (p[1] - by) * (p[1] - by) + (p[2] - bz) * (p[2] - bz)
+    value = F.when(e["ok"] & (pu > 0) & (pw > 0), on_arc).otherwise(F.least(to_a, to_b))
+    return F.when(e["kind"] == NEAR, value)
+
+
+def chord2_to_angle(c2: Column) -> Column:
+    """Central angle (radians) of a squared chord; null stays null."""
+    return F.when(c2.isNotNull(), F.lit(2.0) * F.asin(F.least(F.lit(1.0), F.sqrt(c2) / 2.0)))
+
+
+def measure(rows: DataFrame, carry: list[str], edge_arrays: list[str], lon: str = "longitude",
+            lat: str = "latitude") -> DataFrame:
+    """Containment and nearest-edge distance for every row, from its edge arrays.
+
+    Each row's edges are exploded into rows and tested with generated code; one
+    aggregation per row then XORs the crossing bits and takes the smallest squared chord.
+    All exploded rows of an input row are produced by the same task, so the aggregation
+    combines them before its shuffle and only one row per input row is exchanged. Output:
+    the ``carry`` columns (copied unchanged), ``_inside`` and ``_angle`` (radians, null when
+    the row has no measured edge).
     """
-    selected = f"coalesce({chunks}, array())"
-    if reach is not None:
-        reach_deg = f"{math.degrees(reach):.17f}"
-        sin_reach = f"{math.sin(reach):.17f}"
-        delta = f"pmod({plon} - c.lon_lo, 360D)"
-        gap = f"CASE WHEN {delta} <= c.lon_span THEN 0D ELSE least({delta} - c.lon_span, 360D - {delta}) END"
-        lon_reach = (f"CASE WHEN c.cos_max <= {sin_reach}D THEN 180D "
-                     f"ELSE degrees(asin({sin_reach}D / c.cos_max)) END")
-        cond = (f"{plat} >= c.lat_lo - {reach_deg}D AND {plat} <= c.lat_hi + {reach_deg}D "
-                f"AND {gap} <= {lon_reach} + 0.000000001D")
-        selected = f"filter({selected}, c -> {cond})"
-    start = "pow(_px - c.edges[0].ax, 2) + pow(_py - c.edges[0].ay, 2) + pow(_pz - c.edges[0].az, 2)"
-    bound = f"array_min(transform(_cs, c -> {start}))"
-    pruned = f"filter(_cs, c -> {_chunk_lower_bound_chord2(plon, plat)} <= _ub * (1D + 0.000001D) + 0.0000000000001D)"
-    best = f"array_min(transform(_kept, c -> array_min(transform(c.edges, e -> {_edge_chord2()}))))"
-    body = f"transform(array({pruned}), _kept -> {best})[0]"
-    body = f"transform(array({bound}), _ub -> {body})[0]"
-    c2 = f"transform(array({selected}), _cs -> {body})[0]"
-    return f"transform(array({c2}), _c2 -> {_chord2_to_angle('_c2')})[0]"
-
-
-def closest_point_sql(chunks: str) -> str:
-    """SQL: the point of the geometry's boundary nearest to the row's point, as
-    ``struct<lon, lat>`` (searching every edge of ``chunks``). On an edge's interior it is
-    the normalised projection ``p - (p.n) n``; otherwise the nearer end point. Callers that
-    want the point itself for points inside a polygon test containment first."""
-    pn = _dot("e", "n")
+    carry = list(carry) + [c for c in (lon, lat) if c not in carry]
+    plon, plat = F.col(lon), F.col(lat)
+    p = sphere.unit_vector(plon, plat)
+    empty = F.array().cast(f"array<{EDGE_TYPE}>")
+    arrays = [F.coalesce(F.col(a).cast(f"array<{EDGE_TYPE}>"), empty) for a in edge_arrays]
+    tagged = rows.withColumn("_rid", F.monotonically_increasing_id())
+    vec = tagged.select("_rid", *carry, *[c.alias(f"_p{i}") for i, c in enumerate(p)],
+                        F.explode_outer(F.concat(*arrays)).alias("_e"))
+    pv = (F.col("_p0"), F.col("_p1"), F.col("_p2"))
+    e = F.col("_e")
+    per_edge = vec.select("_rid", *carry, crossing_bit(e, pv, plon, plat).alias("_bit"),
+                          chord2(e, pv).alias("_c2"))
+    agg = per_edge.groupBy("_rid").agg(
+        F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"),
+        *[F.first(c).alias(c) for c in carry])
+    return agg.select(*carry, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
+                      chord2_to_angle(F.col("_c2")).alias("_angle"))
+
+
+def closest_point_sql(edges: str) -> str:
+    """SQL: the boundary point nearest to the row's point (``_px, _py, _pz`` columns, see
+    :func:`sphere.point_vector_columns`), as ``struct<lon, lat>``, over an edge array. On an
+    edge's interior it is the normalised projection ``p - (p.n) n``; otherwise the nearer
+    end point. Callers that want the point itself for points inside test containment."""
+    pn = "(_px * e.nx + _py * e.ny + _pz * e.nz)"
     pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
           "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
     pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
           "+ _pz * (e.bx * e.ny - e.by * e.nx))")
     da = "pow(_px - e.ax, 2) + pow(_py - e.ay, 2) + pow(_pz - e.az, 2)"
     db = "pow(_px - e.bx, 2) + pow(_py - e.by, 2) + pow(_pz - e.bz, 2)"
+    on_arc = f"2D * pow({pn}, 2) / (1D + sqrt(greatest(0D, 1D - pow({pn}, 2))))"
     candidate = (
-        f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D THEN named_struct('d', {_edge_chord2()}, "
+        f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D THEN named_struct('d', {on_arc}, "
         f"'x', _px - {pn} * e.nx, 'y', _py - {pn} * e.ny, 'z', _pz - {pn} * e.nz) "
         f"WHEN {da} <= {db} THEN named_struct('d', {da}, 'x', e.ax, 'y', e.ay, 'z', e.az) "
         f"ELSE named_struct('d', {db}, 'x', e.bx, 'y', e.by, 'z', e.bz) END")
-    best = f"array_min(transform(flatten(transform({chunks}, c -> c.edges)), e -> {candidate}))"
+    best = f"array_min(transform({edges}, e -> {candidate}))"
     return (f"transform(array({best}), q -> CASE WHEN q IS NOT NULL THEN named_struct("
             f"'lon', degrees(atan2(q.y, q.x)), "
             f"'lat', degrees(atan2(q.z, sqrt(q.x * q.x + q.y * q.y)))) END)[0]")

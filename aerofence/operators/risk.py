@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.functions import classify, sphere
-from aerofence.operators.geometry_index import inside_sql, nearest_angle_sql
+from aerofence.operators.geometry_index import measure
 from aerofence.operators.zones import zone_pairs
 from aerofence.schemas import FLIGHT_COLUMNS, RISK_COLUMNS
 
@@ -61,11 +61,36 @@ def recent(flights: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK) -> Data
     return flights.where(F.col("created_at") >= F.lit(as_of - lookback))
 
 
+ZONE_PAIR_COLUMNS = ["country", "severity", "reason", "zone_area", "has_border"]
+
+
 def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
                 pad_deg: float, reach: float | None) -> DataFrame:
-    """Reports paired with zones in band, with geometry buckets and the point vector."""
-    pairs = zone_pairs(reports.select(*PAIR_REPORT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
-    return pairs.select("*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude")))
+    """Reports paired with zones in band, with the edges each pair needs."""
+    return zone_pairs(reports.select(*PAIR_REPORT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
+
+
+def _measured(reports: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float,
+              reach: float | None) -> DataFrame:
+    pairs = _zone_pairs(reports, zones, borders, pad_deg, reach)
+    return measure(pairs, PAIR_REPORT_COLUMNS + ZONE_PAIR_COLUMNS, ["cross_edges", "near_edges"])
+
+
+def _reports(flights: DataFrame, as_of, recent_only: bool) -> DataFrame:
+    reports = airborne(flights)
+    if not recent_only:
+        return reports
+    if as_of is None:
+        as_of = latest_created_at(flights)
+    return reports.where(F.lit(False)) if as_of is None else recent(reports, as_of)
+
+
+def _output(measured: DataFrame, dist) -> DataFrame:
+    return measured.select(
+        *PAIR_REPORT_COLUMNS,
+        F.col("country").alias("restricted_zone"), "severity", "reason", "zone_area",
+        "has_border", dist.alias("dist_miles"),
+    )
 
 
 def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_of=None,
@@ -78,24 +103,10 @@ def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_o
     farther than ``max_miles`` are dropped. With ``recent_only`` false, every airborne
     report counts (used to score each micro-batch of a history at its own time).
     """
-    reports = airborne(flights)
-    if recent_only:
-        if as_of is None:
-            as_of = latest_created_at(flights)
-        if as_of is None:
-            reports = reports.where(F.lit(False))
-        else:
-            reports = recent(reports, as_of)
     reach = None if max_miles is None else sphere.reach_radians(max_miles)
-    pairs = _zone_pairs(reports, zones, borders, pad_deg, reach)
-    inside = F.expr(inside_sql("cross_chunks", "longitude", "latitude"))
-    angle = F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude", reach))
-    dist = F.when(inside, F.lit(0.0)).otherwise(sphere.miles(angle))
-    out = pairs.select(
-        *PAIR_REPORT_COLUMNS,
-        F.col("country").alias("restricted_zone"), "severity", "reason", "zone_area",
-        "has_border", dist.alias("dist_miles"),
-    )
+    measured = _measured(_reports(flights, as_of, recent_only), zones, borders, pad_deg, reach)
+    dist = F.when(F.col("_inside"), F.lit(0.0)).otherwise(sphere.miles(F.col("_angle")))
+    out = _output(measured, dist)
     if max_miles is not None:
         out = out.where(F.col("dist_miles") <= max_miles)
     return out
@@ -105,22 +116,10 @@ def zone_containment(flights: DataFrame, zones: DataFrame, borders: DataFrame, a
                      pad_deg: float = PAD_DEG, recent_only: bool = True) -> DataFrame:
     """The older distance rule: inside a border is 0, outside a border is dropped, and a zone
     without a border keeps its rounded box distance with no cutoff."""
-    reports = airborne(flights)
-    if recent_only:
-        if as_of is None:
-            as_of = latest_created_at(flights)
-        reports = reports.where(F.lit(False)) if as_of is None else recent(reports, as_of)
-    pairs = _zone_pairs(reports, zones, borders, pad_deg, None)
-    inside = F.expr(inside_sql("cross_chunks", "longitude", "latitude"))
-    box_dist = F.when(inside, F.lit(0.0)).otherwise(
-        sphere.miles(F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude")))
-    )
-    dist = F.when(F.col("has_border"), F.when(inside, F.lit(0.0))).otherwise(box_dist)
-    return pairs.select(
-        *PAIR_REPORT_COLUMNS,
-        F.col("country").alias("restricted_zone"), "severity", "reason", "zone_area",
-        "has_border", dist.alias("dist_miles"),
-    ).where(F.col("dist_miles").isNotNull())
+    measured = _measured(_reports(flights, as_of, recent_only), zones, borders, pad_deg, None)
+    box_dist = F.when(F.col("_inside"), F.lit(0.0)).otherwise(sphere.miles(F.col("_angle")))
+    dist = F.when(F.col("has_border"), F.when(F.col("_inside"), F.lit(0.0))).otherwise(box_dist)
+    return _output(measured, dist).where(F.col("dist_miles").isNotNull())
 
 
 def classify_pairs(pairs: DataFrame, near: float = NEAR_MILES,

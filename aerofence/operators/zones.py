@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
 from aerofence.operators.reference import cached
 from aerofence.operators.geometry_index import (
-    CELL_DEG as REACH_CELL_DEG, STRIP_DEG, box_ring, cell_of, chunk_table, crossing_buckets,
-    reach_buckets, strip_of,
+    CELL_DEG as REACH_CELL_DEG, CROSS, EDGE_TYPE, NEAR, box_ring, cell_of, chunk_table,
+    crossing_buckets, edge_struct, flat_edges, reach_buckets, strip_of,
 )
 
 ZONE_COLUMNS = ["country", "reason", "min_lat", "max_lat", "min_lon", "max_lon", "severity",
@@ -64,23 +64,18 @@ def matched_borders(zones: DataFrame, borders: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["border_key"])
 
 
-def with_box_chunks(rows: DataFrame) -> DataFrame:
-    """Add ``box_cross`` and ``box_near``: the zone's box ring as one crossing chunk and one
-    reach chunk. The ring has four great-circle edges, so the chunk claims the whole sphere
-    and is never skipped by the chunk filters. Computed once per distinct box."""
+def with_box_edges(rows: DataFrame) -> DataFrame:
+    """Add ``box_cross`` and ``box_near``: the four great-circle edges of the zone's box ring
+    (SW, SE, NE, NW) for the containment test and for the distance. Computed once per
+    distinct box on the reference side, so positions never build geometry."""
     box_key = F.xxhash64("min_lon", "min_lat", "max_lon", "max_lat")
     boxes = rows.select(box_key.alias("box_key"), "min_lon", "min_lat", "max_lon", "max_lat").dropDuplicates(
         ["box_key"]).select(
         "box_key", box_ring(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat")).alias("box"))
-    chunks = chunk_table(boxes, key="box_key", geometry="box").select(
-        "box_key",
-        F.array(F.struct(F.lit(90.0).alias("lat_hi"), F.lit(-180.0).alias("lon_lo"),
-                         F.lit(360.0).alias("lon_span"), F.col("cross_edges").alias("edges"))).alias("box_cross"),
-        F.array(F.struct(F.lit(-90.0).alias("lat_lo"), F.lit(90.0).alias("lat_hi"),
-                         F.lit(-180.0).alias("lon_lo"), F.lit(360.0).alias("lon_span"),
-                         F.lit(0.0).alias("cos_max"), F.col("near_edges").alias("edges"))).alias("box_near"),
-    )
-    return rows.withColumn("box_key", box_key).join(F.broadcast(chunks), "box_key", "left").drop("box_key")
+    edges = flat_edges(boxes, key="box_key", geometry="box").groupBy("box_key").agg(
+        F.collect_list(edge_struct(CROSS)).alias("box_cross"),
+        F.collect_list(edge_struct(NEAR)).alias("box_near"))
+    return rows.withColumn("box_key", box_key).join(F.broadcast(edges), "box_key", "left").drop("box_key")
 
 
 def _cell(lat, lon, cell_deg: float):
@@ -115,10 +110,10 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
     """Pair every point with every zone row and matching border row whose padded box holds
     it, and attach the geometry the point needs:
 
-    * ``cross_chunks``: the border's crossing bucket for the point's longitude strip (an
+    * ``cross_edges``: the border's crossing bucket for the point's longitude strip (an
       empty array when the border has no edge there), or the box ring without a border;
-    * ``near_chunks`` (when ``reach`` is given): the border's reach bucket for the point's
-      cell, or the box ring.
+    * ``near_edges``: the border's reach bucket for the point's cell when ``reach`` is
+      given (none without it), or the box ring.
 
     A point falls in exactly one cell, so the cell equi-join yields no duplicate pairs; the
     band test is then applied exactly. All reference relations are broadcast when within
@@ -144,22 +139,23 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
 
     pairs = pairs.withColumn("_strip", strip_of(F.col(lon)))
     crossing = crossing.select(F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"),
-                               F.col("chunks").alias("_cross"))
+                               F.col("edges").alias("_cross"))
     pairs = pairs.join(crossing, (pairs["border_key"] == crossing["_ck"])
                        & (pairs["_strip"] == crossing["_cs"]), "left")
-    pairs = pairs.withColumn("cross_chunks", F.when(
-        F.col("has_border"), F.coalesce(F.col("_cross"), F.expr("array()").cast(
-            crossing.schema["_cross"].dataType))).otherwise(F.col("box_cross")))
+    edge_array = f"array<{EDGE_TYPE}>"
+    pairs = pairs.withColumn("cross_edges", F.when(
+        F.col("has_border"), F.col("_cross").cast(edge_array)).otherwise(F.col("box_cross").cast(edge_array)))
     pairs = pairs.drop("_ck", "_cs", "_cross", "_strip")
     if near is None:
-        return pairs.withColumnRenamed("box_near", "near_chunks").drop("box_cross")
+        return pairs.withColumn("near_edges", F.when(F.col("has_border"), F.lit(None).cast(edge_array))
+                                .otherwise(F.col("box_near").cast(edge_array))).drop("box_cross", "box_near")
     pairs = pairs.withColumn("_ncell", cell_of(F.col(lat), F.col(lon)))
     near = near.select(F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"),
-                       F.col("chunks").alias("_near"))
+                       F.col("edges").alias("_near"))
     pairs = pairs.join(near, (pairs["border_key"] == near["_nk"]) & (pairs["_ncell"] == near["_nc"]),
                        "left")
-    pairs = pairs.withColumn("near_chunks", F.when(F.col("has_border"), F.col("_near")).otherwise(
-        F.col("box_near")))
+    pairs = pairs.withColumn("near_edges", F.when(F.col("has_border"), F.col("_near").cast(edge_array))
+                             .otherwise(F.col("box_near").cast(edge_array)))
     return pairs.drop("_nk", "_nc", "_near", "_ncell", "box_cross", "box_near")
 
 
@@ -169,7 +165,7 @@ def zone_reference(zones: DataFrame, borders: DataFrame, pad_deg: float, reach:
     across jobs while the zone and border inputs are unchanged."""
 
     def build():
-        rows = materialize(with_box_chunks(zone_border_rows(zones, borders)))
+        rows = materialize(with_box_edges(zone_border_rows(zones, borders)))
         chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
                                          geometry="border"))
         return rows, chunks
@@ -187,8 +183,8 @@ def _reference_sizes(rows: DataFrame, chunks: DataFrame, pad_deg: float, cell_de
     lat_lo, lat_hi, lon_lo, lon_hi = _cell_ranges(pad_deg, cell_deg)
     n_cells = F.coalesce(F.sum(F.greatest(lat_hi - lat_lo + 1, F.lit(0))
                                * F.greatest(lon_hi - lon_lo + 1, F.lit(0))), F.lit(0))
-    edges = F.size("cross_edges")
-    strips = F.floor(F.col("lon_span") / F.lit(STRIP_DEG)) + 2
+    edges = F.size("edges")
+    strips = F.lit(2.0)
     spread = F.lit(1.0) if reach is None else F.lit(2 * math.degrees(reach) / REACH_CELL_DEG + 2)
     near = (F.floor((F.col("lat_hi") - F.col("lat_lo")) / REACH_CELL_DEG) + spread) * F.when(
         F.col("cos_max") > 0.05, (F.col("lon_span") / REACH_CELL_DEG + spread / F.col("cos_max"))

@@ -2,9 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from aerofence.functions import sphere
 from aerofence.operators import geofence
-from aerofence.operators.geometry_index import chunk_table, inside_sql
+from aerofence.operators.geometry_index import CROSS, edge_struct, flat_edges, measure
 from aerofence.operators.zones import border_key
 from aerofence.sources.tables import Tables
 from tests.oracle import assert_same
@@ -12,18 +11,17 @@ from tests.oracle import assert_same
 
 def test_reports_in_borders_matches_full_scan(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
-    got = geofence.reports_in_borders(t.flights, t.country_borders)
+    # A fixed eighth of the reports keeps the all-pairs check small.
+    flights = t.flights.where(F.pmod(F.xxhash64("icao24", "created_at", "latitude"), F.lit(8)) == 0)
+    got = geofence.reports_in_borders(flights, t.country_borders)
 
     rows = border_key(t.country_borders).where(F.col("border").isNotNull())
-    chunks = chunk_table(rows, key="border_key", geometry="border")
-    whole = chunks.groupBy("border_key").agg(F.collect_list(F.struct(
-        "lat_hi", "lon_lo", "lon_span", F.col("cross_edges").alias("edges"))).alias("all"))
+    whole = flat_edges(rows, key="border_key", geometry="border").groupBy("border_key").agg(
+        F.collect_list(edge_struct(CROSS)).alias("all"))
     shapes = rows.select("border_key", "country_name", "iso_a3").join(whole, "border_key")
-    reports = t.flights.where(
+    reports = flights.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude")
         & ~F.isnan("longitude") & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    brute = reports.crossJoin(F.broadcast(shapes)).select(
-        "*", *sphere.point_vector_columns(F.col("longitude"), F.col("latitude"))
-    ).where(F.expr(inside_sql("all", "longitude", "latitude"))).select(
-        "icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3")
+    carry = ["icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3"]
+    brute = measure(reports.crossJoin(F.broadcast(shapes)), carry, ["all"]).where("_inside").select(*carry)
     assert_same(got.collect(), [tuple(r) for r in brute.collect()])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from aerofence.functions import sphere
 from aerofence.operators.geometry_index import (
-    cell_of, chunk_table, crossing_buckets, inside_sql, nearest_angle_sql, reach_buckets, strip_of,
+    CROSS, NEAR, cell_of, chunk_table, crossing_buckets, edge_struct, flat_edges, measure,
+    reach_buckets, strip_of,
 )
 
 SCHEMA = "geom_id string, geometry array<array<array<struct<lon:double,lat:double>>>>"
@@ -47,25 +48,30 @@ def _geoms(spark, shapes):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def _all_edges(geoms, key):
+    return flat_edges(geoms, key=key, geometry="geometry" if key == "geom_id" else "border").groupBy(key).agg(
+        F.collect_list(edge_struct(CROSS)).alias("all_cross"), F.collect_list(edge_struct(NEAR)).alias("all_near"))
+
+
 def _evaluate(spark, shapes, points, chunk_edges=16, reach_miles=138.0):
-    chunks = chunk_table(_geoms(spark, shapes), chunk_edges=chunk_edges)
+    geoms = _geoms(spark, shapes)
+    chunks = chunk_table(geoms, chunk_edges=chunk_edges)
     reach = sphere.reach_radians(reach_miles)
     cross = crossing_buckets(chunks, "geom_id").select(
-        "geom_id", F.col("strip").alias("s"), F.col("chunks").alias("cc"))
+        "geom_id", F.col("strip").alias("s"), F.col("edges").alias("cc"))
     near = reach_buckets(chunks, "geom_id", reach).select(
-        "geom_id", F.col("cell").alias("c"), F.col("chunks").alias("nc"))
-    full = chunks.groupBy("geom_id").agg(F.collect_list(F.struct(
-        "lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max", F.col("near_edges").alias("edges"))).alias("all"))
+        "geom_id", F.col("cell").alias("c"), F.col("edges").alias("nc"))
     pts = spark.createDataFrame(points, "geom_id string, lon double, lat double")
     pts = pts.withColumn("s", strip_of(F.col("lon"))).withColumn("c", cell_of(F.col("lat"), F.col("lon")))
     joined = (pts.join(cross, ["geom_id", "s"], "left").join(near, ["geom_id", "c"], "left")
-              .join(full, "geom_id").select("*", *sphere.point_vector_columns(F.col("lon"), F.col("lat"))))
-    return joined.select(
-        "geom_id", "lon", "lat",
-        F.expr(inside_sql("cc", "lon", "lat")).alias("inside"),
-        (F.expr(nearest_angle_sql("nc", "lon", "lat", reach)) * sphere.MILES_PER_RADIAN).alias("reach_miles"),
-        (F.expr(nearest_angle_sql("all", "lon", "lat")) * sphere.MILES_PER_RADIAN).alias("miles"),
-    ).collect()
+              .join(_all_edges(geoms, "geom_id"), "geom_id"))
+    carry = ["geom_id", "lon", "lat"]
+    fast = measure(joined, carry, ["cc", "nc"], lon="lon", lat="lat").select(
+        *carry, F.col("_inside").alias("inside"),
+        (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("reach_miles"))
+    slow = measure(joined, carry, ["all_cross", "all_near"], lon="lon", lat="lat").select(
+        *carry, F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("miles"))
+    return fast.join(slow, carry).collect()
 
 
 def test_fixture_cases(spark):
@@ -102,6 +108,7 @@ def test_ring_order_and_buckets_do_not_matter(spark, lon0, lat0, w, h, start, re
     assert rows["a"].inside == rows["b"].inside
     assert abs(rows["a"].miles - rows["b"].miles) < 1e-6
     for r in rows.values():
+        assert r.inside == r.inside_all
         # The bucketed search agrees with the full search whenever the edge is in reach.
         if r.miles <= 138.0:
             assert r.reach_miles is not None and abs(r.reach_miles - r.miles) < 1e-6
@@ -130,27 +137,27 @@ def test_dense_sampling_bounds_distance(spark):
     assert best - r.miles < 0.01
 
 
-def test_pruned_search_matches_brute_force_on_borders(spark, data_dir):
-    """Every report near a zone: the bucketed, pruned distance equals the distance over
-    every edge of the border whenever it is within the reach."""
+def test_bucketed_search_matches_brute_force_on_borders(spark, data_dir):
+    """Every airborne report near a zone: containment and distance from the point's buckets
+    equal those over every edge of the border whenever the distance is within the reach."""
     from aerofence.operators import risk
-    from aerofence.operators.geometry_index import brute_force_angle_sql
     from aerofence.operators.zones import matched_borders
     from aerofence.sources.tables import Tables
 
     t = Tables(spark, f"{data_dir}/sf0.001")
     reach = sphere.reach_radians(138)
     pairs = risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace, t.country_borders, 2.0, reach)
-    chunks = chunk_table(matched_borders(t.restricted_airspace, t.country_borders), key="border_key",
-                         geometry="border")
-    whole = chunks.groupBy("border_key").agg(F.collect_list(F.struct(
-        "lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max", F.col("near_edges").alias("edges"))).alias("all"))
-    rows = pairs.where("has_border").join(whole, "border_key").select(
-        (F.expr(nearest_angle_sql("near_chunks", "longitude", "latitude", reach)) * sphere.MILES_PER_RADIAN).alias("fast"),
-        (F.expr(brute_force_angle_sql("all")) * sphere.MILES_PER_RADIAN).alias("slow"),
-    ).collect()
-    assert rows
-    for r in rows:
+    whole = _all_edges(matched_borders(t.restricted_airspace, t.country_borders), "border_key")
+    rows = pairs.where("has_border").join(whole, "border_key")
+    carry = ["icao24", "created_at", "latitude", "longitude", "country", "border_key"]
+    fast = measure(rows, carry, ["cross_edges", "near_edges"]).select(
+        *carry, "_inside", (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("fast"))
+    slow = measure(rows, carry, ["all_cross", "all_near"]).select(
+        *carry, F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("slow"))
+    got = fast.join(slow, carry).collect()
+    assert got
+    for r in got:
+        assert r._inside == r.inside_all
         if r.slow <= 138.05:
             assert r.fast is not None and abs(r.fast - r.slow) < 1e-7, (r.fast, r.slow)
         else:
@@ -160,14 +167,13 @@ def test_pruned_search_matches_brute_force_on_borders(spark, data_dir):
 def test_closest_point_and_point_distance(spark):
     from aerofence.operators.geometry_index import closest_point_sql
 
-    chunks = chunk_table(_geoms(spark, {"sq": square(0, 0, 10, 10)}), chunk_edges=4)
-    whole = chunks.groupBy("geom_id").agg(F.collect_list(F.struct(
-        "lat_lo", "lat_hi", "lon_lo", "lon_span", "cos_max", F.col("near_edges").alias("edges"))).alias("all"))
+    geoms = _geoms(spark, {"sq": square(0, 0, 10, 10)})
     pts = spark.createDataFrame([("sq", 5.0, -1.0), ("sq", -1.0, -1.0)], "geom_id string, lon double, lat double")
-    rows = pts.join(whole, "geom_id").select(
+    rows = pts.join(_all_edges(geoms, "geom_id"), "geom_id").select(
         "*", *sphere.point_vector_columns(F.col("lon"), F.col("lat"))
-    ).select("lon", "lat", F.expr(closest_point_sql("all")).alias("q")).select(
-        "lon", "lat", "q", sphere.point_distance_miles(F.col("lon"), F.col("lat"), F.col("q.lon"), F.col("q.lat")).alias("d")
+    ).select("lon", "lat", F.expr(closest_point_sql("all_near")).alias("q")).select(
+        "lon", "lat", "q",
+        sphere.point_distance_miles(F.col("lon"), F.col("lat"), F.col("q.lon"), F.col("q.lat")).alias("d"),
     ).collect()
     got = {(r.lon, r.lat): r for r in rows}
     below = got[(5.0, -1.0)]
