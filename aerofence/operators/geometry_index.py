@@ -254,36 +254,39 @@ def chord2_to_angle(c2: Column) -> Column:
     return F.when(c2.isNotNull(), F.lit(2.0) * F.asin(F.least(F.lit(1.0), F.sqrt(c2) / 2.0)))
 
 
-def measure(rows: DataFrame, carry: list[str], edge_arrays: list[str], lon: str = "longitude",
-            lat: str = "latitude") -> DataFrame:
-    """Containment and nearest-edge distance for every row, from its edge arrays.
+def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude",
+            lat: str = "latitude", rid: str = "_rid") -> DataFrame:
+    """Containment and nearest-edge angle per row: ``rid, _inside, _angle``.
 
     Each row's edges are exploded into rows and tested with generated code; one
-    aggregation per row then XORs the crossing bits and takes the smallest squared chord.
-    All exploded rows of an input row are produced by the same task, so the aggregation
-    combines them before its shuffle and only one row per input row is exchanged. Output:
-    the ``carry`` columns (copied unchanged), ``_inside`` and ``_angle`` (radians, null when
-    the row has no measured edge).
+    aggregation per ``rid`` XORs the crossing bits and takes the smallest squared chord.
+    All exploded rows of an input row come from the same task, so the hash aggregation
+    combines them before its shuffle and one row per input row is exchanged. ``_angle``
+    (radians) is null when the row has no measured edge. Only the id and the point travel
+    with the edges; callers join the result back on ``rid``.
     """
-    carry = list(carry) + [c for c in (lon, lat) if c not in carry]
     plon, plat = F.col(lon), F.col(lat)
     p = sphere.unit_vector(plon, plat)
     empty = F.array().cast(f"array<{EDGE_TYPE}>")
     arrays = [F.coalesce(F.col(a).cast(f"array<{EDGE_TYPE}>"), empty) for a in edge_arrays]
-    tagged = rows.withColumn("_rid", F.monotonically_increasing_id())
-    vec = tagged.select("_rid", *carry, *[c.alias(f"_p{i}") for i, c in enumerate(p)],
-                        F.explode_outer(F.concat(*arrays)).alias("_e"))
+    vec = rows.select(rid, lon, lat, *[c.alias(f"_p{i}") for i, c in enumerate(p)],
+                      F.explode_outer(F.concat(*arrays)).alias("_e"))
     pv = (F.col("_p0"), F.col("_p1"), F.col("_p2"))
     e = F.col("_e")
-    per_edge = vec.select("_rid", *carry, crossing_bit(e, pv, plon, plat).alias("_bit"),
-                          chord2(e, pv).alias("_c2"))
-    agg = per_edge.groupBy("_rid").agg(
-        F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"),
-        *[F.first(c).alias(c) for c in carry])
-    return agg.select(*carry, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
+    per_edge = vec.select(rid, crossing_bit(e, pv, plon, plat).alias("_bit"), chord2(e, pv).alias("_c2"))
+    agg = per_edge.groupBy(rid).agg(F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"))
+    return agg.select(rid, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
                       chord2_to_angle(F.col("_c2")).alias("_angle"))
 
 
+def with_row_ids(rows: DataFrame, rid: str = "_rid") -> DataFrame:
+    """Number the rows and write them once to the shared checkpoint folder, so the ids are
+    fixed for every later use (a measured branch and the rows it is joined back to)."""
+    from aerofence.operators.broadcast import materialize
+
+    return materialize(rows.withColumn(rid, F.monotonically_increasing_id()))
+
+
 def closest_point_sql(edges: str) -> str:
     """SQL: the boundary point nearest to the row's point (``_px, _py, _pz`` columns, see
     :func:`sphere.point_vector_columns`), as ``struct<lon, lat>``, over an edge array. On an

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.functions import classify, sphere
-from aerofence.operators.geometry_index import measure
-from aerofence.operators.zones import zone_pairs
+from aerofence.operators.geometry_index import with_row_ids
+from aerofence.operators.zones import pair_geometry, zone_pairs
 from aerofence.schemas import FLIGHT_COLUMNS, RISK_COLUMNS
 
 # Report columns carried by a measured pair (the producer's time text is not needed).
@@ -65,15 +65,18 @@ ZONE_PAIR_COLUMNS = ["country", "severity", "reason", "zone_area", "has_border"]
 
 
 def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
-                pad_deg: float, reach: float | None) -> DataFrame:
-    """Reports paired with zones in band, with the edges each pair needs."""
-    return zone_pairs(reports.select(*PAIR_REPORT_COLUMNS), zones, borders, pad_deg=pad_deg, reach=reach)
+                pad_deg: float) -> DataFrame:
+    """Reports paired with zones in band (narrow: no geometry)."""
+    return zone_pairs(reports.select(*PAIR_REPORT_COLUMNS), zones, borders, pad_deg=pad_deg)
 
 
 def _measured(reports: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float,
               reach: float | None) -> DataFrame:
-    pairs = _zone_pairs(reports, zones, borders, pad_deg, reach)
-    return measure(pairs, PAIR_REPORT_COLUMNS + ZONE_PAIR_COLUMNS, ["cross_edges", "near_edges"])
+    """Pairs with ``_inside`` and ``_angle``: the pairs are numbered and written once, the
+    geometry runs on (id, point, edges) only, and the result joins back on the id."""
+    pairs = with_row_ids(_zone_pairs(reports, zones, borders, pad_deg))
+    stats = pair_geometry(pairs, zones, borders, reach)
+    return pairs.join(stats, "_rid").drop("_rid")
 
 
 def _reports(flights: DataFrame, as_of, recent_only: bool) -> DataFrame:

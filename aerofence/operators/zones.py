@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
 from aerofence.operators.reference import cached
 from aerofence.operators.geometry_index import (
     CELL_DEG as REACH_CELL_DEG, CROSS, EDGE_TYPE, NEAR, box_ring, cell_of, chunk_table,
-    crossing_buckets, edge_struct, flat_edges, reach_buckets, strip_of,
+    crossing_buckets, edge_struct, flat_edges, measure, reach_buckets, strip_of,
 )
 
 ZONE_COLUMNS = ["country", "reason", "min_lat", "max_lat", "min_lon", "max_lon", "severity",
@@ -64,18 +64,20 @@ def matched_borders(zones: DataFrame, borders: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["border_key"])
 
 
-def with_box_edges(rows: DataFrame) -> DataFrame:
-    """Add ``box_cross`` and ``box_near``: the four great-circle edges of the zone's box ring
-    (SW, SE, NE, NW) for the containment test and for the distance. Computed once per
-    distinct box on the reference side, so positions never build geometry."""
-    box_key = F.xxhash64("min_lon", "min_lat", "max_lon", "max_lat")
-    boxes = rows.select(box_key.alias("box_key"), "min_lon", "min_lat", "max_lon", "max_lat").dropDuplicates(
+def box_key() -> Column:
+    return F.xxhash64("min_lon", "min_lat", "max_lon", "max_lat")
+
+
+def box_edges(rows: DataFrame) -> DataFrame:
+    """``box_key, box_cross, box_near``: the four great-circle edges of every distinct zone
+    box ring (SW, SE, NE, NW), for the containment test and for the distance. Built on the
+    reference side, so positions never build geometry."""
+    boxes = rows.select(box_key().alias("box_key"), "min_lon", "min_lat", "max_lon", "max_lat").dropDuplicates(
         ["box_key"]).select(
         "box_key", box_ring(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat")).alias("box"))
-    edges = flat_edges(boxes, key="box_key", geometry="box").groupBy("box_key").agg(
+    return flat_edges(boxes, key="box_key", geometry="box").groupBy("box_key").agg(
         F.collect_list(edge_struct(CROSS)).alias("box_cross"),
         F.collect_list(edge_struct(NEAR)).alias("box_near"))
-    return rows.withColumn("box_key", box_key).join(F.broadcast(edges), "box_key", "left").drop("box_key")
 
 
 def _cell(lat, lon, cell_deg: float):
@@ -105,95 +107,96 @@ def zone_cells(zone_rows: DataFrame, pad_deg: float = 2.0, cell_deg: float = CEL
 
 
 def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float = 2.0,
-               reach: float | None = None, cell_deg: float = CELL_DEG, lat: str = "latitude",
-               lon: str = "longitude") -> DataFrame:
+               cell_deg: float = CELL_DEG, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Pair every point with every zone row and matching border row whose padded box holds
-    it, and attach the geometry the point needs:
+    it (bounds inclusive, no wrap at 180), adding the zone columns, ``zone_area``,
+    ``has_border``, ``border_key`` and ``box_key``.
 
-    * ``cross_edges``: the border's crossing bucket for the point's longitude strip (an
-      empty array when the border has no edge there), or the box ring without a border;
-    * ``near_edges``: the border's reach bucket for the point's cell when ``reach`` is
-      given (none without it), or the box ring.
-
-    A point falls in exactly one cell, so the cell equi-join yields no duplicate pairs; the
-    band test is then applied exactly. All reference relations are broadcast when within
-    the size bound, so the point side is never shuffled here.
+    A point falls in exactly one cell, so the cell equi-join (broadcast cell table) yields
+    no duplicate pairs; the band test is then applied exactly.
     """
-    rows, chunks, sizes = zone_reference(zones, borders, pad_deg, reach, cell_deg)
-    crossing = crossing_buckets(chunks, "border_key")
-    near = reach_buckets(chunks, "border_key", reach) if reach is not None else None
+    rows, _, _ = zone_reference(zones, borders)
     cells = zone_cells(rows, pad_deg, cell_deg)
-    if sizes["cells"] <= MAX_BROADCAST_ROWS:
+    n_cells = cached("zone_cells_size", [zones, borders], (pad_deg, cell_deg),
+                     lambda: _cell_count(rows, pad_deg, cell_deg))
+    if n_cells <= MAX_BROADCAST_ROWS:
         cells = F.broadcast(cells)
-    if sizes["crossing"] <= MAX_BROADCAST_ROWS:
-        crossing = F.broadcast(crossing)
-    if near is not None and sizes["near"] <= MAX_BROADCAST_ROWS:
-        near = F.broadcast(near)
-
     keyed = points.withColumn("_pcell", _cell(F.col(lat), F.col(lon), cell_deg))
     in_band = (
         F.col(lat).between(F.col("min_lat") - pad_deg, F.col("max_lat") + pad_deg)
         & F.col(lon).between(F.col("min_lon") - pad_deg, F.col("max_lon") + pad_deg)
     )
-    pairs = keyed.join(cells, keyed["_pcell"] == cells["_cell"]).where(in_band).drop("_pcell", "_cell")
+    return keyed.join(cells, keyed["_pcell"] == cells["_cell"]).where(in_band).drop("_pcell", "_cell")
+
 
-    pairs = pairs.withColumn("_strip", strip_of(F.col(lon)))
-    crossing = crossing.select(F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"),
-                               F.col("edges").alias("_cross"))
-    pairs = pairs.join(crossing, (pairs["border_key"] == crossing["_ck"])
-                       & (pairs["_strip"] == crossing["_cs"]), "left")
+def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach: float | None,
+                  lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Containment and nearest-edge angle of every pair: ``_rid, _inside, _angle``.
+
+    ``pairs`` needs ``_rid`` (unique), the point, ``has_border``, ``border_key`` and
+    ``box_key``. Each pair takes the border's crossing bucket for its longitude strip and,
+    with ``reach``, the border's reach bucket for its cell (broadcast hash joins, sizes
+    checked); without a border it takes the box ring's edges. Without ``reach`` a border
+    pair gets no measured edges (containment only).
+    """
+    _, chunks, boxes = zone_reference(zones, borders)
+    sizes = cached("zone_bucket_sizes", [zones, borders], (reach,),
+                   lambda: _bucket_sizes(chunks, reach))
+    crossing = crossing_buckets(chunks, "border_key").select(
+        F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"), F.col("edges").alias("_cross"))
+    if sizes["crossing"] <= MAX_BROADCAST_ROWS:
+        crossing = F.broadcast(crossing)
+    ids = pairs.select("_rid", lon, lat, "has_border", "border_key", "box_key",
+                       strip_of(F.col(lon)).alias("_strip"), cell_of(F.col(lat), F.col(lon)).alias("_ncell"))
+    ids = ids.join(crossing, (ids["border_key"] == crossing["_ck"]) & (ids["_strip"] == crossing["_cs"]), "left")
+    ids = ids.join(F.broadcast(boxes), "box_key", "left")
     edge_array = f"array<{EDGE_TYPE}>"
-    pairs = pairs.withColumn("cross_edges", F.when(
-        F.col("has_border"), F.col("_cross").cast(edge_array)).otherwise(F.col("box_cross").cast(edge_array)))
-    pairs = pairs.drop("_ck", "_cs", "_cross", "_strip")
-    if near is None:
-        return pairs.withColumn("near_edges", F.when(F.col("has_border"), F.lit(None).cast(edge_array))
-                                .otherwise(F.col("box_near").cast(edge_array))).drop("box_cross", "box_near")
-    pairs = pairs.withColumn("_ncell", cell_of(F.col(lat), F.col(lon)))
-    near = near.select(F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"),
-                       F.col("edges").alias("_near"))
-    pairs = pairs.join(near, (pairs["border_key"] == near["_nk"]) & (pairs["_ncell"] == near["_nc"]),
-                       "left")
-    pairs = pairs.withColumn("near_edges", F.when(F.col("has_border"), F.col("_near").cast(edge_array))
-                             .otherwise(F.col("box_near").cast(edge_array)))
-    return pairs.drop("_nk", "_nc", "_near", "_ncell", "box_cross", "box_near")
-
-
-def zone_reference(zones: DataFrame, borders: DataFrame, pad_deg: float, reach: float | None,
-                   cell_deg: float = CELL_DEG):
-    """Materialized zone rows (with box rings), border edge chunks and their sizes, reused
+    cross = F.when(F.col("has_border"), F.col("_cross")).otherwise(F.col("box_cross")).cast(edge_array)
+    if reach is None:
+        near = F.when(~F.col("has_border"), F.col("box_near")).cast(edge_array)
+    else:
+        buckets = reach_buckets(chunks, "border_key", reach).select(
+            F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"), F.col("edges").alias("_near"))
+        if sizes["near"] <= MAX_BROADCAST_ROWS:
+            buckets = F.broadcast(buckets)
+        ids = ids.join(buckets, (ids["border_key"] == buckets["_nk"]) & (ids["_ncell"] == buckets["_nc"]), "left")
+        near = F.when(F.col("has_border"), F.col("_near")).otherwise(F.col("box_near")).cast(edge_array)
+    edged = ids.select("_rid", lon, lat, cross.alias("_cross_edges"), near.alias("_near_edges"))
+    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat)
+
+
+def zone_reference(zones: DataFrame, borders: DataFrame):
+    """Materialized zone rows (with ``box_key``), border edge chunks and box edges, reused
     across jobs while the zone and border inputs are unchanged."""
 
     def build():
-        rows = materialize(with_box_edges(zone_border_rows(zones, borders)))
+        rows = materialize(zone_border_rows(zones, borders).withColumn("box_key", box_key()))
         chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
                                          geometry="border"))
-        return rows, chunks
+        return rows, chunks, materialize(box_edges(rows))
 
-    rows, chunks = cached("zone_reference", [zones, borders], (), build)
-    sizes = cached("zone_reference_sizes", [zones, borders], (pad_deg, reach, cell_deg),
-                   lambda: _reference_sizes(rows, chunks, pad_deg, cell_deg, reach))
-    return rows, chunks, sizes
+    return cached("zone_reference", [zones, borders], (), build)
 
 
-def _reference_sizes(rows: DataFrame, chunks: DataFrame, pad_deg: float, cell_deg: float,
-                     reach: float | None) -> dict:
-    """Entries of the cell table and edges of the two bucket tables, computed in one small
-    job before anything is broadcast."""
+def _cell_count(rows: DataFrame, pad_deg: float, cell_deg: float) -> int:
     lat_lo, lat_hi, lon_lo, lon_hi = _cell_ranges(pad_deg, cell_deg)
     n_cells = F.coalesce(F.sum(F.greatest(lat_hi - lat_lo + 1, F.lit(0))
                                * F.greatest(lon_hi - lon_lo + 1, F.lit(0))), F.lit(0))
+    return int(rows.agg(n_cells.alias("n")).first()["n"])
+
+
+def _bucket_sizes(chunks: DataFrame, reach: float | None) -> dict:
+    """Upper estimates of the edges held by the crossing and reach bucket tables."""
     edges = F.size("edges")
-    strips = F.lit(2.0)
     spread = F.lit(1.0) if reach is None else F.lit(2 * math.degrees(reach) / REACH_CELL_DEG + 2)
     near = (F.floor((F.col("lat_hi") - F.col("lat_lo")) / REACH_CELL_DEG) + spread) * F.when(
         F.col("cos_max") > 0.05, (F.col("lon_span") / REACH_CELL_DEG + spread / F.col("cos_max"))
     ).otherwise(F.lit(360.0 / REACH_CELL_DEG))
-    sizes = rows.agg(n_cells.alias("cells")).crossJoin(chunks.agg(
-        F.coalesce(F.sum(edges * strips), F.lit(0)).alias("crossing"),
+    sizes = chunks.agg(
+        F.coalesce(F.sum(edges * F.lit(2.0)), F.lit(0)).alias("crossing"),
         F.coalesce(F.sum(edges * near), F.lit(0)).alias("near"),
-    )).first()
-    return {k: float(sizes[k]) for k in ("cells", "crossing", "near")}
+    ).first()
+    return {k: float(sizes[k]) for k in ("crossing", "near")}
 
 
 def border_coverage(zones: DataFrame, borders: DataFrame) -> DataFrame:

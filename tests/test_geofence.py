@@ -18,10 +18,13 @@ def test_reports_in_borders_matches_full_scan(spark, data_dir):
     rows = border_key(t.country_borders).where(F.col("border").isNotNull())
     whole = flat_edges(rows, key="border_key", geometry="border").groupBy("border_key").agg(
         F.collect_list(edge_struct(CROSS)).alias("all"))
-    shapes = rows.select("border_key", "country_name", "iso_a3").join(whole, "border_key")
+    names = rows.select("border_key", "country_name", "iso_a3")
     reports = flights.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude")
         & ~F.isnan("longitude") & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     carry = ["icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3"]
-    brute = measure(reports.crossJoin(F.broadcast(shapes)), carry, ["all"]).where("_inside").select(*carry)
+    pairs = reports.crossJoin(F.broadcast(names)).withColumn("_rid", F.monotonically_increasing_id()).cache()
+    edged = pairs.select("_rid", "latitude", "longitude", "border_key").join(F.broadcast(whole), "border_key")
+    inside = measure(edged, ["all"]).where("_inside").select("_rid")
+    brute = pairs.join(inside, "_rid", "left_semi").select(*carry)
     assert_same(got.collect(), [tuple(r) for r in brute.collect()])

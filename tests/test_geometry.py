@@ -65,13 +65,14 @@ def _evaluate(spark, shapes, points, chunk_edges=16, reach_miles=138.0):
     pts = pts.withColumn("s", strip_of(F.col("lon"))).withColumn("c", cell_of(F.col("lat"), F.col("lon")))
     joined = (pts.join(cross, ["geom_id", "s"], "left").join(near, ["geom_id", "c"], "left")
               .join(_all_edges(geoms, "geom_id"), "geom_id"))
-    carry = ["geom_id", "lon", "lat"]
-    fast = measure(joined, carry, ["cc", "nc"], lon="lon", lat="lat").select(
-        *carry, F.col("_inside").alias("inside"),
-        (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("reach_miles"))
-    slow = measure(joined, carry, ["all_cross", "all_near"], lon="lon", lat="lat").select(
-        *carry, F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("miles"))
-    return fast.join(slow, carry).collect()
+    joined = joined.withColumn("_rid", F.monotonically_increasing_id()).cache()
+    fast = measure(joined, ["cc", "nc"], lon="lon", lat="lat").select(
+        "_rid", F.col("_inside").alias("inside"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("reach_miles"))
+    slow = measure(joined, ["all_cross", "all_near"], lon="lon", lat="lat").select(
+        "_rid", F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("miles"))
+    out = joined.select("_rid", "geom_id", "lon", "lat").join(fast, "_rid").join(slow, "_rid").collect()
+    joined.unpersist()
+    return out
 
 
 def test_fixture_cases(spark):
@@ -144,17 +145,19 @@ def test_bucketed_search_matches_brute_force_on_borders(spark, data_dir):
     from aerofence.operators.zones import matched_borders
     from aerofence.sources.tables import Tables
 
+    from aerofence.operators.geometry_index import with_row_ids
+    from aerofence.operators.zones import pair_geometry
+
     t = Tables(spark, f"{data_dir}/sf0.001")
     reach = sphere.reach_radians(138)
-    pairs = risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace, t.country_borders, 2.0, reach)
+    pairs = with_row_ids(risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace,
+                                          t.country_borders, 2.0).where("has_border"))
+    fast = pair_geometry(pairs, t.restricted_airspace, t.country_borders, reach).select(
+        "_rid", "_inside", (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("fast"))
     whole = _all_edges(matched_borders(t.restricted_airspace, t.country_borders), "border_key")
-    rows = pairs.where("has_border").join(whole, "border_key")
-    carry = ["icao24", "created_at", "latitude", "longitude", "country", "border_key"]
-    fast = measure(rows, carry, ["cross_edges", "near_edges"]).select(
-        *carry, "_inside", (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("fast"))
-    slow = measure(rows, carry, ["all_cross", "all_near"]).select(
-        *carry, F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("slow"))
-    got = fast.join(slow, carry).collect()
+    slow = measure(pairs.join(whole, "border_key"), ["all_cross", "all_near"]).select(
+        "_rid", F.col("_inside").alias("inside_all"), (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("slow"))
+    got = fast.join(slow, "_rid").collect()
     assert got
     for r in got:
         assert r._inside == r.inside_all
