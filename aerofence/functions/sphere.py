@@ -7,19 +7,13 @@ higher-order functions) evaluated inside the JVM: there is no Python evaluation
 Conventions
 -----------
 * Earth radius 6,371,010 m; statute miles = metres * 0.000621371.
-* An edge from ``a`` to ``b`` carries its unit normal ``n = a x b / |a x b|`` and the two
-  tangents ``u = n x a`` and ``w = b x n`` used to test whether the foot of the
-  perpendicular from a point falls inside the arc.
-* Containment casts a ray due north: an edge crosses it when its longitude span contains
-  the point's longitude (half-open, wrapped to [-180, 180)) and the point lies on the
-  opposite side of the edge's great circle from the north pole. An odd number of
-  crossings over a polygon's rings means inside, so holes are outside.
+* An edge from ``a`` to ``b`` carries its unit normal ``n = a x b / |a x b|``; the per-edge
+  containment and distance tests built on these vectors are in
+  ``aerofence.operators.geometry_index``.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,108 +45,17 @@ def norm(a) -> Column:
     return F.sqrt(a[0] * a[0] + a[1] * a[1] + a[2] * a[2])
 
 
-def wrap_degrees(x: Column) -> Column:
-    """Wrap a longitude difference into [-180, 180)."""
-    return F.pmod(x + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-
-
 def angle_between(p, v) -> Column:
     """Central angle in radians between two unit vectors, accurate for small angles."""
     return F.atan2(norm(cross(p, v)), dot(p, v))
 
 
-def edge_struct(alon: Column, alat: Column, blon: Column, blat: Column, poly: Column) -> Column:
-    """Precompute everything the per-point tests need for one great-circle edge.
-
-    ``ok`` is false for zero-length edges; they keep their end points for distance but never
-    use the normal, which avoids a division by zero.
-    """
-    a = unit_vector(alon, alat)
-    b = unit_vector(blon, blat)
-    raw = cross(a, b)
-    length = norm(raw)
-    ok = length > F.lit(1e-15)
-    safe = F.when(ok, length).otherwise(F.lit(1.0))
-    n = tuple(F.when(ok, c / safe).otherwise(F.lit(0.0)) for c in raw)
-    u = cross(n, a)
-    w = cross(b, n)
-    fields = {
-        "ax": a[0], "ay": a[1], "az": a[2],
-        "bx": b[0], "by": b[1], "bz": b[2],
-        "nx": n[0], "ny": n[1], "nz": n[2],
-        "ux": u[0], "uy": u[1], "uz": u[2],
-        "wx": w[0], "wy": w[1], "wz": w[2],
-        "alon": alon, "blon": blon, "poly": poly, "ok": ok,
-    }
-    return F.struct(*[v.alias(k) for k, v in fields.items()])
-
-
 def point_vector_columns(lon: Column, lat: Column) -> list[Column]:
     """The point's unit vector as columns ``_px, _py, _pz`` (computed once per row)."""
     x, y, z = unit_vector(lon, lat)
     return [x.alias("_px"), y.alias("_py"), z.alias("_pz")]
 
 
-# The per-point tests below are generated as Spark SQL text over a lambda variable ``e``
-# (an edge struct) and the row's ``_px, _py, _pz`` and longitude column. One parsed
-# expression replaces thousands of client-side expression nodes.
-
-def _sdot(e: str, v: str) -> str:
-    return f"(_px * {e}.{v}x + _py * {e}.{v}y + _pz * {e}.{v}z)"
-
-
-def _sangle(e: str, v: str) -> str:
-    cross = (f"sqrt(pow(_py * {e}.{v}z - _pz * {e}.{v}y, 2) + pow(_pz * {e}.{v}x - _px * {e}.{v}z, 2)"
-             f" + pow(_px * {e}.{v}y - _py * {e}.{v}x, 2))")
-    return f"atan2({cross}, {_sdot(e, v)})"
-
-
-def edge_angle_sql(e: str = "e") -> str:
-    """Angular distance (radians) from the row's point to the arc of edge ``e``."""
-    in_arc = f"({e}.ok AND {_sdot(e, 'u')} > 0D AND {_sdot(e, 'w')} > 0D)"
-    to_circle = f"asin(least(1D, abs({_sdot(e, 'n')})))"
-    to_ends = f"least({_sangle(e, 'a')}, {_sangle(e, 'b')})"
-    return f"CASE WHEN {in_arc} THEN {to_circle} ELSE {to_ends} END"
-
-
-def _swrap(x: str) -> str:
-    return f"(pmod({x} + 180D, 360D) - 180D)"
-
-
-def edge_crosses_sql(plon: str, e: str = "e") -> str:
-    """True when edge ``e`` crosses the meridian ray from the row's point to the north pole."""
-    d1 = _swrap(f"{e}.alon - {plon}")
-    d2 = _swrap(f"{e}.blon - {plon}")
-    return (f"((({d1}) > 0D) != (({d2}) > 0D) AND abs(({d1}) - ({d2})) < 180D"
-            f" AND {_sdot(e, 'n')} * {e}.nz < 0D)")
-
-
-def chunk_lon_gap_sql(plon: str, c: str = "c") -> str:
-    """Longitude gap in degrees between the point and chunk ``c``'s wrapped interval."""
-    delta = f"pmod({plon} - {c}.lon_lo, 360D)"
-    return (f"CASE WHEN {delta} <= {c}.lon_span THEN 0D "
-            f"ELSE least({delta} - {c}.lon_span, 360D - {delta}) END")
-
-
-def chunk_may_cross_sql(plon: str, plat: str, c: str = "c") -> str:
-    """Necessary condition for any edge of chunk ``c`` to cross the point's north ray."""
-    return f"(pmod({plon} - {c}.lon_lo, 360D) <= {c}.lon_span AND {plat} <= {c}.lat_hi)"
-
-
-def chunk_within_reach_sql(plon: str, plat: str, reach: float, c: str = "c") -> str:
-    """Necessary condition for any edge of chunk ``c`` to lie within ``reach`` radians.
-
-    Latitude differences never exceed the central angle. For longitude, the distance from a
-    point ``q`` to the meridian circle of ``p`` satisfies ``sin d >= cos(lat_q) |sin dlon|``.
-    """
-    reach_deg = f"{math.degrees(reach):.17f}"
-    sin_reach = f"{math.sin(reach):.17f}"
-    lon_reach = (f"CASE WHEN {c}.cos_max <= {sin_reach}D THEN 180D "
-                 f"ELSE degrees(asin({sin_reach}D / {c}.cos_max)) END")
-    return (f"({plat} >= {c}.lat_lo - {reach_deg}D AND {plat} <= {c}.lat_hi + {reach_deg}D"
-            f" AND {chunk_lon_gap_sql(plon, c)} <= {lon_reach} + 0.000000001D)")
-
-
 def miles(angle: Column) -> Column:
     """Statute miles of a central angle, rounded half up to 0.1 mile (metres first, then
     miles, in that order of multiplication)."""

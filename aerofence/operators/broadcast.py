@@ -1,32 +1,19 @@
-"""Broadcast only behind a measured size bound.
+"""Size bounds for broadcasts, and materializing small derived tables.
 
 Reference tables (zones, borders, gazetteer) are small by nature, but nothing stops a
-caller from passing a large one. These helpers measure the table first and fall back to a
-regular (shuffle) join when the bound is exceeded, instead of shipping an unbounded
-relation to every executor.
+caller from passing a large one. The operators measure a derived reference table first
+and broadcast it only within ``MAX_BROADCAST_ROWS``; beyond that they leave the join to a
+regular (shuffle) join instead of shipping an unbounded relation to every executor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Defaults sized for reference data: a few million narrow rows or edges at most.
 MAX_BROADCAST_ROWS = 5_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       weight: Column | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is within ``max_rows``.
-
-    ``weight`` optionally counts something other than rows (for example vertices per
-    geometry); the sum of the weight is then compared with the bound.
-    """
-    measure = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
-    size = df.agg(measure.alias("n")).first()["n"]
-    return F.broadcast(df) if size <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small derived table once and read it back, cutting its lineage.
 

@@ -54,11 +54,6 @@ def _utc_date_of(ts) -> dt.date:
     return ts.astimezone(dt.timezone.utc).date()
 
 
-def report_key() -> list[Column]:
-    """The nine message values that identify one report, NaN-safe for grouping."""
-    return [F.col(c) for c in POSITION_COLUMNS]
-
-
 def deduplicate(flights: DataFrame) -> DataFrame:
     """One row per distinct report (the nine message values), stamped with the earliest
     ``created_at`` among its copies.

@@ -1,21 +1,21 @@
 """Bucketed edge index over polygon geometries, and per-point containment and distance.
 
-A border with thousands of vertices is cut into chunks of consecutive great-circle edges.
-Each chunk keeps a conservative bounding box (latitudes widened by half the edge length to
-cover the bow of an arc; longitudes unwrapped along the chunk). Chunks are then bucketed
-two ways, so that a point only ever carries a small array of nearby edges:
+Every edge of a ring is a great-circle arc with precomputed unit vectors, unit normal and
+latitude bounds (widened by half the edge length to cover the bow of the arc). Edges are
+grouped into chunks of consecutive edges with a conservative box, then bucketed two ways
+so that a point only meets a small number of nearby edges:
 
 * **crossing buckets**, keyed by ``(key, strip)`` (narrow longitude strips): the edges
   whose longitude span overlaps the strip. A ray due north from a point can only cross
   edges in the point's strip, so containment needs just that bucket.
-* **reach buckets**, keyed by ``(key, cell)`` (latitude/longitude cells): the chunks that
-  can lie within the search reach of some point of the cell. The distance to the nearest
-  edge, whenever it is within the reach, is found in the point's cell bucket.
-
-The index is built from reference data of bounded size (region borders), with flat
-DataFrame operations (one row per edge, code-generated arithmetic) and grouped once. It is
-then joined to positions by broadcast after a size check, so positions are never
-shuffled, and the per-point work is row-local.
+* **reach buckets**, keyed by ``(key, cell)`` (latitude/longitude cells): the edges of the
+  chunks that can lie within the search reach of some point of the cell. The distance to
+  the nearest edge, whenever it is within the reach, is found in the point's cell bucket.
+
+The index is built from reference data of bounded size (region borders) with flat
+DataFrame operations, and joined to positions by broadcast after a size check. The per
+point work (:func:`measure`) explodes the point's bucket edges into rows, evaluates them
+with generated code and folds them with one hash aggregation per point.
 """
 
 from __future__ import annotations
