@@ -142,7 +142,8 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
     _, chunks, boxes = zone_reference(zones, borders)
     sizes = cached("zone_bucket_sizes", [zones, borders], (reach,),
                    lambda: _bucket_sizes(chunks, reach))
-    crossing = crossing_buckets(chunks, "border_key").select(
+    crossing = cached("zone_crossing_buckets", [zones, borders], (),
+                      lambda: materialize(crossing_buckets(chunks, "border_key"))).select(
         F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"), F.col("edges").alias("_cross"))
     if sizes["crossing"] <= MAX_BROADCAST_ROWS:
         crossing = F.broadcast(crossing)
@@ -155,7 +156,8 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
     if reach is None:
         near = F.when(~F.col("has_border"), F.col("box_near")).cast(edge_array)
     else:
-        buckets = reach_buckets(chunks, "border_key", reach).select(
+        buckets = cached("zone_reach_buckets", [zones, borders], (reach,),
+                         lambda: materialize(reach_buckets(chunks, "border_key", reach))).select(
             F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"), F.col("edges").alias("_near"))
         if sizes["near"] <= MAX_BROADCAST_ROWS:
             buckets = F.broadcast(buckets)
