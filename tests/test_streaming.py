@@ -52,3 +52,15 @@ def test_feed_publish_round_trip(spark, odd):
     got = decoded.select("response_id", "position", "icao24", "callsign", "latitude", "longitude",
                          "altitude", "heading", "velocity", "vertical_rate", "timestamp")
     assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
+
+
+def test_redelivered_messages_are_dropped(spark, odd):
+    """A later micro-batch that repeats earlier offsets adds nothing."""
+    catalog = jobs.new_catalog(spark, "redeliver")
+    msgs = Tables(spark, odd).position_messages
+    ingest.ingest_batch(catalog, msgs, 0).unpersist()
+    first = catalog.table("flights").count()
+    rows = ingest.ingest_batch(catalog, msgs, 1)
+    assert rows.count() == 0
+    rows.unpersist()
+    assert catalog.table("flights").count() == first
