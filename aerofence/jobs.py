@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk
 from aerofence.operators import zones as zones_ops
+from aerofence.operators.broadcast import materialize
+from aerofence.operators.reference import cached
 from aerofence.plans import publish, refresh
 from aerofence.plans.catalog import Catalog
 from aerofence.session import new_subdir
@@ -57,8 +59,12 @@ def risk_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot the live job publishes for the latest batch, computed without writing."""
-    return publish.latest_batch_risk(*_risk_inputs(spark, folder))
+    """The snapshot the live job publishes for the latest batch. The dashboard panels read
+    it; it is computed once per state of the input tables and written to the shared
+    checkpoint folder, as the published snapshot table would be."""
+    flights, zones, borders = _risk_inputs(spark, folder)
+    return cached("latest_snapshot", [flights, zones, borders], (),
+                  lambda: materialize(publish.latest_batch_risk(flights, zones, borders)))
 
 
 def risk_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
