@@ -37,12 +37,22 @@ def shared_dir(spark: SparkSession) -> str:
     unset (a local test session) is a fresh folder created and registered, so that the
     same session keeps using it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # Set on a running session: make checkpoints use it too.
+        spark.sparkContext.setCheckpointDir(configured)
+    current = configured or context_dir
     if current:
         return current.rstrip("/")
     folder = tempfile.mkdtemp(prefix="aerofence-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:
+        # Some sessions refuse to change core settings at run time; the context's
+        # checkpoint folder set above is what checkpoints use either way.
+        pass
     return folder
 
 
