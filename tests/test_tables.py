@@ -4,6 +4,7 @@ import pytest
 
 from aerofence import jobs
 from aerofence.operators import dashboard, flights, zones
+from aerofence.sources import feed
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -13,6 +14,7 @@ CASES = [
     ("flights_expire_partitions", flights.EXPIRE_PARTITIONS_SQL, ["flights"]),
     ("restricted_zones_active", dashboard.RESTRICTED_ZONES_ACTIVE_SQL, ["restricted_airspace"]),
     ("zone_border_coverage", zones.BORDER_COVERAGE_SQL, ["restricted_airspace", "country_borders"]),
+    ("feed_response_quality", feed.RESPONSE_QUALITY_SQL, ["feed_responses"]),
 ]
 
 
