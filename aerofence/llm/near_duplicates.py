@@ -28,8 +28,8 @@ from aerofence.llm.shingles import mix, shingle_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# 32 bands of 8 registers: a pair at 0.8 shares a band with probability 0.997, one at 0.4 with 0.02.
-BANDS, ROWS = 32, 8
+# 25 bands of 7 registers: a pair at 0.8 shares a band with probability 0.997, one at 0.4 with 0.04.
+BANDS, ROWS = 25, 7
 REGISTERS = BANDS * ROWS
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,25 +46,23 @@ def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = REGIST
     first = np.full(registers, np.inf)
     winner = np.zeros(registers, np.uint64)
     alive, rate, time = shingles, weights, np.zeros(len(shingles))
-    expected, drawn = registers * (np.log(registers) + 1), 0
+    # About as many arrivals as fill all registers, and a few more for the slower shingles.
+    expected, drawn = registers * (np.log(registers) + 1) / len(shingles), 0
     while len(alive):
-        block = max(1, int(np.ceil(expected / len(alive))))
-        expected = registers
+        block = int(np.ceil(expected + np.sqrt(expected)))
         turns = np.arange(drawn + 1, drawn + block + 1, dtype=np.uint64) * _STEP
         drawn += block
-        bits = mix(alive[:, None] + turns)
-        waits = -np.log(((bits >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52)
-        times = time[:, None] + np.cumsum(waits, axis=1) / rate[:, None]
-        register = (bits & np.uint64(0xFFF)).astype(np.int64).ravel() % registers
-        order = np.argsort(-times, axis=None, kind="stable")
-        new_first, new_winner = np.full(registers, np.inf), np.zeros(registers, np.uint64)
-        # Written from the latest to the earliest, the earliest arrival of a register stays.
-        new_first[register[order]] = times.ravel()[order]
-        new_winner[register[order]] = alive[order // block]
-        better = new_first < first
-        first, winner = np.where(better, new_first, first), np.where(better, new_winner, winner)
-        going = times[:, -1] < first.max()
-        alive, rate, time = alive[going], rate[going], times[going, -1]
+        bits = mix(turns[:, None] + alive)
+        waits = -np.log(((bits >> np.uint64(12)) + 0.5) * 2.0 ** -52)
+        times = time + np.cumsum(waits, axis=0) / rate
+        time = times[-1]
+        register = ((bits & np.uint64(0xFFF)) % np.uint64(registers)).astype(np.int64).ravel()
+        times, before = times.ravel(), first.copy()
+        np.minimum.at(first, register, times)
+        won = np.flatnonzero((times == first[register]) & (times < before[register]))
+        winner[register[won]] = alive[won % len(alive)]
+        going = time < first.max()
+        alive, rate, time, expected = alive[going], rate[going], time[going], 1
     return winner
 
 

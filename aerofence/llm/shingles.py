@@ -6,7 +6,7 @@ import numpy as np
 
 # Bytes that belong to a word: ASCII letters and digits, and every byte of other characters.
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-_BYTE_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE_VALUE = np.where(_IN_WORD, np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 1 << 21
 
@@ -23,13 +23,11 @@ def _hash_chunk(data: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
     if not len(starts):
         return np.empty(0, np.uint64)
-    place = np.zeros(len(data), np.int64)
-    place[starts] = starts
-    place = np.arange(len(data)) - np.maximum.accumulate(place)
-    ends = np.flatnonzero(inside & ~np.concatenate((inside[1:], [False])))
-    powers = np.cumprod(np.full(int((ends - starts).max()) + 1, _BASE))
-    place[~inside] = 0
-    return mix(np.add.reduceat(np.where(inside, _BYTE_VALUE[data] * powers[place], np.uint64(0)), starts))
+    # The place of each byte after its word's start sets the factor of its value.
+    gaps = np.diff(np.append(starts, len(data)))
+    powers = np.cumprod(np.full(int(gaps.max()), _BASE))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
+    return mix(np.add.reduceat(_BYTE_VALUE[data[starts[0]:]] * powers[place], starts - starts[0]))
 
 
 def word_hashes(text: str) -> np.ndarray:
