@@ -69,6 +69,15 @@ LABELLED_PAGES = (
     """<main><h2>+Answer</h2><p>+Yes.<p>+<a>See the rules</a><p>+Every player draws one card, and the one with the highest
     card begins the first round of the game.</main><div class=cookie-notice><p>We use cookies to make this site work and
     to learn how visitors use it, and you can change your choice at any time.<p>Accept</div>""",
+    """<div class=banner>Our spring sale ends on Sunday</div><p>+Bees find their way home by the sun, by landmarks and by smell,
+    and young bees practise on short flights in front of the hive before they leave it.</p><p>+Rain keeps them in.</p>
+    <p>+On warm days a strong hive sends out thousands of bees, which visit the flowers of a whole valley until dusk.</p>
+    <div class=sidebar><p>Our readers have sent us hundreds of pictures of their gardens, and the best of them will be shown
+    in the town hall for the whole month of June.<p>Subscribe to our letter about gardens and get a packet of seeds for free
+    with the first issue, as long as stocks last and only inside the country.</div>
+    <div id=comments><p>We had a swarm in our chimney last year and the fire brigade came to take it away, which took them
+    the whole afternoon.<p>My grandfather kept bees behind the house all his life and was never stung more than once in any
+    summer, or so he said.</div>""",
 )
 
 
