@@ -10,7 +10,8 @@ exact Jaccard similarity of the shingle sets. Classes are the connected componen
 A bucket of n texts is never turned into all its pairs. Its most typical member is compared
 with the rest first, which joins a group of copies at once. Members that stay apart are
 then compared with the rest in turn, until the bucket is one component or every pair in
-different components has been compared.
+different components has been compared. Pairs that cannot be similar by the numbers of their
+shingles, and of those that no other text has, are left out before they are formed.
 """
 
 from __future__ import annotations
@@ -118,42 +119,60 @@ def _linked_classes(texts: DataFrame, docs: DataFrame, similarity: float) -> Dat
     # How typical a text is of its group: the sizes of its buckets, which copies of a common
     # original reduce and the original itself does not.
     typical = materialize(members.groupBy("node").agg(F.sum("members").alias("typical")))
-    sought = materialize(texts.join(typical, "node", "left_semi").select("node", "id", "h1", "h2"))
-    found = docs.join(with_small(sought).withColumnRenamed("id", "first_id"), ["h1", "h2"]) \
+    sought = materialize(texts.join(typical, "node", "left_semi").select("node", "id", "h1", "h2", "bands"))
+    found = docs.join(with_small(sought.select("node", F.col("id").alias("first_id"), "h1", "h2")), ["h1", "h2"]) \
         .where(F.col("id").eqNullSafe(F.col("first_id"))).select("node", "text")
     sets = found.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"])
     sets = materialize(sets.withColumn("n", F.size("shingles")))
+    # Shingles that no other candidate has count against every pair of their text.
+    own = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = sets.select("node", "n").join(own, "node", "left").fillna(0, ["own"])
 
-    open_buckets = materialize(members.join(typical, "node").join(sets.select("node", "n"), "node")
-                               .select("band", "node", "typical", "n"))
-    labels = links = None
+    open_buckets = materialize(members.join(typical, "node").join(sizes, "node").select("band", "node", "typical", "n", "own"))
+    labels = None
     pivots_each = 1
     while True:
         state = open_buckets.withColumn("label", F.col("node"))
         if labels is not None:
             state = open_buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         spread = state.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                           F.max_by("label", F.struct("typical", "node")).alias("main")) \
-            .where("low < high").select("band", "main")
-        state = materialize(state.join(spread, "band"))
+                                           F.max_by("label", F.struct("typical", "node")).alias("main"),
+                                           F.min("n").alias("least_n")) \
+            .where("low < high").select("band", "main", "least_n")
+        # A text that could not reach the similarity even with the smallest text of its bucket is done.
+        hopeful = F.col("n") - F.col("own") >= similarity * F.greatest(F.col("n"), F.col("least_n") + F.col("own"))
+        state = materialize(state.join(spread, "band").where(hopeful))
         if state.isEmpty():
-            return labels
+            return labels if labels is not None else components(texts.select(F.col("node").alias("a"), F.col("node").alias("b")))
         # The first turn takes the most typical member, later ones members outside its component.
         apart = state if labels is None else state.where("label <> main")
         rank = Window.partitionBy("band").orderBy(F.desc("typical"), F.desc("node"))
         pivots = materialize(apart.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= pivots_each)
                              .select("band", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"),
-                                     F.col("n").alias("pivot_n")))
-        close = F.least("n", "pivot_n") >= similarity * F.greatest("n", "pivot_n")
-        pairs = state.join(pivots, "band").where((F.col("label") != F.col("pivot_label")) & close) \
-            .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
-        new = _links(pairs, sets, similarity)
-        links = materialize(new if links is None else links.unionByName(new))
-        labels = components(links)
-        links = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-        open_buckets = state.select("band", "node", "typical", "n") \
+                                     F.col("n").alias("pivot_n"), F.col("own").alias("pivot_own")))
+        # The most that two texts can share, and the least that they hold together.
+        close = F.least(F.col("n") - F.col("own"), F.col("pivot_n") - F.col("pivot_own")) \
+            >= similarity * F.greatest(F.col("n") + F.col("pivot_own"), F.col("pivot_n") + F.col("own"))
+        near = (F.col("label") != F.col("pivot_label")) & close
+        if labels is not None:
+            # Only texts at the edge of a group are left. They need a second common band, and
+            # meet once, in the least one.
+            bands = sought.select("node", "bands")
+            state_bands = state.join(with_small(bands), "node")
+            pivots_bands = pivots.join(with_small(bands.toDF("pivot", "pivot_bands")), "pivot")
+            common = F.array_intersect("bands", "pivot_bands")
+            pairs = state_bands.join(pivots_bands, "band").where(near & (F.size(common) > 1) & (F.col("band") == F.array_min(common)))
+        else:
+            pairs = state.join(pivots, "band").where(near)
+        pairs = pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
+        new = materialize(_links(pairs, sets, similarity))
+        if labels is None or not new.isEmpty():
+            links = new if labels is None else new.unionByName(labels.toDF("a", "b"))
+            labels = components(links)
+        open_buckets = state.select("band", "node", "typical", "n", "own") \
             .join(pivots.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti")
-        pivots_each *= 4
+        pivots_each *= 8
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
