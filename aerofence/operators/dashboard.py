@@ -88,7 +88,7 @@ def geomap(snapshot: DataFrame) -> DataFrame:
         F.col("zone_status").alias("Status"), F.col("miles_from_zone").alias("Miles"),
         F.col("risk_score").alias("Risk Score"), F.col("risk_label").alias("Risk"),
         F.col("altitude").alias("Altitude"), F.col("velocity").alias("Speed"),
-        F.col("flight_phase").alias("Phase"), F.col("heading_direction").alias("Direction"),
+        F.col("flight_phase").alias("Phase"), F.col("heading_direction").alias("Direction"), F.col("heading").alias("Heading"),
     ).orderBy(F.col("Risk Score").desc())
 
 
@@ -104,6 +104,7 @@ def alert_feed(snapshot: DataFrame) -> DataFrame:
         F.round("altitude").cast("long").alias("Altitude"),
         F.round("velocity").cast("long").alias("Speed"),
         F.col("flight_phase").alias("Phase"), F.col("snapshot_time").alias("Last Seen"),
+        F.col("severity").alias("Severity"),
     )
 
 

@@ -273,8 +273,11 @@ def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude",
                       F.explode_outer(F.concat(*arrays)).alias("_e"))
     pv = (F.col("_p0"), F.col("_p1"), F.col("_p2"))
     e = F.col("_e")
-    per_edge = vec.select(rid, crossing_bit(e, pv, plon, plat).alias("_bit"), chord2(e, pv).alias("_c2"))
-    agg = per_edge.groupBy(rid).agg(F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"))
+    # Polygons share the 63 bits of a mask, so every run of 63 has a mask of its own.
+    per_edge = vec.select(rid, F.floor(e["poly"] / 63).alias("_run"), crossing_bit(e, pv, plon, plat).alias("_bit"),
+                          chord2(e, pv).alias("_c2"))
+    per_run = per_edge.groupBy(rid, "_run").agg(F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"))
+    agg = per_run.groupBy(rid).agg(F.bit_or("_mask").alias("_mask"), F.min("_c2").alias("_c2"))
     return agg.select(rid, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
                       chord2_to_angle(F.col("_c2")).alias("_angle"))
 

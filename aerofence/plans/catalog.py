@@ -142,6 +142,8 @@ class Catalog:
     def commit_zones(self, zones: DataFrame) -> int:
         """Write ``zones`` as a new zone version and commit it; returns the version."""
         version = self.next_version("zone_versions")
+        # Rows of an attempt that stopped before its marker.
+        self.drop_partitions("restricted_airspace", [{"version": version}])
         zones.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONES.fields],
                      F.lit(version).cast("long").alias("version")).write.insertInto(
             self.name("restricted_airspace"))

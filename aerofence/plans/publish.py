@@ -50,6 +50,8 @@ def expire_days(catalog: Catalog, as_of=None, keep_days: int = 1) -> int:
 def commit_snapshot(catalog: Catalog, snapshot: DataFrame, snapshot_time) -> int:
     """Write ``snapshot`` as a new version and commit it; returns the version number."""
     version = catalog.next_version("snapshot_versions")
+    # Rows of an attempt that stopped before its marker.
+    catalog.drop_partitions("flight_risk_snapshot", [{"version": version}])
     snapshot.select(*[c.name for c in schemas.SNAPSHOT.fields],
                     F.lit(version).cast("long").alias("version")).write.insertInto(
         catalog.name("flight_risk_snapshot"))

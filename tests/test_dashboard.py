@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from aerofence.operators import dashboard
 
 T = dt.datetime(2025, 6, 14, 12, 0, 0)
@@ -20,9 +22,10 @@ def test_alert_feed_rounds_half_away_from_zero_after_ordering(spark):
         ("b", "B", "Z1", "NEAR", 68.4, 999.4, 100.0, 7, "H", "CRUISING", T),
         ("c", "C", "Z2", "INSIDE", 0.0, 30000.0, 400.0, 10, "C", "CLIMBING", T),
     ]
-    got = dashboard.alert_feed(_snapshot(spark, rows)).collect()
+    got = dashboard.alert_feed(_snapshot(spark, rows).withColumn("severity", F.upper("restricted_zone"))).collect()
     assert [r.ICAO24 for r in got] == ["c", "b", "a"]
     assert [(r.Miles, r.Altitude, r.Speed) for r in got] == [(0, 30000, 400), (68, 999, 100), (69, 1001, 251)]
+    assert [r.Severity for r in got] == ["Z2", "Z1", "Z1"]
 
 
 def test_counts_and_top_zones(spark):

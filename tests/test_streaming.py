@@ -64,3 +64,23 @@ def test_redelivered_messages_are_dropped(spark, odd):
     assert rows.count() == 0
     rows.unpersist()
     assert catalog.table("flights").count() == first
+
+
+def test_messages_in_any_order_over_several_batches_are_all_kept(spark, odd):
+    """Micro-batches with newer messages first and repeats across them equal one batch."""
+    msgs = Tables(spark, odd).position_messages
+    whole = jobs.new_catalog(spark, "whole")
+    ingest.ingest_batch(whole, msgs, 0).unpersist()
+    parts = jobs.new_catalog(spark, "parts")
+    share = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(4))
+    for batch in range(4):
+        ingest.ingest_batch(parts, msgs.where(share.isin(3 - batch, (4 - batch) % 4)), batch).unpersist()
+    columns = [c for c in whole.table("flights").columns if c not in ("created_at", "batch", "ingest_date")]
+    one, several = (c.table("flights").select(*columns) for c in (whole, parts))
+    assert one.count() == several.count() and sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
+
+
+def test_broker_columns_are_renamed(spark):
+    topic = spark.createDataFrame([(b"k", b"{}", "t", 1, 5)], "key binary, value binary, topic string, partition int, offset long") \
+        .withColumn("timestamp", F.current_timestamp())
+    assert ingest.broker_messages(topic).drop("msg_time").first().asDict() == {"msg_partition": 1, "msg_offset": 5, "value": "{}"}
