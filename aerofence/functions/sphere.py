@@ -50,12 +50,6 @@ def angle_between(p, v) -> Column:
     return F.atan2(norm(cross(p, v)), dot(p, v))
 
 
-def point_vector_columns(lon: Column, lat: Column) -> list[Column]:
-    """The point's unit vector as columns ``_px, _py, _pz`` (computed once per row)."""
-    x, y, z = unit_vector(lon, lat)
-    return [x.alias("_px"), y.alias("_py"), z.alias("_pz")]
-
-
 def miles(angle: Column) -> Column:
     """Statute miles of a central angle, rounded half up to 0.1 mile (metres first, then
     miles, in that order of multiplication)."""

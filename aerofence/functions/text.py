@@ -37,6 +37,27 @@ def iso_utc(ts: Column) -> Column:
                     F.lit("+00:00"))
 
 
+def parse_json(text: Column) -> Column:
+    """The text as VARIANT if it is exactly one JSON value, else null.
+
+    ``try_parse_json`` ignores what follows the first value. Inside an array only ``,`` or
+    ``]`` may follow a value, inside an object only ``}`` or a comma and a key, so text that
+    parses in both places holds one value and nothing else.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
+
+
+# Text up to a bare NaN: anything but quotes and N, whole strings, or another N.
+_TO_NAN = r'\G((?:[^"N]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN))*+)NaN'
+
+
+def nan_as_null(text: Column) -> Column:
+    """JSON text with each bare ``NaN`` literal replaced by ``null``; strings stay as they are."""
+    return F.when(text.contains("NaN"), F.regexp_replace(text, "(?s)" + _TO_NAN, "$1null")).otherwise(text)
+
+
 def json_type_sql(v: str) -> str:
     """SQL: the JSON type name of a variant value (STRING, BIGINT, DOUBLE, OBJECT<...>...)."""
     return f"schema_of_variant({v})"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk
+from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk, tracks, zone_periods
 from aerofence.operators import zones as zones_ops
 from aerofence.operators.broadcast import materialize
 from aerofence.operators.reference import cached
@@ -41,6 +41,10 @@ def zone_distance(spark: SparkSession, folder: str) -> DataFrame:
     return risk.zone_distance(*_risk_inputs(spark, folder))
 
 
+def zone_closest_point(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.closest_points(*_risk_inputs(spark, folder))
+
+
 def flight_risk(spark: SparkSession, folder: str) -> DataFrame:
     return risk.flight_risk(*_risk_inputs(spark, folder))
 
@@ -152,6 +156,10 @@ def zone_traffic_approx(spark: SparkSession, folder: str) -> DataFrame:
     return history.zone_traffic_approx(_snapshots(spark, folder))
 
 
+def airline_risk_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return history.airline_exposure(Tables(spark, folder).flights, _snapshots(spark, folder))
+
+
 def reports_in_borders(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return geofence.reports_in_borders(t.flights, t.country_borders)
@@ -162,6 +170,10 @@ def aircraft_last_report(spark: SparkSession, folder: str) -> DataFrame:
     return flight_ops.last_report(Tables(spark, folder).flights)
 
 
+def aircraft_track_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return tracks.track_segments(Tables(spark, folder).flights)
+
+
 def flights_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return flight_ops.deduplicate(Tables(spark, folder).flights)
 
@@ -266,6 +278,11 @@ def advisory_refresh_status(spark: SparkSession, folder: str) -> DataFrame:
     return advisories.refresh_status(t.advisory_responses, t.gazetteer)
 
 
+def zone_severity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return zone_periods.severity_periods(advisories.zone_history(t.advisory_responses, t.gazetteer))
+
+
 def advisory_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return advisories.judged_attempts(Tables(spark, folder).advisory_responses).select(
         "refresh_id", "attempt", "usable", "elements", "accepted")

@@ -228,13 +228,13 @@ def crossing_bit(e: Column, p, plon: Column, plat: Column) -> Column:
     return F.when(crosses, bit).otherwise(F.lit(0).cast("long"))
 
 
-def chord2(e: Column, p) -> Column:
-    """Squared chord from the point to the arc of measured edge ``e`` (null for others).
+def _edge_distances(e: Column, p) -> tuple[Column, Column, Column, Column]:
+    """Whether the foot of the perpendicular lies on edge ``e``, and the squared chords from
+    the point to that foot and to both end points.
 
-    When the foot of the perpendicular lies on the arc (``p.u > 0`` and ``p.w > 0`` with
-    ``u = n x a``, ``w = b x n``) the angle to the great circle has sine ``s = |p.n|`` and
-    its squared chord is ``2 s^2 / (1 + sqrt(1 - s^2))`` (free of cancellation); otherwise
-    the nearer end point's ``|p - v|^2``. Squared chords order like angles."""
+    The foot is on the arc when ``p.u > 0`` and ``p.w > 0`` with ``u = n x a``, ``w = b x n``.
+    The angle to the great circle has sine ``s = |p.n|``, so its squared chord is
+    ``2 s^2 / (1 + sqrt(1 - s^2))`` (free of cancellation). Squared chords order like angles."""
     ax, ay, az = e["ax"], e["ay"], e["az"]
     bx, by, bz = e["bx"], e["by"], e["bz"]
     nx, ny, nz = e["nx"], e["ny"], e["nz"]
@@ -242,11 +242,32 @@ def chord2(e: Column, p) -> Column:
     pw = p[0] * (by * nz - bz * ny) + p[1] * (bz * nx - bx * nz) + p[2] * (bx * ny - by * nx)
     s = _dot(p, e, "n")
     s2 = s * s
-    on_arc = F.lit(2.0) * s2 / (F.lit(1.0) + F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - s2)))
+    to_foot = F.lit(2.0) * s2 / (F.lit(1.0) + F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - s2)))
     to_a = (p[0] - ax) * (p[0] - ax) + (p[1] - ay) * (p[1] - ay) + (p[2] - az) * (p[2] - az)
     to_b = (p[0] - bx) * (p[0] - bx) + (p[1] - by) * (p[1] - by) + (p[2] - bz) * (p[2] - bz)
-    value = F.when(e["ok"] & (pu > 0) & (pw > 0), on_arc).otherwise(F.least(to_a, to_b))
-    return F.when(e["kind"] == NEAR, value)
+    return e["ok"] & (pu > 0) & (pw > 0), to_foot, to_a, to_b
+
+
+def chord2(e: Column, p) -> Column:
+    """Squared chord from the point to the arc of measured edge ``e`` (null for others)."""
+    on_arc, to_foot, to_a, to_b = _edge_distances(e, p)
+    return F.when(e["kind"] == NEAR, F.when(on_arc, to_foot).otherwise(F.least(to_a, to_b)))
+
+
+def nearest_point(e: Column, p) -> Column:
+    """The point of measured edge ``e`` nearest to ``p`` as ``struct<c2, lat, lon>`` (null for
+    other edges), ordered by distance, then latitude, then longitude. ``c2`` is rounded to a few
+    millimetres, so that equally near points tie."""
+    on_arc, to_foot, to_a, to_b = _edge_distances(e, p)
+
+    def at(c2: Column, x: Column, y: Column, z: Column) -> Column:
+        return F.struct(F.round(c2, 16).alias("c2"), F.degrees(F.atan2(z, F.sqrt(x * x + y * y))).alias("lat"),
+                        F.degrees(F.atan2(y, x)).alias("lon"))
+
+    s = _dot(p, e, "n")
+    foot = at(to_foot, p[0] - s * e["nx"], p[1] - s * e["ny"], p[2] - s * e["nz"])
+    end = F.least(at(to_a, e["ax"], e["ay"], e["az"]), at(to_b, e["bx"], e["by"], e["bz"]))
+    return F.when(e["kind"] == NEAR, F.when(on_arc, foot).otherwise(end))
 
 
 def chord2_to_angle(c2: Column) -> Column:
@@ -255,8 +276,9 @@ def chord2_to_angle(c2: Column) -> Column:
 
 
 def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude",
-            lat: str = "latitude", rid: str = "_rid") -> DataFrame:
-    """Containment and nearest-edge angle per row: ``rid, _inside, _angle``.
+            lat: str = "latitude", rid: str = "_rid", nearest: bool = False) -> DataFrame:
+    """Containment and nearest-edge angle per row: ``rid, _inside, _angle``, and with ``nearest``
+    also ``_nearest``, the nearest boundary point (see :func:`nearest_point`).
 
     Each row's edges are exploded into rows and tested with generated code; one
     aggregation per ``rid`` XORs the crossing bits and takes the smallest squared chord.
@@ -275,11 +297,12 @@ def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude",
     e = F.col("_e")
     # Polygons share the 63 bits of a mask, so every run of 63 has a mask of its own.
     per_edge = vec.select(rid, F.floor(e["poly"] / 63).alias("_run"), crossing_bit(e, pv, plon, plat).alias("_bit"),
-                          chord2(e, pv).alias("_c2"))
-    per_run = per_edge.groupBy(rid, "_run").agg(F.bit_xor("_bit").alias("_mask"), F.min("_c2").alias("_c2"))
-    agg = per_run.groupBy(rid).agg(F.bit_or("_mask").alias("_mask"), F.min("_c2").alias("_c2"))
+                          chord2(e, pv).alias("_c2"), *([nearest_point(e, pv).alias("_nearest")] if nearest else []))
+    least = [F.min(c).alias(c) for c in ("_c2", "_nearest")[:1 + nearest]]
+    per_run = per_edge.groupBy(rid, "_run").agg(F.bit_xor("_bit").alias("_mask"), *least)
+    agg = per_run.groupBy(rid).agg(F.bit_or("_mask").alias("_mask"), *least)
     return agg.select(rid, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
-                      chord2_to_angle(F.col("_c2")).alias("_angle"))
+                      chord2_to_angle(F.col("_c2")).alias("_angle"), *(["_nearest"] if nearest else []))
 
 
 def with_row_ids(rows: DataFrame, rid: str = "_rid") -> DataFrame:
@@ -288,27 +311,3 @@ def with_row_ids(rows: DataFrame, rid: str = "_rid") -> DataFrame:
     from aerofence.operators.broadcast import materialize
 
     return materialize(rows.withColumn(rid, F.monotonically_increasing_id()))
-
-
-def closest_point_sql(edges: str) -> str:
-    """SQL: the boundary point nearest to the row's point (``_px, _py, _pz`` columns, see
-    :func:`sphere.point_vector_columns`), as ``struct<lon, lat>``, over an edge array. On an
-    edge's interior it is the normalised projection ``p - (p.n) n``; otherwise the nearer
-    end point. Callers that want the point itself for points inside test containment."""
-    pn = "(_px * e.nx + _py * e.ny + _pz * e.nz)"
-    pu = ("(_px * (e.ny * e.az - e.nz * e.ay) + _py * (e.nz * e.ax - e.nx * e.az) "
-          "+ _pz * (e.nx * e.ay - e.ny * e.ax))")
-    pw = ("(_px * (e.by * e.nz - e.bz * e.ny) + _py * (e.bz * e.nx - e.bx * e.nz) "
-          "+ _pz * (e.bx * e.ny - e.by * e.nx))")
-    da = "pow(_px - e.ax, 2) + pow(_py - e.ay, 2) + pow(_pz - e.az, 2)"
-    db = "pow(_px - e.bx, 2) + pow(_py - e.by, 2) + pow(_pz - e.bz, 2)"
-    on_arc = f"2D * pow({pn}, 2) / (1D + sqrt(greatest(0D, 1D - pow({pn}, 2))))"
-    candidate = (
-        f"CASE WHEN e.ok AND {pu} > 0D AND {pw} > 0D THEN named_struct('d', {on_arc}, "
-        f"'x', _px - {pn} * e.nx, 'y', _py - {pn} * e.ny, 'z', _pz - {pn} * e.nz) "
-        f"WHEN {da} <= {db} THEN named_struct('d', {da}, 'x', e.ax, 'y', e.ay, 'z', e.az) "
-        f"ELSE named_struct('d', {db}, 'x', e.bx, 'y', e.by, 'z', e.bz) END")
-    best = f"array_min(transform({edges}, e -> {candidate}))"
-    return (f"transform(array({best}), q -> CASE WHEN q IS NOT NULL THEN named_struct("
-            f"'lon', degrees(atan2(q.y, q.x)), "
-            f"'lat', degrees(atan2(q.z, sqrt(q.x * q.x + q.y * q.y)))) END)[0]")

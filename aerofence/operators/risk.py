@@ -71,11 +71,11 @@ def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
 
 
 def _measured(reports: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float,
-              reach: float | None) -> DataFrame:
+              reach: float | None, nearest: bool = False) -> DataFrame:
     """Pairs with ``_inside`` and ``_angle``: the pairs are numbered and written once, the
     geometry runs on (id, point, edges) only, and the result joins back on the id."""
     pairs = with_row_ids(_zone_pairs(reports, zones, borders, pad_deg))
-    stats = pair_geometry(pairs, zones, borders, reach)
+    stats = pair_geometry(pairs, zones, borders, reach, nearest=nearest)
     return pairs.join(stats, "_rid").drop("_rid")
 
 
@@ -115,6 +115,23 @@ def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_o
     return out
 
 
+def closest_points(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_of=None,
+                   pad_deg: float = PAD_DEG, max_miles: float = MAX_MILES) -> DataFrame:
+    """The pairs of :func:`zone_distance` with the point of the zone nearest to the report.
+
+    That is the report's own position inside the zone, else a point anywhere on an edge of
+    the border or box; of equally near ones that with the smallest latitude, then longitude.
+    """
+    measured = _measured(_reports(flights, as_of, True), zones, borders, pad_deg, sphere.reach_radians(max_miles), nearest=True)
+    inside = F.col("_inside")
+    return measured.select(
+        "icao24", "callsign", "latitude", "longitude", "created_at", F.col("country").alias("restricted_zone"), "severity",
+        "has_border", F.when(inside, F.lit(0.0)).otherwise(sphere.miles(F.col("_angle"))).alias("dist_miles"),
+        F.when(inside, F.col("latitude")).otherwise(F.col("_nearest.lat")).alias("closest_latitude"),
+        F.when(inside, F.col("longitude")).otherwise(F.col("_nearest.lon")).alias("closest_longitude"),
+    ).where(F.col("dist_miles") <= max_miles)
+
+
 def zone_containment(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_of=None,
                      pad_deg: float = PAD_DEG, recent_only: bool = True) -> DataFrame:
     """The older distance rule: inside a border is 0, outside a border is dropped, and a zone

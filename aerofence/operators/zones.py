@@ -130,8 +130,9 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
 
 
 def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach: float | None,
-                  lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Containment and nearest-edge angle of every pair: ``_rid, _inside, _angle``.
+                  lat: str = "latitude", lon: str = "longitude", nearest: bool = False) -> DataFrame:
+    """Containment and nearest-edge angle of every pair: ``_rid, _inside, _angle``; with
+    ``nearest`` also the nearest boundary point.
 
     ``pairs`` needs ``_rid`` (unique), the point, ``has_border``, ``border_key`` and
     ``box_key``. Each pair takes the border's crossing bucket for its longitude strip and,
@@ -164,7 +165,7 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
         ids = ids.join(buckets, (ids["border_key"] == buckets["_nk"]) & (ids["_ncell"] == buckets["_nc"]), "left")
         near = F.when(F.col("has_border"), F.col("_near")).otherwise(F.col("box_near")).cast(edge_array)
     edged = ids.select("_rid", lon, lat, cross.alias("_cross_edges"), near.alias("_near_edges"))
-    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat)
+    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat, nearest=nearest)
 
 
 def zone_reference(zones: DataFrame, borders: DataFrame):

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # A repeated key in a JSON object is legal; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpointed per-job tables (numbered pairs of each micro-batch) are removed once
     # nothing references them, so a long-running stream does not accumulate them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

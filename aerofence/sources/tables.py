@@ -51,6 +51,8 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Sessions built elsewhere reject JSON objects that repeat a key unless told otherwise.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -168,13 +168,11 @@ def test_bucketed_search_matches_brute_force_on_borders(spark, data_dir):
 
 
 def test_closest_point_and_point_distance(spark):
-    from aerofence.operators.geometry_index import closest_point_sql
-
     geoms = _geoms(spark, {"sq": square(0, 0, 10, 10)})
     pts = spark.createDataFrame([("sq", 5.0, -1.0), ("sq", -1.0, -1.0)], "geom_id string, lon double, lat double")
-    rows = pts.join(_all_edges(geoms, "geom_id"), "geom_id").select(
-        "*", *sphere.point_vector_columns(F.col("lon"), F.col("lat"))
-    ).select("lon", "lat", F.expr(closest_point_sql("all_near")).alias("q")).select(
+    placed = pts.join(_all_edges(geoms, "geom_id"), "geom_id").withColumn("_rid", F.monotonically_increasing_id()).cache()
+    found = measure(placed, ["all_near"], lon="lon", lat="lat", nearest=True)
+    rows = placed.join(found, "_rid").select("lon", "lat", F.col("_nearest").alias("q")).select(
         "lon", "lat", "q",
         sphere.point_distance_miles(F.col("lon"), F.col("lat"), F.col("q.lon"), F.col("q.lat")).alias("d"),
     ).collect()

@@ -8,6 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from aerofence.functions.text import parse_json
 from aerofence.sources import advisories, feed, geojson, messages
 
 T0 = dt.datetime(2025, 6, 14, 6, 0, 0, 123456)
@@ -161,3 +162,30 @@ def test_densify(spark):
     ring = [(round(v.lon, 9), round(v.lat, 9)) for v in got["A"][0][0]]
     assert ring[:4] == [(0.0, 0.0), (round(0.25 / 3, 9), 0.0), (round(0.5 / 3, 9), 0.0), (0.25, 0.0)]
     assert ring[4] == (0.25, 0.05) and len(ring) == 4 + 2 + 0 + 2
+
+
+def test_json_must_be_one_value_alone(spark):
+    # Made-up texts, some of them broken on purpose.
+    texts = {
+        '{"a":1}\n': True, ' {"a":1,"a":2}': True, "[1]": True, "7": True, "null": True,
+        '{"a":1} x': False, '{"a":1}] x': False, '{"a":1}} x': False, '{"a":1},{"b":2}': False, '{"a":1},"b":2': False,
+        "[{}] see note [1]": False, "": False, "{": False, "{'a':1}": False,
+    }
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    got = {r.t: r.ok for r in rows.select("t", parse_json(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert got == texts | {None: False}
+
+
+def test_message_json_faults(spark):
+    # Made-up messages, some of them broken on purpose.
+    start = '{"icao24":"a","latitude":1.5,"longitude":2,'
+    long_text = "N" * 300_000 + '\\"NaN'
+    values = [start + '"x":[NaN, {"y":NaN}],"altitude":NaN}\n', start + '"altitude":"Infinity"}', start + '"altitude":1,"altitude":2}',
+              start + '"x":"' + long_text + '","callsign":"NaN :NaN,","altitude":NaN}', start + '"altitude":1} {}', start + '"altitude":Infinity}']
+    rows = spark.createDataFrame([(0, i, T0, v) for i, v in enumerate(values)], "msg_partition int, msg_offset long, msg_time timestamp, value string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    got = {r.msg_offset: r for r in messages.decode(rows).collect()}
+    assert [got[i]._is_object for i in range(6)] == [True, True, True, True, False, False]
+    assert [got[i].altitude for i in range(6)] == [None, None, 2.0, None, None, None]
+    assert got[0].latitude == 1.5 and got[0].longitude == 2.0 and got[3].callsign == "NaN :NaN,"
