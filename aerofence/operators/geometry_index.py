@@ -72,8 +72,9 @@ EDGE_TYPE = (
     "struct<kind:int,alon:double,blon:double,ax:double,ay:double,az:double,bx:double,by:double,"
     "bz:double,nx:double,ny:double,nz:double,ok:boolean,poly:int,lat_lo:double,lat_hi:double>"
 )
-# Edge roles inside bucket arrays: tested against the point's north ray, or measured.
-CROSS, NEAR = 0, 1
+# Edge roles inside bucket arrays: tested against the point's north ray, measured, or marking a
+# ring whose smaller side holds the north or the south pole.
+CROSS, NEAR, NORTH_CAP, SOUTH_CAP = 0, 1, 2, 3
 
 
 def edge_struct(kind: int) -> Column:
@@ -164,20 +165,43 @@ def _with_kind(e: Column, kind: int) -> Column:
     return e.withField("kind", F.lit(kind))
 
 
+_LON_STEP = "pmod(e.blon - e.alon + 180D, 360D) - 180D"
+
+
+def polar_caps(edges: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
+    """``key, strip, e``: for every ring around a pole, a mark in each strip naming the pole on
+    its smaller side.
+
+    Such a ring turns once through all longitudes. The area north of it is the integral of
+    ``1 - sin(latitude)`` over longitude, a full turn of it being half the sphere.
+    """
+    step = F.expr(_LON_STEP)
+    rings = edges.groupBy(key, "poly", "ring").agg(
+        F.sum(step).alias("turn"), F.sum(step * (1 - (F.col("e.az") + F.col("e.bz")) / 2)).alias("area"), F.first("e").alias("e"))
+    north = F.abs("area") < 360
+    pole = F.when(north, 90.0).otherwise(-90.0)
+    mark = F.col("e").withField("kind", F.when(north, NORTH_CAP).otherwise(SOUTH_CAP)).withField(
+        "lat_lo", pole).withField("lat_hi", pole)
+    strips = F.sequence(F.lit(0), F.lit(int(round(360.0 / strip_deg)) - 1))
+    return rings.where(F.abs("turn") > 180).select(key, F.explode(strips).alias("strip"), mark.alias("e"))
+
+
 def crossing_buckets(chunks: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
     """``(key, strip, lat_lo, lat_hi, edges)``: the edges whose longitude span overlaps each
     narrow longitude strip. A ray due north from a point can only cross edges of its own
     strip. A point inside the geometry has boundary both north and south of it along its
-    meridian, so it lies between the bucket's ``lat_lo`` and ``lat_hi``."""
-    edges = chunks.select(key, F.explode("edges").alias("e"))
-    dlon = F.expr("pmod(e.blon - e.alon + 180D, 360D) - 180D")
+    meridian, so it lies between the bucket's ``lat_lo`` and ``lat_hi``. Around a pole the
+    bounds reach up to it."""
+    edges = chunks.select(key, "poly", "ring", F.explode("edges").alias("e")).withColumn("e", _with_kind(F.col("e"), CROSS))
+    dlon = F.expr(_LON_STEP)
     lo = F.col("e.alon") + F.least(dlon, F.lit(0.0))
     strips = _lon_indexes(lo, lo + F.abs(dlon), strip_deg)
     return (
         edges.select(key, F.explode(F.array_distinct(strips)).alias("strip"), "e")
+        .union(polar_caps(edges, key, strip_deg))
         .groupBy(key, "strip")
         .agg(F.min("e.lat_lo").alias("lat_lo"), F.max("e.lat_hi").alias("lat_hi"),
-             F.collect_list(_with_kind(F.col("e"), CROSS)).alias("edges"))
+             F.collect_list("e").alias("edges"))
     )
 
 
@@ -218,14 +242,15 @@ def crossing_bit(e: Column, p, plon: Column, plat: Column) -> Column:
     (half-open test, wrapped, so a ray through a vertex counts once) and the point lies on
     the side of the edge's great circle away from the north pole. XOR-ing the bits of all
     crossings leaves a polygon's bit set exactly when its crossing count is odd, that is
-    when the point is inside it (holes outside, boundary outside)."""
+    when the point is inside it (holes outside, boundary outside). The count tells whether a
+    ring lies between the point and the north pole, so a ring that holds the pole adds one."""
     d1 = F.pmod(e["alon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     d2 = F.pmod(e["blon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     crosses = ((e["kind"] == CROSS) & (plat <= e["lat_hi"]) & ((d1 > 0) != (d2 > 0))
                & (F.abs(d1 - d2) < 180.0) & (_dot(p, e, "n") * e["nz"] < 0))
     # 2^k is exact in a double for k < 63, so the cast gives the bit without rounding.
     bit = F.pow(F.lit(2.0), F.pmod(e["poly"], F.lit(63))).cast("long")
-    return F.when(crosses, bit).otherwise(F.lit(0).cast("long"))
+    return F.when(crosses | (e["kind"] == NORTH_CAP), bit).otherwise(F.lit(0).cast("long"))
 
 
 def _edge_distances(e: Column, p) -> tuple[Column, Column, Column, Column]:

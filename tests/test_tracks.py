@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from aerofence.operators import history, risk, tracks, zone_periods
+from aerofence.operators import geofence, history, risk, tracks, zone_periods
 from aerofence.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -80,3 +80,15 @@ def test_closest_points_of_a_box(spark):
     assert abs(got["corner"].closest_latitude - 10) < 1e-9 and abs(got["corner"].closest_longitude - 20) < 1e-9
     distances = {r.icao24: r.dist_miles for r in risk.zone_distance(reports, zones, borders).collect()}
     assert distances == {name: r.dist_miles for name, r in got.items()}
+
+
+def test_borders_around_the_poles(spark):
+    def circle(lat):
+        return [[[(float(lon), lat) for lon in [*range(-180, 180, 10), -180]]]]
+
+    borders = spark.createDataFrame([("North", None, None, circle(80.0)), ("South", None, None, circle(-80.0))], SCHEMAS["country_borders"])
+    rows = [_report(f"{lat}", float(lat), lon) for lat in (88, 65, 0, -65, -88) for lon in (-180.0, 3.3)]
+    found = geofence.reports_in_borders(_flights(spark, rows), borders).collect()
+    assert sorted((r.icao24, r.country_name) for r in found) == [("-88", "South")] * 2 + [("88", "North")] * 2
+    zones = spark.createDataFrame([("North", None, 60.0, 90.0, -180.0, 180.0, "CLOSED", None, NOON)], SCHEMAS["restricted_airspace"])
+    assert {r.icao24: r.zone_status for r in risk.flight_risk(_flights(spark, rows), zones, borders).collect()} == {"88": "INSIDE"}
