@@ -2,7 +2,8 @@
 
 Borders are indexed once into crossing buckets (edge chunks per longitude strip); each
 report probes the buckets of its strip and runs the exact spherical containment test on
-those edges only. The position table is never shuffled.
+those edges only. Candidates are joined back to their reports on a row number, which shuffles
+both once they are too large to broadcast.
 """
 
 from __future__ import annotations

@@ -55,3 +55,31 @@ def track_segments(flights: DataFrame) -> DataFrame:
         "icao24", "from_time", "from_latitude", "from_longitude", "to_time", "to_latitude", "to_longitude", "seconds",
         (metres * F.lit(sphere.MILES_PER_METRE)).alias("miles"),
         F.when(F.col("seconds") > 0, metres / F.lit(METRES_PER_NAUTICAL_MILE) / hours).alias("knots"))
+
+
+# Reference SQL (DuckDB dialect) for track_segments over a table or view ``flights``.
+TRACK_SEGMENTS_SQL = """
+WITH reports AS (
+  SELECT icao24, latitude, longitude, "timestamp" AS sent, min(created_at) AS created_at
+  FROM flights
+  WHERE icao24 <> '' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY icao24, callsign, latitude, longitude, altitude, heading, velocity, vertical_rate, "timestamp"
+), points AS (
+  SELECT DISTINCT icao24, latitude, longitude, coalesce(
+    CASE WHEN regexp_full_match(sent, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d{1,6})?\\+00:00')
+         THEN try_cast(sent AS TIMESTAMPTZ) END, created_at) AS moment
+  FROM reports
+), pairs AS (
+  SELECT icao24, moment AS from_time, latitude AS from_latitude, longitude AS from_longitude,
+         lead(moment) OVER track AS to_time, lead(latitude) OVER track AS to_latitude, lead(longitude) OVER track AS to_longitude
+  FROM points WINDOW track AS (PARTITION BY icao24 ORDER BY moment, latitude, longitude)
+), measured AS (
+  SELECT *, (epoch_us(to_time) - epoch_us(from_time)) / 1e6 AS seconds,
+         2 * 6371010.0 * asin(sqrt(pow(sin(radians(to_latitude - from_latitude) / 2), 2)
+           + cos(radians(from_latitude)) * cos(radians(to_latitude)) * pow(sin(radians(to_longitude - from_longitude) / 2), 2))) AS metres
+  FROM pairs WHERE to_time IS NOT NULL
+)
+SELECT icao24, from_time, from_latitude, from_longitude, to_time, to_latitude, to_longitude, seconds,
+       metres * 0.000621371 AS miles, CASE WHEN seconds > 0 THEN metres / 1852 / (seconds / 3600) END AS knots
+FROM measured
+"""

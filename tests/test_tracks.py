@@ -3,8 +3,12 @@
 import datetime as dt
 import math
 
+import pytest
+
+from aerofence import jobs
 from aerofence.operators import geofence, history, risk, tracks, zone_periods
 from aerofence.sources.tables import SCHEMAS
+from tests.oracle import duckdb_rows
 
 UTC = dt.timezone.utc
 NOON = dt.datetime(2025, 6, 14, 12, tzinfo=UTC)
@@ -92,3 +96,16 @@ def test_borders_around_the_poles(spark):
     assert sorted((r.icao24, r.country_name) for r in found) == [("-88", "South")] * 2 + [("88", "North")] * 2
     zones = spark.createDataFrame([("North", None, 60.0, 90.0, -180.0, 180.0, "CLOSED", None, NOON)], SCHEMAS["restricted_airspace"])
     assert {r.icao24: r.zone_status for r in risk.flight_risk(_flights(spark, rows), zones, borders).collect()} == {"88": "INSIDE"}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_segments_match_sql(spark, data_dir, name):
+    def exact(row):
+        return tuple(v.astimezone(UTC) if isinstance(v, dt.datetime) else v for v in row[:8])
+
+    folder = f"{data_dir}/{name}"
+    got = sorted(map(tuple, jobs.aircraft_track_segments(spark, folder).collect()), key=exact)
+    expected = sorted(duckdb_rows(folder, tracks.TRACK_SEGMENTS_SQL, ["flights"]), key=exact)
+    assert [exact(r) for r in got] == [exact(r) for r in expected]
+    for ours, theirs in zip(got, expected):
+        assert ours[8] == pytest.approx(theirs[8], abs=1e-6) and ours[9] == pytest.approx(theirs[9], rel=1e-6, abs=1e-6)
