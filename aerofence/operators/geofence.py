@@ -2,8 +2,7 @@
 
 Borders are indexed once into crossing buckets (edge chunks per longitude strip); each
 report probes the buckets of its strip and runs the exact spherical containment test on
-those edges only. Candidates are joined back to their reports on a row number, which shuffles
-both once they are too large to broadcast.
+those edges only. The report's columns travel through the one aggregation of that test.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofence.operators.broadcast import MAX_BROADCAST_ROWS, materialize
-from aerofence.operators.geometry_index import chunk_table, crossing_buckets, measure, strip_of, with_row_ids
+from aerofence.operators.geometry_index import chunk_table, crossing_buckets, measure, strip_of
 from aerofence.operators.reference import cached
 from aerofence.operators.zones import border_key
 
@@ -41,29 +40,19 @@ def reports_in_borders(flights: DataFrame, borders: DataFrame) -> DataFrame:
 
     Every report with a valid position counts, repeated rows included. A report can only
     be inside a border whose edges cross its longitude strip both north and south of it,
-    so candidates come from a broadcast hash join on the strip. The candidates are
-    numbered and written once; the exact crossing-parity test runs on (id, point, edges)
-    and the contained candidates are joined back on the id.
+    so candidates come from a broadcast hash join on the strip, with the edges to test.
     """
     buckets = border_buckets(borders)
     size = buckets.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n")).first()["n"]
-    keys = buckets.select("border_key", "strip", "lat_lo", "lat_hi", "country_name", "iso_a3", "copies")
-    edges = buckets.select(F.col("border_key").alias("_bk"), F.col("strip").alias("_bs"), "edges")
     if size <= MAX_BROADCAST_ROWS:
-        keys, edges = F.broadcast(keys), F.broadcast(edges)
+        buckets = F.broadcast(buckets)
     reports = flights.where(
         _valid("latitude") & _valid("longitude") & F.col("latitude").between(-90, 90)
         & F.col("longitude").between(-180, 180)
-    ).select("icao24", "callsign", "created_at", "latitude", "longitude",
-             strip_of(F.col("longitude")).alias("_strip"))
-    candidates = with_row_ids(reports.join(
-        keys, (reports["_strip"] == keys["strip"]) & F.col("latitude").between(F.col("lat_lo"), F.col("lat_hi"))
-    ).select("icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3",
-             "copies", "border_key", "strip"))
-    edged = candidates.select("_rid", "latitude", "longitude", "border_key", "strip").join(
-        edges, (F.col("border_key") == F.col("_bk")) & (F.col("strip") == F.col("_bs")))
-    inside = measure(edged, ["edges"]).where("_inside").select("_rid")
-    matched = candidates.join(inside, "_rid", "left_semi")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return matched.select("icao24", "callsign", "created_at", "latitude", "longitude",
-                          "country_name", "iso_a3", copies.alias("_copy")).drop("_copy")
+    ).select("icao24", "callsign", "created_at", "latitude", "longitude", strip_of(F.col("longitude")).alias("_strip"),
+             F.monotonically_increasing_id().alias("_report"))
+    candidates = reports.join(
+        buckets, (F.col("_strip") == F.col("strip")) & F.col("latitude").between(F.col("lat_lo"), F.col("lat_hi")))
+    columns = ("icao24", "callsign", "created_at", "latitude", "longitude", "country_name", "iso_a3")
+    inside = measure(candidates, ["edges"], keep=("_report", "border_key", "copies", *columns)).where("_inside")
+    return inside.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")

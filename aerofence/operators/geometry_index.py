@@ -235,22 +235,21 @@ def _dot(p, e: Column, v: str) -> Column:
     return p[0] * e[f"{v}x"] + p[1] * e[f"{v}y"] + p[2] * e[f"{v}z"]
 
 
-def crossing_bit(e: Column, p, plon: Column, plat: Column) -> Column:
-    """``1 << (polygon % 63)`` when crossing edge ``e`` crosses the point's north ray, else 0.
+def crossing_code(e: Column, p, plon: Column, plat: Column) -> Column:
+    """The code of the polygon of crossing edge ``e`` when it crosses the point's north ray, else 0.
 
     The ray crosses when the edge's longitude span contains the point's longitude
     (half-open test, wrapped, so a ray through a vertex counts once) and the point lies on
-    the side of the edge's great circle away from the north pole. XOR-ing the bits of all
-    crossings leaves a polygon's bit set exactly when its crossing count is odd, that is
-    when the point is inside it (holes outside, boundary outside). The count tells whether a
-    ring lies between the point and the north pole, so a ring that holds the pole adds one."""
+    the side of the edge's great circle away from the north pole. Codes are 64-bit hashes that
+    differ for every polygon. XOR-ing those of all crossings cancels polygons crossed an even
+    number of times, so what remains is not 0 exactly when the point is inside a polygon (holes
+    outside, boundary outside). The count tells whether a ring lies between the point and the
+    north pole, so a ring that holds the pole adds one."""
     d1 = F.pmod(e["alon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     d2 = F.pmod(e["blon"] - plon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     crosses = ((e["kind"] == CROSS) & (plat <= e["lat_hi"]) & ((d1 > 0) != (d2 > 0))
                & (F.abs(d1 - d2) < 180.0) & (_dot(p, e, "n") * e["nz"] < 0))
-    # 2^k is exact in a double for k < 63, so the cast gives the bit without rounding.
-    bit = F.pow(F.lit(2.0), F.pmod(e["poly"], F.lit(63))).cast("long")
-    return F.when(crosses | (e["kind"] == NORTH_CAP), bit).otherwise(F.lit(0).cast("long"))
+    return F.when(crosses | (e["kind"] == NORTH_CAP), F.xxhash64(e["poly"])).otherwise(F.lit(0).cast("long"))
 
 
 def _edge_distances(e: Column, p) -> tuple[Column, Column, Column, Column]:
@@ -300,39 +299,28 @@ def chord2_to_angle(c2: Column) -> Column:
     return F.when(c2.isNotNull(), F.lit(2.0) * F.asin(F.least(F.lit(1.0), F.sqrt(c2) / 2.0)))
 
 
-def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude",
-            lat: str = "latitude", rid: str = "_rid", nearest: bool = False) -> DataFrame:
-    """Containment and nearest-edge angle per row: ``rid, _inside, _angle``, and with ``nearest``
-    also ``_nearest``, the nearest boundary point (see :func:`nearest_point`).
+def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude", lat: str = "latitude",
+            keep: tuple[str, ...] = ("_rid",), nearest: bool = False) -> DataFrame:
+    """Containment and nearest-edge angle per row: the columns ``keep``, ``_inside``, ``_angle``, and
+    with ``nearest`` also ``_nearest``, the nearest boundary point (see :func:`nearest_point`).
 
-    Each row's edges are exploded into rows and tested with generated code; one
-    aggregation per ``rid`` XORs the crossing bits and takes the smallest squared chord.
-    All exploded rows of an input row come from the same task, so the hash aggregation
-    combines them before its shuffle and one row per input row is exchanged. ``_angle``
-    (radians) is null when the row has no measured edge. Only the id and the point travel
-    with the edges; callers join the result back on ``rid``.
+    The columns ``keep`` together identify a row. Each row's edges are exploded into rows and
+    tested with generated code; one aggregation per row XORs the crossings and takes the
+    smallest squared chord. All exploded rows of an input row come from the same task, so the
+    hash aggregation combines them before its shuffle and one row per input row is exchanged.
+    ``_angle`` (radians) is null when the row has no measured edge.
     """
-    plon, plat = F.col(lon), F.col(lat)
-    p = sphere.unit_vector(plon, plat)
+    plon, plat = F.col("_lon"), F.col("_lat")
     empty = F.array().cast(f"array<{EDGE_TYPE}>")
     arrays = [F.coalesce(F.col(a).cast(f"array<{EDGE_TYPE}>"), empty) for a in edge_arrays]
-    vec = rows.select(rid, lon, lat, *[c.alias(f"_p{i}") for i, c in enumerate(p)],
+    vec = rows.select(*keep, F.col(lon).alias("_lon"), F.col(lat).alias("_lat"),
+                      *[c.alias(f"_p{i}") for i, c in enumerate(sphere.unit_vector(F.col(lon), F.col(lat)))],
                       F.explode_outer(F.concat(*arrays)).alias("_e"))
     pv = (F.col("_p0"), F.col("_p1"), F.col("_p2"))
     e = F.col("_e")
-    # Polygons share the 63 bits of a mask, so every run of 63 has a mask of its own.
-    per_edge = vec.select(rid, F.floor(e["poly"] / 63).alias("_run"), crossing_bit(e, pv, plon, plat).alias("_bit"),
-                          chord2(e, pv).alias("_c2"), *([nearest_point(e, pv).alias("_nearest")] if nearest else []))
-    least = [F.min(c).alias(c) for c in ("_c2", "_nearest")[:1 + nearest]]
-    per_run = per_edge.groupBy(rid, "_run").agg(F.bit_xor("_bit").alias("_mask"), *least)
-    agg = per_run.groupBy(rid).agg(F.bit_or("_mask").alias("_mask"), *least)
-    return agg.select(rid, F.coalesce(F.col("_mask") != 0, F.lit(False)).alias("_inside"),
+    per_edge = vec.select(*keep, crossing_code(e, pv, plon, plat).alias("_crossed"), chord2(e, pv).alias("_c2"),
+                          *([nearest_point(e, pv).alias("_nearest")] if nearest else []))
+    agg = per_edge.groupBy(*keep).agg(F.bit_xor("_crossed").alias("_crossed"), F.min("_c2").alias("_c2"),
+                                      *([F.min("_nearest").alias("_nearest")] if nearest else []))
+    return agg.select(*keep, F.coalesce(F.col("_crossed") != 0, F.lit(False)).alias("_inside"),
                       chord2_to_angle(F.col("_c2")).alias("_angle"), *(["_nearest"] if nearest else []))
-
-
-def with_row_ids(rows: DataFrame, rid: str = "_rid") -> DataFrame:
-    """Number the rows and write them once to the shared checkpoint folder, so the ids are
-    fixed for every later use (a measured branch and the rows it is joined back to)."""
-    from aerofence.operators.broadcast import materialize
-
-    return materialize(rows.withColumn(rid, F.monotonically_increasing_id()))

@@ -3,12 +3,13 @@
 Plan shape, per call::
 
     flights --filter(recent, airborne)--> grid band join (broadcast cells)
-            --> join zone index (broadcast, size-checked) --> row-local geometry
+            --> join zone index (broadcast, size-checked) --> edge tests, one row per pair
             --> classify --> one row per aircraft (partial top-1 before the shuffle)
 
-The only shuffle of the position side is the final one-row-per-aircraft step, and Spark's
-window group limit keeps at most one row per aircraft and map task before it, so a single
-address holding a large share of all rows (the empty address) cannot overload one task.
+Pairs are shuffled twice: once by all their columns, after their edge tests were folded in
+their own task, and once by aircraft. Spark's window group limit keeps at most one row per
+aircraft and map task before the latter, so a single address holding a large share of all
+rows (the empty address) cannot overload one task.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.functions import classify, sphere
-from aerofence.operators.geometry_index import with_row_ids
-from aerofence.operators.zones import pair_geometry, zone_pairs
+from aerofence.operators.zones import pair_geometry, with_zone_columns, zone_pairs
 from aerofence.schemas import FLIGHT_COLUMNS, RISK_COLUMNS
 
 # Report columns carried by a measured pair (the producer's time text is not needed).
@@ -61,7 +61,7 @@ def recent(flights: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK) -> Data
     return flights.where(F.col("created_at") >= F.lit(as_of - lookback))
 
 
-ZONE_PAIR_COLUMNS = ["country", "severity", "reason", "zone_area", "has_border"]
+ZONE_PAIR_COLUMNS = ["country", "severity", "reason", "zone_area"]
 
 
 def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
@@ -72,11 +72,9 @@ def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
 
 def _measured(reports: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float,
               reach: float | None, nearest: bool = False) -> DataFrame:
-    """Pairs with ``_inside`` and ``_angle``: the pairs are numbered and written once, the
-    geometry runs on (id, point, edges) only, and the result joins back on the id."""
-    pairs = with_row_ids(_zone_pairs(reports, zones, borders, pad_deg))
-    stats = pair_geometry(pairs, zones, borders, reach, nearest=nearest)
-    return pairs.join(stats, "_rid").drop("_rid")
+    """Reports paired with zones, with ``_inside`` and ``_angle``."""
+    pairs = pair_geometry(_zone_pairs(reports, zones, borders, pad_deg), zones, borders, reach, nearest=nearest)
+    return with_zone_columns(pairs, zones, borders, ZONE_PAIR_COLUMNS)
 
 
 def _reports(flights: DataFrame, as_of, recent_only: bool) -> DataFrame:
@@ -166,6 +164,7 @@ def worst_order() -> list[Column]:
         F.col("severity").asc_nulls_first(), F.col("reason").asc_nulls_first(),
         F.col("latitude").asc_nulls_first(), F.col("longitude").asc_nulls_first(),
         F.col("callsign").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in ("altitude", "heading", "velocity", "vertical_rate")],
     ]
 
 

@@ -109,14 +109,15 @@ def zone_cells(zone_rows: DataFrame, pad_deg: float = 2.0, cell_deg: float = CEL
 def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float = 2.0,
                cell_deg: float = CELL_DEG, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Pair every point with every zone row and matching border row whose padded box holds
-    it (bounds inclusive, no wrap at 180), adding the zone columns, ``zone_area``,
-    ``has_border``, ``border_key`` and ``box_key``.
+    it (bounds inclusive, no wrap at 180), adding ``zone_row``, ``has_border``, ``border_key`` and
+    ``box_key``. The zone's own columns are added later by :func:`with_zone_columns`.
 
     A point falls in exactly one cell, so the cell equi-join (broadcast cell table) yields
     no duplicate pairs; the band test is then applied exactly.
     """
-    rows, _, _ = zone_reference(zones, borders)
-    cells = zone_cells(rows, pad_deg, cell_deg)
+    rows = zone_reference(zones, borders)[0]
+    box = ["min_lat", "max_lat", "min_lon", "max_lon"]
+    cells = zone_cells(rows.select("zone_row", "has_border", "border_key", "box_key", *box), pad_deg, cell_deg)
     n_cells = cached("zone_cells_size", [zones, borders], (pad_deg, cell_deg),
                      lambda: _cell_count(rows, pad_deg, cell_deg))
     if n_cells <= MAX_BROADCAST_ROWS:
@@ -126,19 +127,27 @@ def zone_pairs(points: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg:
         F.col(lat).between(F.col("min_lat") - pad_deg, F.col("max_lat") + pad_deg)
         & F.col(lon).between(F.col("min_lon") - pad_deg, F.col("max_lon") + pad_deg)
     )
-    return keyed.join(cells, keyed["_pcell"] == cells["_cell"]).where(in_band).drop("_pcell", "_cell")
+    return keyed.join(cells, keyed["_pcell"] == cells["_cell"]).where(in_band).drop("_pcell", "_cell", *box)
+
+
+def with_zone_columns(pairs: DataFrame, zones: DataFrame, borders: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace the ``zone_row`` of every pair by ``columns`` of that zone row."""
+    rows = zone_reference(zones, borders)[0].select("zone_row", *columns)
+    count = cached("zone_rows_size", [zones, borders], (), rows.count)
+    return pairs.join(F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows, "zone_row").drop("zone_row")
 
 
 def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach: float | None,
                   lat: str = "latitude", lon: str = "longitude", nearest: bool = False) -> DataFrame:
-    """Containment and nearest-edge angle of every pair: ``_rid, _inside, _angle``; with
-    ``nearest`` also the nearest boundary point.
+    """``pairs`` with containment and nearest-edge angle: ``_inside, _angle``; with ``nearest``
+    also the nearest boundary point.
 
-    ``pairs`` needs ``_rid`` (unique), the point, ``has_border``, ``border_key`` and
-    ``box_key``. Each pair takes the border's crossing bucket for its longitude strip and,
+    ``pairs`` needs the point, ``has_border``, ``border_key`` and ``box_key``, of which the two
+    keys are dropped. Each pair takes the border's crossing bucket for its longitude strip and,
     with ``reach``, the border's reach bucket for its cell (broadcast hash joins, sizes
     checked); without a border it takes the box ring's edges. Without ``reach`` a border
-    pair gets no measured edges (containment only).
+    pair gets no measured edges (containment only). The pair's columns travel through the one
+    aggregation, so nothing is joined back.
     """
     _, chunks, boxes = zone_reference(zones, borders)
     sizes = cached("zone_bucket_sizes", [zones, borders], (reach,),
@@ -148,9 +157,11 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
         F.col("border_key").alias("_ck"), F.col("strip").alias("_cs"), F.col("edges").alias("_cross"))
     if sizes["crossing"] <= MAX_BROADCAST_ROWS:
         crossing = F.broadcast(crossing)
-    ids = pairs.select("_rid", lon, lat, "has_border", "border_key", "box_key",
-                       strip_of(F.col(lon)).alias("_strip"), cell_of(F.col(lat), F.col(lon)).alias("_ncell"))
-    ids = ids.join(crossing, (ids["border_key"] == crossing["_ck"]) & (ids["_strip"] == crossing["_cs"]), "left")
+    keep = ("_pair", *[c for c in pairs.columns if c not in ("border_key", "box_key")])
+    # The number tells repeated pairs apart.
+    ids = pairs.withColumn("_pair", F.monotonically_increasing_id()).withColumn(
+        "_strip", strip_of(F.col(lon))).withColumn("_ncell", cell_of(F.col(lat), F.col(lon)))
+    ids = ids.join(crossing, (F.col("border_key") == F.col("_ck")) & (F.col("_strip") == F.col("_cs")), "left")
     ids = ids.join(F.broadcast(boxes), "box_key", "left")
     edge_array = f"array<{EDGE_TYPE}>"
     cross = F.when(F.col("has_border"), F.col("_cross")).otherwise(F.col("box_cross")).cast(edge_array)
@@ -162,18 +173,19 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
             F.col("border_key").alias("_nk"), F.col("cell").alias("_nc"), F.col("edges").alias("_near"))
         if sizes["near"] <= MAX_BROADCAST_ROWS:
             buckets = F.broadcast(buckets)
-        ids = ids.join(buckets, (ids["border_key"] == buckets["_nk"]) & (ids["_ncell"] == buckets["_nc"]), "left")
+        ids = ids.join(buckets, (F.col("border_key") == F.col("_nk")) & (F.col("_ncell") == F.col("_nc")), "left")
         near = F.when(F.col("has_border"), F.col("_near")).otherwise(F.col("box_near")).cast(edge_array)
-    edged = ids.select("_rid", lon, lat, cross.alias("_cross_edges"), near.alias("_near_edges"))
-    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat, nearest=nearest)
+    edged = ids.select(*keep, cross.alias("_cross_edges"), near.alias("_near_edges"))
+    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat, keep=keep, nearest=nearest).drop("_pair")
 
 
 def zone_reference(zones: DataFrame, borders: DataFrame):
-    """Materialized zone rows (with ``box_key``), border edge chunks and box edges, reused
+    """Materialized zone rows (numbered, with ``box_key``), border edge chunks and box edges, reused
     across jobs while the zone and border inputs are unchanged."""
 
     def build():
-        rows = materialize(zone_border_rows(zones, borders).withColumn("box_key", box_key()))
+        rows = materialize(zone_border_rows(zones, borders).withColumn("box_key", box_key())
+                           .withColumn("zone_row", F.monotonically_increasing_id()))
         chunks = materialize(chunk_table(matched_borders(zones, borders), key="border_key",
                                          geometry="border"))
         return rows, chunks, materialize(box_edges(rows))

@@ -145,13 +145,12 @@ def test_bucketed_search_matches_brute_force_on_borders(spark, data_dir):
     from aerofence.operators.zones import matched_borders
     from aerofence.sources.tables import Tables
 
-    from aerofence.operators.geometry_index import with_row_ids
     from aerofence.operators.zones import pair_geometry
 
     t = Tables(spark, f"{data_dir}/sf0.001")
     reach = sphere.reach_radians(138)
-    pairs = with_row_ids(risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace,
-                                          t.country_borders, 2.0).where("has_border"))
+    pairs = risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace, t.country_borders, 2.0) \
+        .where("has_border").withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     fast = pair_geometry(pairs, t.restricted_airspace, t.country_borders, reach).select(
         "_rid", "_inside", (F.col("_angle") * sphere.MILES_PER_RADIAN).alias("fast"))
     whole = _all_edges(matched_borders(t.restricted_airspace, t.country_borders), "border_key")

@@ -36,12 +36,10 @@ def test_pair_building_plan(spark, sf001):
 def test_geometry_plan(spark, sf001):
     """Edges are exploded and tested in generated code; no higher-order lambda per edge."""
     from aerofence.functions import sphere
-    from aerofence.operators.geometry_index import with_row_ids
     from aerofence.operators.zones import pair_geometry
 
     t = Tables(spark, sf001)
-    pairs = with_row_ids(risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace,
-                                          t.country_borders, 2.0))
+    pairs = risk._zone_pairs(risk.airborne(t.flights), t.restricted_airspace, t.country_borders, 2.0)
     plan = _plan(pair_geometry(pairs, t.restricted_airspace, t.country_borders, sphere.reach_radians(138)))
     assert "Generate explode" in plan
     assert "HashAggregate" in plan and "SortAggregate" not in plan
