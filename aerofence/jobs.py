@@ -208,8 +208,11 @@ def feed_response_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = Tables(spark, folder).position_messages
-    return messages.quarantine(messages.decode(messages.distinct_messages(msgs)))
+    """Write the rejected messages to the quarantine table of a fresh catalog; return them."""
+    catalog = new_catalog(spark, "quarantine")
+    decoded = messages.decode(messages.distinct_messages(Tables(spark, folder).position_messages))
+    catalog.replace_batch("message_quarantine", messages.quarantine(decoded), 0)
+    return catalog.batches("message_quarantine")
 
 
 def _run(query) -> None:
@@ -224,7 +227,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     source = ingest.read_stream(spark, table_path(folder, "position_messages"),
                                 ingest.MESSAGE_SOURCE_SCHEMA)
     _run(ingest.stream_ingest(catalog, source, f"{catalog.location}/_checkpoints/ingest"))
-    return catalog.table("position_log").drop("batch")
+    return catalog.batches("position_log")
 
 
 def feed_to_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +235,7 @@ def feed_to_flights(spark: SparkSession, folder: str) -> DataFrame:
     catalog = new_catalog(spark, "feed")
     source = ingest.read_stream(spark, table_path(folder, "feed_responses"), ingest.FEED_SOURCE_SCHEMA)
     _run(ingest.feed_to_flights(catalog, source, f"{catalog.location}/_checkpoints/feed"))
-    return catalog.table("feed_log").drop("batch")
+    return catalog.batches("feed_log")
 
 
 def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,11 +269,15 @@ def zone_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     return advisories.zone_history(t.advisory_responses, t.gazetteer)
 
 
-def zone_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the zone table of a fresh catalog with the latest accepted refresh."""
+def zone_refresh(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:
+    """Replace the zone table of a fresh catalog with the latest accepted refresh and return its
+    rows: none if it resolved no region, which leaves the table as it is unless ``allow_empty``."""
     t = Tables(spark, folder)
     catalog = new_catalog(spark, "zones")
-    return refresh.refresh_zones(catalog, t.advisory_responses, t.gazetteer, allow_empty=True)
+    try:
+        return refresh.refresh_zones(catalog, t.advisory_responses, t.gazetteer, allow_empty)
+    except refresh.EmptyRefreshError:
+        return advisories.latest_refresh(t.advisory_responses, t.gazetteer)
 
 
 def advisory_refresh_status(spark: SparkSession, folder: str) -> DataFrame:

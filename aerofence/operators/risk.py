@@ -57,8 +57,9 @@ def airborne(flights: DataFrame, min_altitude: float = MIN_ALTITUDE_FT,
 
 
 def recent(flights: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
-    """Reports stamped no earlier than ``as_of - lookback``; there is no upper bound."""
-    return flights.where(F.col("created_at") >= F.lit(as_of - lookback))
+    """Reports stamped no earlier than ``as_of - lookback``; there is no upper bound. ``as_of``
+    is a time or a column expression."""
+    return flights.where(F.col("created_at") >= F.lit(as_of) - F.lit(lookback))
 
 
 ZONE_PAIR_COLUMNS = ["country", "severity", "reason", "zone_area"]

@@ -2,7 +2,7 @@
 
 Layout
 ------
-``flights``                 positions, partitioned by ``ingest_date`` (UTC) and ``batch``
+``flights``                 positions, partitioned by ``ingest_date`` (UTC), ``stream`` and ``batch``
 ``restricted_airspace``     zones, partitioned by ``version``; readers see the latest version
 ``zone_versions``           one row per committed zone version (the commit marker)
 ``country_polygons``        GeoJSON text per feature
@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 
 from aerofence import schemas
 
-FLIGHTS_PARTITIONS = ("ingest_date", "batch")
+FLIGHTS_PARTITIONS = ("ingest_date", "stream", "batch")
+# The partition ``stream`` of rows that no stream wrote.
+BULK = "bulk"
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -42,6 +44,7 @@ class Catalog:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._views: set[str] = set()
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -52,7 +55,8 @@ class Catalog:
         s = self.spark
         s.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
         flights = T.StructType(schemas.FLIGHTS.fields + [
-            T.StructField("ingest_date", T.DateType()), T.StructField("batch", T.LongType())])
+            T.StructField("ingest_date", T.DateType()), T.StructField("stream", T.StringType()),
+            T.StructField("batch", T.LongType())])
         self._create("flights", flights, FLIGHTS_PARTITIONS)
         zones = T.StructType(schemas.ZONES.fields + [T.StructField("version", T.LongType())])
         self._create("restricted_airspace", zones, ("version",))
@@ -81,20 +85,20 @@ class Catalog:
     def flights(self) -> DataFrame:
         return self.table("flights").select(*schemas.FLIGHT_COLUMNS)
 
-    def append_flights(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append_flights(self, rows: DataFrame, batch: int | None = None, stream: str = BULK) -> None:
         """Append positions. ``batch`` is the micro-batch id of a streaming write; when given,
-        any partition already holding that batch is dropped first, so a replayed micro-batch
+        partitions of that batch of the same ``stream`` are dropped first, so a replayed micro-batch
         replaces its earlier attempt instead of appending twice. Without it, rows are
         partitioned by their own ``created_at``."""
         from aerofence.operators.flights import utc_date
 
         if batch is not None:
-            self.drop_partitions("flights", [{"batch": batch}])
+            self.drop_partitions("flights", [{"stream": stream, "batch": batch}])
             batch_col = F.lit(batch).cast("long")
         else:
             batch_col = F.unix_micros("created_at")
         out = rows.select(*schemas.FLIGHT_COLUMNS, utc_date(F.col("created_at")).alias("ingest_date"),
-                          batch_col.alias("batch"))
+                          F.lit(stream).alias("stream"), batch_col.alias("batch"))
         if batch is None:
             # A bulk load spans many batches: let adaptive execution rebalance rows by
             # partition (splitting a skewed batch, merging small ones) so each batch
@@ -108,36 +112,34 @@ class Catalog:
             F.max("created_at").alias("latest"))
 
     def drop_partitions(self, table: str, specs: list[dict]) -> int:
-        """Drop partitions matching each spec (a spec may name a subset of the columns)."""
-        if not specs:
-            return 0
-        existing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        clauses = []
-        for row in existing:
-            parts = dict(kv.split("=", 1) for kv in row[0].split("/"))
-            for spec in specs:
-                if all(parts.get(k) == _partition_text(v) for k, v in spec.items()):
-                    clause = ", ".join(f"{k}={_partition_literal(k, v)}" for k, v in parts.items())
-                    clauses.append(f"PARTITION ({clause})")
-                    break
+        """Drop partitions matching each spec (a spec may name a subset of the columns).
+
+        The catalog looks up the partitions of each spec; the others are not listed here."""
+        found = []
+        for spec in specs:
+            rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {_partition_clause(spec)}").collect()
+            found += [dict(part.split("=", 1) for part in row[0].split("/")) for row in rows]
+        clauses = [_partition_clause(spec) for spec in found]
         # One statement for all partitions: a single catalog operation.
         for start in range(0, len(clauses), 500):
             chunk = ", ".join(clauses[start:start + 500])
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {chunk}")
         return len(clauses)
 
-    def replace_batch(self, table: str, rows: DataFrame, batch: int) -> None:
-        """Write ``rows`` as the partition ``batch`` of ``table`` (created on first use),
+    def replace_batch(self, table: str, rows: DataFrame, batch: int, stream: str = BULK) -> None:
+        """Write ``rows`` as the partition ``stream, batch`` of ``table`` (created on first use),
         replacing what an earlier attempt of the same micro-batch wrote."""
-        out = rows.withColumn("batch", F.lit(batch).cast("long"))
+        out = rows.withColumn("stream", F.lit(stream)).withColumn("batch", F.lit(batch).cast("long"))
         if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            fields = [f for f in out.schema.fields if f.name != "batch"] + [
-                T.StructField("batch", T.LongType())]
-            self._create(table, T.StructType(fields), ("batch",))
+            self._create(table, out.schema, ("stream", "batch"))
         else:
-            self.drop_partitions(table, [{"batch": batch}])
+            self.drop_partitions(table, [{"stream": stream, "batch": batch}])
         out.write.insertInto(self.name(table))
 
+    def batches(self, table: str) -> DataFrame:
+        """The rows written by :meth:`replace_batch`, without their partition columns."""
+        return self.table(table).drop("stream", "batch")
+
     # ------------------------------------------------------------------ zones
     def commit_zones(self, zones: DataFrame) -> int:
         """Write ``zones`` as a new zone version and commit it; returns the version."""
@@ -152,6 +154,7 @@ class Catalog:
             [(version, rows)], "version long, rows long"
         ).select("version", F.current_timestamp().alias("committed_at"), "rows").write.insertInto(
             self.name("zone_versions"))
+        self._refresh_views()
         return version
 
     def current_zones(self) -> DataFrame:
@@ -166,16 +169,25 @@ class Catalog:
         """Replace the borders table (a managed overwrite)."""
         borders.select(*[F.col(f.name).cast(f.dataType) for f in schemas.BORDERS.fields]).write.mode(
             "overwrite").insertInto(self.name("country_borders"))
+        self._refresh_views()
 
     def register_views(self, view: str = "flight_risk_analytics") -> str:
         """Register the risk view over the stored tables as a temporary view and return its
-        name. The view is evaluated at the latest ``created_at`` when it is registered."""
+        name. Every query of the view scores the flights stored by then, at their latest
+        ``created_at``, against the zones and borders last committed through this catalog."""
         from aerofence.operators import risk
 
-        risk.flight_risk(self.flights(), self.current_zones(), self.table("country_borders")) \
+        flights = self.flights()
+        as_of = flights.agg(F.max("created_at")).scalar()
+        risk.flight_risk(flights, self.current_zones(), self.table("country_borders"), as_of=as_of) \
             .createOrReplaceTempView(view)
+        self._views.add(view)
         return view
 
+    def _refresh_views(self) -> None:
+        for view in sorted(self._views):
+            self.register_views(view)
+
     # ------------------------------------------------------------------ versions
     def next_version(self, marker: str) -> int:
         latest = self.table(marker).agg(F.max("version").alias("v")).first()["v"]
@@ -185,13 +197,11 @@ class Catalog:
         return self.table(marker).agg(F.max("version").alias("v")).first()["v"]
 
 
-def _partition_text(value) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-
+def _partition_clause(spec: dict) -> str:
+    """A partition in SQL; values are given as they are or as the catalog writes them."""
+    def literal(key: str, value) -> str:
+        if value is None or value == "__HIVE_DEFAULT_PARTITION__":
+            return "NULL"
+        return {"ingest_date": f"DATE'{value}'", "stream": f"'{value}'"}.get(key, str(value))
 
-def _partition_literal(key: str, text: str) -> str:
-    if text == "__HIVE_DEFAULT_PARTITION__":
-        return "NULL"
-    if key == "ingest_date":
-        return f"DATE'{text}'"
-    return text
+    return f"PARTITION ({', '.join(f'{k}={literal(k, v)}' for k, v in spec.items())})"

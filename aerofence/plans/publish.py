@@ -26,7 +26,7 @@ def purge_to_latest_batch(catalog: Catalog) -> int:
     latest = parts.agg(F.max("latest").alias("t")).first()["t"]
     if latest is None:
         return 0
-    stale = parts.where(F.col("latest") < F.lit(latest)).select(*parts.columns[:2]).collect()
+    stale = parts.where(F.col("latest") < F.lit(latest)).drop("latest").collect()
     return catalog.drop_partitions("flights", [row.asDict() for row in stale])
 
 

@@ -48,6 +48,30 @@ def test_empty_snapshot_replaces_previous_one(spark):
     assert [r.icao24 for r in catalog.flights().collect()] == ["b2"]
 
 
+def test_view_follows_the_tables(spark):
+    catalog = jobs.new_catalog(spark, "view-test")
+    catalog.commit_zones(_zone_table(spark))
+    view = catalog.register_views("followed_risk")
+
+    def found():
+        return [(r.icao24, r.restricted_zone) for r in spark.sql(f"SELECT * FROM {view}").collect()]
+
+    assert found() == []
+    for name, time in (("a1", T1), ("b2", T1 + dt.timedelta(hours=1))):
+        catalog.append_flights(spark.createDataFrame([(name, "X", 5.0, 5.0, 30000.0, 90.0, 400.0, 0.0, "t", time)], FLIGHTS))
+        assert found() == [(name, "Alpha")]
+    catalog.commit_zones(_zone_table(spark).withColumn("country", F.lit("Beta")))
+    assert found() == [("b2", "Beta")]
+
+
+def test_border_load_writes_its_report(spark, odd):
+    t = Tables(spark, odd)
+    catalog = jobs.new_catalog(spark, "border-test")
+    refresh.load_borders(catalog, t.border_documents, t.name_overrides, t.region_aliases)
+    reasons = {r.reason for r in catalog.table("border_load_report").collect()}
+    assert {"not a FeatureCollection", "no name", "no polygon geometry"} <= reasons
+
+
 def _answers(spark, texts):
     rows = [(f"r{i}", 1, T1 + dt.timedelta(days=i), [{"text": t}]) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "refresh_id string, attempt int, requested_at timestamp, "

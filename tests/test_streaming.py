@@ -80,6 +80,18 @@ def test_messages_in_any_order_over_several_batches_are_all_kept(spark, odd):
     assert one.count() == several.count() and sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
 
 
+def test_streams_share_tables(spark, odd):
+    """A second stream numbers its micro-batches from 0 too and replaces nothing of the first."""
+    catalog = jobs.new_catalog(spark, "shared")
+    for name, schema, run in [("position_messages", ingest.MESSAGE_SOURCE_SCHEMA, ingest.stream_ingest),
+                              ("feed_responses", ingest.FEED_SOURCE_SCHEMA, ingest.feed_to_flights),
+                              ("position_messages", ingest.MESSAGE_SOURCE_SCHEMA, ingest.stream_ingest)]:
+        checkpoint = f"{catalog.location}/_checkpoints/{catalog.flights().count()}"
+        run(catalog, ingest.read_stream(spark, table_path(odd, name), schema), checkpoint).awaitTermination()
+    logged = catalog.table("position_log").count(), catalog.table("feed_log").count()
+    assert min(logged) > 0 and catalog.flights().count() == sum(logged)
+
+
 def test_broker_columns_are_renamed(spark):
     topic = spark.createDataFrame([(b"k", b"{}", "t", 1, 5)], "key binary, value binary, topic string, partition int, offset long") \
         .withColumn("timestamp", F.current_timestamp())
