@@ -18,7 +18,7 @@ from aerofence.plans import publish, refresh
 from aerofence.plans.catalog import Catalog
 from aerofence.session import new_subdir
 from aerofence.sources import advisories, feed, geojson, messages
-from aerofence.sources.tables import Tables, table_path
+from aerofence.sources.tables import SCHEMAS, Tables, table_path
 from aerofence.streaming import ingest
 
 
@@ -263,6 +263,14 @@ def stream_risk_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return publish.read_snapshot(catalog)
 
 
+def zone_entry_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the flights past the zones; return an alert per aircraft that enters one."""
+    catalog = _live_catalog(spark, folder, "entries")
+    source = ingest.read_stream(spark, table_path(folder, "flights"), SCHEMAS["flights"])
+    _run(ingest.zone_entry_alerts(catalog, source, f"{catalog.location}/_checkpoints/entries"))
+    return catalog.batches("zone_entries")
+
+
 # ---------------------------------------------------------------- reference data
 def zone_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
