@@ -165,18 +165,18 @@ def worst_order() -> list[Column]:
         F.col("severity").asc_nulls_first(), F.col("reason").asc_nulls_first(),
         F.col("latitude").asc_nulls_first(), F.col("longitude").asc_nulls_first(),
         F.col("callsign").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in ("altitude", "heading", "velocity", "vertical_rate")],
     ]
 
 
 def worst_per_aircraft(scored: DataFrame, keys: tuple[str, ...] = ("icao24",)) -> DataFrame:
     """Keep one row per aircraft (per ``keys``): highest score, then nearest, smallest zone,
-    latest report, then the zone and position columns as a deterministic tie-break.
+    latest report, then the zone, position and (if there) motion columns as a deterministic tie-break.
 
     ``row_number() = 1`` lets Spark insert a partial window group limit before the
     shuffle, so every map task forwards at most one row per key.
     """
-    w = Window.partitionBy(*keys).orderBy(*worst_order())
+    motion = [F.col(c).asc_nulls_first() for c in ("altitude", "heading", "velocity", "vertical_rate") if c in scored.columns]
+    w = Window.partitionBy(*keys).orderBy(*worst_order(), *motion)
     ranked = scored.withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
