@@ -156,13 +156,12 @@ def _linked_classes(texts: DataFrame, docs: DataFrame, similarity: float) -> Dat
             >= similarity * F.greatest(F.col("n") + F.col("pivot_own"), F.col("pivot_n") + F.col("own"))
         near = (F.col("label") != F.col("pivot_label")) & close
         if labels is not None:
-            # Only texts at the edge of a group are left. They need a second common band, and
-            # meet once, in the least one.
+            # A pair meets once, in the least band that it shares.
             bands = sought.select("node", "bands")
             state_bands = state.join(with_small(bands), "node")
             pivots_bands = pivots.join(with_small(bands.toDF("pivot", "pivot_bands")), "pivot")
             common = F.array_intersect("bands", "pivot_bands")
-            pairs = state_bands.join(pivots_bands, "band").where(near & (F.size(common) > 1) & (F.col("band") == F.array_min(common)))
+            pairs = state_bands.join(pivots_bands, "band").where(near & (F.col("band") == F.array_min(common)))
         else:
             pairs = state.join(pivots, "band").where(near)
         pairs = pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
