@@ -29,13 +29,15 @@ MIN_ASSIGNED = 6
 # A string that may be random: long, of the characters of encoded keys, in one piece.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 MAX_CHARS_PER_TOKEN = 2.0
-# Digests (MD5 to SHA-512, also in capitals), UUIDs, plain numbers and dates, and words joined
-# by separators or capitals as in file and variable names.
+# Digests (MD5 to SHA-512, also in capitals), UUIDs, plain numbers and dates, and short words of
+# one case or in camel case joined by separators, as in file and variable names. Longer words
+# take few tokens anyway.
 KNOWN = re.compile(r"""(?:(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
     |[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}
     |[0-9+/_=-]+
-    |[^0-9]+
-    |(?:[a-z]+[0-9]{0,4}[/_=-]+)+[a-z]*[0-9]{0,4})""", re.VERBOSE | re.IGNORECASE)
+    |(?-i:(?:(?:[A-Z]{1,8}|[A-Z]?[a-z]{1,8}(?:[A-Z][a-z]{2,7})*)[0-9]{0,4}(?:[/_=-]+|$))+))""", re.VERBOSE | re.IGNORECASE)
+# Vocabularies have few pieces in capitals, so words in capitals are judged in lower case.
+CAPITALS = re.compile(r"[A-Z+/_=-]+")
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -52,7 +54,7 @@ def random_spans(text: str, encode, taken: list[tuple[int, int, int]]) -> list[t
     for m in STRING.finditer(text):
         if KNOWN.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, _, e in taken):
             continue
-        if len(m[0]) < MAX_CHARS_PER_TOKEN * len(encode(m[0])):
+        if len(m[0]) < MAX_CHARS_PER_TOKEN * len(encode(m[0].lower() if CAPITALS.fullmatch(m[0]) else m[0])):
             found.append((m.start(), 3, m.end()))
     return found
 
