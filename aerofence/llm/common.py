@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Largest table shipped to every executor: two million narrow rows, some tens of megabytes.
 BROADCAST_ROWS = 2_000_000
 
-__all__ = ["WORD", "BROADCAST_ROWS", "bind", "materialize", "text_slices", "with_small"]
+__all__ = ["WORD", "BROADCAST_ROWS", "bind", "fingerprint", "materialize", "text_slices", "with_small"]
 
 
 def with_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -28,6 +28,11 @@ def with_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def fingerprint(text: Column) -> tuple[Column, Column]:
+    """128 bits that stand for a whole text."""
+    return F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerofence.llm.common import materialize, with_small
+from aerofence.llm.common import fingerprint, materialize, with_small
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -47,34 +47,41 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
     return items.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= needed).select("item", "hash")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text",
-                       containment: float = CONTAINMENT) -> DataFrame:
-    """Pairs of a document and a benchmark item it holds: ``id_col, item_id, containment``.
-
-    Null and empty texts hold nothing. Items of fewer than five words are too short to tell
-    from ordinary phrases and match nothing. Rows that repeat an id count as one document,
-    or one item, with all their texts; repeated rows change nothing. Null ids are kept as
-    ids. Other columns are ignored.
-    """
+def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                        item_text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
+    """Texts that hold an item, by their fingerprints: ``h1, h2, item, containment``."""
     items = _shingles(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")),
                       F.col("text"), SHINGLE_WORDS, "item").distinct()
     items = materialize(items.withColumn("n", F.count("*").over(Window.partitionBy("item"))))
     sketches = materialize(item_sketches(items, containment))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    candidates = materialize(_shingles(texts, F.col("text"), SHINGLE_WORDS, "doc")
-                             .join(with_small(sketches), "hash").select("doc", "item").distinct())
-    suspects = materialize(candidates.select("doc").distinct()).withColumnRenamed("doc", "suspect")
-    held = _shingles(texts.join(with_small(suspects), F.col("doc").eqNullSafe(F.col("suspect")), "left_semi"),
-                     F.col("text"), SHINGLE_WORDS, "doc").join(with_small(items), "hash").distinct()
-    found = held.groupBy("doc", "item", "n").agg(F.count("*").alias("held")) \
+    texts = docs.select(*fingerprint(F.col(text_col)), F.col(text_col).alias("text"))
+    suspects = materialize(_shingles(texts, F.col("text"), SHINGLE_WORDS, "h1", "h2")
+                           .join(with_small(sketches), "hash").select("h1", "h2").distinct())
+    held = _shingles(texts.join(with_small(suspects), ["h1", "h2"], "left_semi"), F.col("text"), SHINGLE_WORDS, "h1", "h2") \
+        .join(with_small(items), "hash").distinct()
+    found = held.groupBy("h1", "h2", "item", "n").agg(F.count("*").alias("held")) \
         .where(F.col("held") >= containment * F.col("n") - 1e-9)
-    return found.select(F.col("doc").alias(id_col), F.col("item").alias("item_id"),
-                        (F.col("held") / F.col("n")).alias("containment"))
+    return materialize(found.select("h1", "h2", "item", (F.col("held") / F.col("n")).alias("containment")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; columns are unchanged."""
-    found = materialize(find_contamination(docs, benchmark, id_col, **options)
-                        .select(F.col(id_col).alias("_contaminated")).distinct())
-    return docs.join(with_small(found), F.col(id_col).cast("long").eqNullSafe(F.col("_contaminated")), "left_anti")
+def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       **options) -> DataFrame:
+    """Pairs of a document and a benchmark item it holds: ``id_col, item_id, containment``.
+
+    Null and empty texts hold nothing. Items of fewer than five words are too short to tell
+    from ordinary phrases and match nothing. Every text is searched by itself, also where
+    rows share an id or have none; a pair of id and item is given once, with the largest
+    containment. Rows that repeat an item's id count as one item. Other columns are ignored.
+    """
+    found = _contaminated_texts(docs, benchmark, text_col, **options)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), *fingerprint(F.col(text_col)))
+    return rows.join(with_small(found), ["h1", "h2"]).groupBy("doc", "item").agg(F.max("containment").alias("containment")) \
+        .select(F.col("doc").alias(id_col), F.col("item").alias("item_id"), "containment")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; columns are unchanged."""
+    found = _contaminated_texts(docs, benchmark, text_col, **options) \
+        .select(F.col("h1").alias("_found_h1"), F.col("h2").alias("_found_h2")).distinct()
+    h1, h2 = fingerprint(F.col(text_col))
+    return docs.join(with_small(materialize(found)), (h1 == F.col("_found_h1")) & (h2 == F.col("_found_h2")), "left_anti")

@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerofence.llm.common import materialize, text_slices, with_small
+from aerofence.llm.common import fingerprint, materialize, text_slices, with_small
 from aerofence.llm.graph import components
 from aerofence.llm.shingles import mix, shingle_hashes
 
@@ -94,12 +94,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _hashed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), *_fingerprint(text))
-
-
-def _fingerprint(text: Column) -> tuple[Column, Column]:
-    """128 bits that stand for a whole text."""
-    return F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")
+    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), *fingerprint(text))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -203,7 +198,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     classes = _classes(docs, id_col, text_col, similarity).select("h1", "h2", "class_id", "class_size")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), *_fingerprint(text))
+    rows = docs.select(F.col(id_col), *fingerprint(text))
     return rows.join(classes, ["h1", "h2"]).select(id_col, "class_id", "class_size")
 
 
@@ -215,7 +210,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     kept = _classes(docs, id_col, text_col, similarity).where("kept") \
         .select(F.col("h1").alias("_kept_h1"), F.col("h2").alias("_kept_h2"), F.col("first_id").alias("_kept_id"))
-    h1, h2 = _fingerprint(F.coalesce(F.col(text_col), F.lit("")))
+    h1, h2 = fingerprint(F.coalesce(F.col(text_col), F.lit("")))
     same = (F.col("_h1") == F.col("_kept_h1")) & (F.col("_h2") == F.col("_kept_h2")) \
         & F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))
     rows = docs.withColumns({"_h1": h1, "_h2": h2}).join(with_small(kept), same, "left_semi")
