@@ -28,8 +28,10 @@ DIMENSION = 4096
 SYMBOLS = 32
 TRIGRAMS = SYMBOLS ** 3
 UNKNOWN = "und"
-# Texts under this cosine with every language are not in any of them.
-MIN_SCORE = 0.05
+# Cosines are counted in steps of this size when limits are learned.
+SCORE_STEPS = 200
+# Share of labelled texts that may fall under the limit of their length.
+MAX_LOST = 0.02
 
 
 @lru_cache(maxsize=1)
@@ -111,12 +113,69 @@ def trigram_scores(profiles: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([vectors.astype(np.float32) @ prototypes.T for vectors in trigram_vectors()])
 
 
+def _cosines(counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """A text's cosine with every language."""
+    used = np.flatnonzero(counts)
+    # The vectors of different trigrams are nearly orthogonal.
+    return counts[used] @ scores[used] / np.sqrt(DIMENSION * float(counts[used] @ counts[used]))
+
+
+def _length_class(counts: np.ndarray) -> int:
+    """Texts of a class differ in length by less than a factor of two."""
+    return int(counts.sum()).bit_length()
+
+
+def score_limits(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
+    """The least cosine of a text in a learned language, by length class.
+
+    Learned from the labelled documents, each whole and cut to one shorter length. Their
+    best cosine with a language other than their own shows how a text scores whose language
+    was not learned. The limit lies halfway between the highest of those and the median of
+    the best cosines, or lower if more than ``MAX_LOST`` of the labelled texts would be lost.
+    Very short texts score low in any language, so most of them pass.
+    """
+    names, classes = list(profiles), 64
+    shared = docs.sparkSession.sparkContext.broadcast(trigram_scores(profiles))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, classes, SCORE_STEPS + 1), np.int64)
+        for batch in batches:
+            for rows, texts in text_slices(batch, "text"):
+                for lang, text in zip(rows.column("lang").to_pylist(), texts):
+                    for part in (text, text[:8 << len(text) % 8]):
+                        counts = trigram_counts(part)
+                        if counts is None or lang not in names:
+                            continue
+                        cosine = np.clip(_cosines(counts, shared.value), 0, 1)
+                        other = np.delete(cosine, names.index(lang)).max(initial=0)
+                        for kind, score in enumerate((cosine.max(), other)):
+                            seen[kind, _length_class(counts), int(score * SCORE_STEPS)] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen.ravel()[used])], ["place", "texts"])
+
+    rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    seen = np.zeros(2 * classes * (SCORE_STEPS + 1))
+    for row in rows.mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).collect():
+        seen[row.place] = row.texts
+    best, other = seen.reshape(2, classes, -1)
+    filled = np.flatnonzero(best.sum(axis=1))
+    if not len(filled):
+        return np.zeros(classes)
+    shares = [np.cumsum(kind[filled], axis=1) / kind[filled].sum(axis=1, keepdims=True) for kind in (best, other)]
+    low, median = ((shares[0] > share).argmax(axis=1) for share in (MAX_LOST, 0.5))
+    high = (shares[1] >= 1 - MAX_LOST).argmax(axis=1) + 1
+    limits = np.minimum(low, (median + high) / 2) / SCORE_STEPS
+    # Lengths that no labelled text has take the limit of the nearest one.
+    return limits[np.abs(np.arange(classes)[:, None] - filled).argmin(axis=1)]
+
+
 def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str | Column],
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", limits: np.ndarray | None = None) -> DataFrame:
     """The columns ``keep`` of every row, ``lang_pred`` and ``score`` (cosine, 0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, as are all texts if no
-    language was learned. Equal cosines go to the first language by name.
+    language was learned. With ``limits`` (see ``score_limits``) a text that scores less
+    than the limit of its length is ``und`` too. Equal cosines go to the first language by name.
     """
     names = list(profiles)
     shared = docs.sparkSession.sparkContext.broadcast(trigram_scores(profiles)) if names else None
@@ -131,12 +190,10 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], keep: li
                         langs.append(UNKNOWN)
                         scores.append(0.0)
                         continue
-                    used = np.flatnonzero(counts)
-                    dots = counts[used] @ shared.value[used]
-                    # The vectors of different trigrams are nearly orthogonal.
-                    cosine = dots / np.sqrt(DIMENSION * float(counts[used] @ counts[used]))
+                    cosine = _cosines(counts, shared.value)
                     best = int(np.argmax(cosine))
-                    langs.append(names[best])
+                    known = limits is None or cosine[best] >= limits[_length_class(counts)]
+                    langs.append(names[best] if known else UNKNOWN)
                     scores.append(float(min(1.0, max(0.0, cosine[best]))))
                 rows = rows.drop_columns(["_text"])
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(langs), pa.array(scores)],

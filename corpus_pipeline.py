@@ -24,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     profiles = language.train(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, profiles, columns)
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.MIN_SCORE))
+    found = language.identify_language(docs, profiles, columns, limits=language.score_limits(docs, profiles))
+    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
