@@ -85,6 +85,7 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
     """Text, words, words inside links, and part (1 article, -1 around it, 0 unnamed) of every block."""
     blocks: list[tuple[str, int, int, int]] = []
     stack: list[tuple[str, int]] = []
+    opened = dict.fromkeys(CONTAINERS, 0)
     pieces: list[str] = []
     linked: list[str] = []
     part = at = 0
@@ -119,10 +120,12 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
             continue
         if not mark[2]:
             stack.append((name, part))
+            opened[name] += 1
             part = _part_of(name, mark[4], part)
-        elif any(open_name == name for open_name, _ in stack[-50:]):
+        elif opened[name]:
             while stack:
                 open_name, part = stack.pop()
+                opened[open_name] -= 1
                 if open_name == name:
                     break
     add(html[at:])

@@ -52,6 +52,11 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+def test_a_menu_ends_whatever_it_leaves_open():
+    page = "<nav>" + "<div>Menu" * 60 + "</nav><article><p>Text</article>"
+    assert [b[3] for b in page_text.page_blocks(page)] == [-1] * 60 + [1]
+
+
 def test_archives_round_trip_in_small_splits(spark):
     big = "é" * 400 + "x" * 5000
     rows = [(3, "http://a/ b\r\n", big, 1), (1, None, big, 1), (1, None, big, 1), (2, "u", "small", 1), (4, "u", "small", 1), (5, "u", None, 1)]
