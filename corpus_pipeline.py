@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofence.llm import decontamination, language, mixing, near_duplicates, secrets
+from aerofence.llm.common import WORD
 from aerofence.session import new_subdir
 from aerofence.sources.tables import read_table
 
@@ -46,8 +47,20 @@ def free_of_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep what a mix by source weights takes; ``epochs`` and ``part`` say how often and how much."""
-    return mixing.mix_sources(docs).where("taken > 0")
+    """The texts of a mix by source weights, one row for each time that a document is taken.
+
+    ``copy`` counts a document's rows from 1. Where only a part of a document is taken, the
+    text ends after its leading ``part`` words; ``n_chars`` follows the text. The other
+    columns of the mix are those of the whole document.
+    """
+    mix = mixing.mix_sources(docs).where("taken > 0")
+    times = F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0)
+    rows = mix.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), times.cast("long"))))
+    words = F.regexp_extract_all("text", F.lit(rf"(?s)[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = (F.col("copy") > F.col("epochs")) & (F.col("part") < F.col("size"))
+    rows = rows.withColumn("text", F.when(cut, F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), ""))
+                           .otherwise(F.col("text")))
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rows
 
 
 STAGES = [

@@ -86,3 +86,12 @@ def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, odd):
         assert kept.columns == docs.columns and stage(spark, docs.limit(0), odd).count() == 0
         assert {r.doc_id for r in kept.collect()} <= {r.doc_id for r in docs.collect()}
     assert "taken" in corpus_pipeline.STAGES[-1][1](spark, docs, odd).columns
+
+
+def test_the_mix_has_the_words_of_its_targets(spark):
+    rows = [(i, f" word{i}\n" * (5 + i % 7), f"s{i % 3}" if i % 9 else "small") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = corpus_pipeline.weighted_mix(spark, docs, "").toPandas()
+    by_source = mix.assign(words=mix.text.str.split().str.len()).groupby("source")
+    assert (abs(by_source.words.sum() - by_source.target.first()) <= 1).all()
+    assert mix["copy"].max() > 1 and not mix.duplicated(["doc_id", "copy"]).any()
