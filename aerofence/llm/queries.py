@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofence.llm import (decontamination, language, mixing, near_duplicates, page_text, quality, secrets, token_counts,
-                           warc)
+from aerofence.llm import (decontamination, fill_in_middle, language, mixing, near_duplicates, page_text, quality, secrets,
+                           text_scoring, token_alignment, token_counts, warc)
 from aerofence.session import new_subdir
 from aerofence.sources.tables import read_table
 
@@ -73,3 +73,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from newly written web archives."""
     return warc.archive_round_trip(read_table(spark, folder, "pages"), new_subdir(spark, "archives"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual its links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document; a seventh of the documents is held out of training."""
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = text_scoring.score_texts(read_table(spark, folder, "documents"), ~left_out)
+    return scores.select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         F.col("word_score").alias("base_score"), "score")
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(text, 256).alias("restored_sha256"))

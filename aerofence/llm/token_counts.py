@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.llm.common import materialize, text_slices
-from aerofence.llm.tokenizer import encoding, read_ranks
+from aerofence.llm.tokenizer import encode, read_ranks
 
 # Lengths that are summed by one task; the sums of whole blocks are few.
 BLOCK = 4096
@@ -25,10 +25,9 @@ def count_tokens(docs: DataFrame, text_col: str = "text", ranks: str | None = No
     content = read_ranks(ranks)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(content).encode_ordinary
         for batch in batches:
             for _, texts in text_slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array([len(encode(x)) for x in texts], pa.int64())], ["n_tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array([len(encode(content, x)) for x in texts], pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(lengths, "n_tokens long")
 
