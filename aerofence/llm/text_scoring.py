@@ -26,13 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofence.llm.common import materialize, with_small
+from aerofence.llm.common import materialize
 
 # Bytes of context. A run is its context and the byte that follows.
 ORDER = 5
 # Runs or words sent to every worker (16 bytes each).
 SENT_ROWS = 2_000_000
 SLICE_BYTES = 1 << 22
+# A run and the number of its text share one integer, so a slice has no more texts than this.
+TEXT_BITS = 8 * (7 - ORDER) - 1
 # The symbol after a text's last word. As white space it is in no word.
 END = b"\n"
 END_KEY = np.int64(xxhash.xxh3_64_intdigest(END) >> 1)
@@ -70,7 +72,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes
     for value in batch.column("text"):
         held.append(value.as_py())
         size += len(held[-1] or b"")
-        if size >= SLICE_BYTES:
+        if size >= SLICE_BYTES or len(held) == 1 << TEXT_BITS:
             yield batch.slice(start, len(held)), held
             start, size, held = start + len(held), 0, []
     if held:
@@ -184,9 +186,10 @@ def _split(values: DataFrame, max_rows: int) -> tuple[tuple[np.ndarray, np.ndarr
 
 def _sum_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, text: np.ndarray, texts: int,
             floor: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Per text: the sum of its keys' values, how many are above ``floor``, and the keys that the table lacks."""
-    order = np.argsort(keys)
-    keys, text = keys[order], text[order]
+    """Per text: the sum of its keys' values, how many are above ``floor``, and the keys that the table lacks.
+
+    Sorted keys are found faster.
+    """
     at = np.minimum(np.searchsorted(table[0], keys), max(len(table[0]) - 1, 0))
     found = table[0][at] == keys if len(table[0]) else np.zeros(len(keys), bool)
     value = table[1][at[found]]
@@ -226,8 +229,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         for batch in batches:
             for rows, texts in _slices(batch):
                 found, n = _read(texts), len(texts)
-                word_score, known, other_words = _sum_up(by_word, found.words, found.word_text, n, floor)
-                run_score, _, other_runs = _sum_up(by_run, found.runs, found.run_text, n, 0)
+                order = np.argsort(found.words)
+                word_score, known, other_words = _sum_up(by_word, found.words[order], found.word_text[order], n, floor)
+                runs = np.sort(found.runs << TEXT_BITS | found.run_text)
+                run_score, _, other_runs = _sum_up(by_run, runs >> TEXT_BITS, runs & (1 << TEXT_BITS) - 1, n, 0)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), pa.array(np.bincount(found.word_text, minlength=n)), pa.array(known.astype(np.int64)),
                      pa.array(word_score), pa.array(run_score), other_words, other_runs],
@@ -240,7 +245,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                          .withColumn("row", F.monotonically_increasing_id()))
     for name, total, rare in (("words", "word_score", rare_words), ("runs", "score", rare_runs)):
         value = F.col("value")
-        more = scored.select("row", F.explode(name).alias("key")).join(with_small(rare), "key").groupBy("row") \
+        more = scored.select("row", F.explode(name).alias("key")).join(rare, "key").groupBy("row") \
             .agg(F.sum(value).alias("more"), F.count(F.when(value > floor, 1)).alias("more_known"))
         scored = scored.join(more, "row", "left").withColumn(total, F.col(total) + F.coalesce("more", F.lit(0.0)))
         if name == "words":
