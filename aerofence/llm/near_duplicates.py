@@ -1,9 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Every distinct text becomes a weighted set of word shingles. Each shingle sends arrivals of
+Every distinct text becomes a set of word shingles. Each shingle sends arrivals of
 a Poisson process with its weight as rate to random registers; a register keeps the shingle
 that arrives first, so two texts agree in a register with the probability Jaccard
-similarity of their sets. Arrivals stop once they come later than every register's first.
+similarity of their sets. All shingles of a text weigh the same, however often it repeats them: so this is
+the similarity that the exact check measures. Arrivals stop once they come later than every register's first.
 Runs of registers form bands; texts that share a band are candidates, and a link needs an
 exact Jaccard similarity of the shingle sets. Classes are the connected components.
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerofence.llm.common import fingerprint, materialize, text_slices, with_small
+from aerofence.llm.common import BROADCAST_ROWS, fingerprint, materialize, text_slices, with_small
 from aerofence.llm.graph import components
 from aerofence.llm.shingles import mix, shingle_hashes
 
@@ -69,10 +70,10 @@ def signature(shingles: np.ndarray, weights: np.ndarray, registers: int = REGIST
 
 def band_keys(text: str) -> np.ndarray | None:
     """The band hashes of a text, or None if it has no word."""
-    shingles, counts = np.unique(shingle_hashes(text, SHINGLE_WORDS), return_counts=True)
+    shingles = np.unique(shingle_hashes(text, SHINGLE_WORDS))
     if not len(shingles):
         return None
-    registers = signature(shingles, 1 + np.log(counts)).reshape(BANDS, ROWS)
+    registers = signature(shingles, np.ones(len(shingles))).reshape(BANDS, ROWS)
     return mix((mix(registers) * _ROW_FACTORS).sum(axis=1, dtype=np.uint64) + _BAND_SALT).view(np.int64)
 
 
@@ -153,8 +154,9 @@ def _linked_classes(texts: DataFrame, docs: DataFrame, similarity: float) -> Dat
         if labels is not None:
             # A pair meets once, in the least band that it shares.
             bands = sought.select("node", "bands")
-            state_bands = state.join(with_small(bands), "node")
-            pivots_bands = pivots.join(with_small(bands.toDF("pivot", "pivot_bands")), "pivot")
+            # A row holds as much as one of BANDS narrow rows.
+            state_bands = state.join(with_small(bands, BROADCAST_ROWS // BANDS), "node")
+            pivots_bands = pivots.join(with_small(bands.toDF("pivot", "pivot_bands"), BROADCAST_ROWS // BANDS), "pivot")
             common = F.array_intersect("bands", "pivot_bands")
             pairs = state_bands.join(pivots_bands, "band").where(near & (F.col("band") == F.array_min(common)))
         else:
