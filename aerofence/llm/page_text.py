@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 
 from aerofence.llm.common import text_slices
 
-# Comments, elements whose content is not text of the page, tags, and other markup.
+# Comments, elements whose content is not text of the page, tags, and other markup. Scripts and the like hide all
+# text up to their end. Other elements without an end hide nothing: a part of the article inside them, or a
+# second one of their name, shows that the first was never closed.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title|math|canvas|audio|video)\b[^>]*(?<!/)>
-     .*?(?:</\1\s*>|\Z)
+    |<(script|style|iframe|textarea|title)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)
+    |<(?:(?:button|select)(?=[\s/>])[^>]*>(?:[^<]|<(?!/?(?:button|select|p|div|h[1-6]|article|section|main)[\s/>]))*+</(?:button|select)\s*>
+     |(noscript|template|svg|object|math|canvas|audio|video)(?=[\s/>])[^>]*(?<!/)>
+      (?:[^<]|<(?!/?(?:\2|h[1-6]|article|section|main)[\s/>]))*+</\2\s*>)
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>
     |</?[a-zA-Z][^>]*>
     |<[!?][^>]*>""", re.VERBOSE | re.DOTALL | re.IGNORECASE)
@@ -36,15 +40,23 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 # Elements that hold a part of the page and are closed explicitly.
 CONTAINERS = set("article main nav header footer aside form section div ul ol dl table menu dialog figure details".split())
 ARTICLE_ELEMENTS = {"article", "main"}
-AROUND_ELEMENTS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+AROUND_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog"}
 # Words in class, id and role attributes that name parts around the article.
 AROUND_NAMES = set(
-    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "consent cookie cookies copyright disclaimer discussion feedback footer form gdpr legal login menu modal nav "
-    "navbar navigation newsletter notice notification pager pagination popup promo promotion recommended related "
-    "replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar "
+    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs byline "
+    "consent cookie cookies copyright disclaimer feedback footer form gdpr legal login menu modal nav "
+    "navbar navigation newsletter notice notification pager pagination popup promo promotion "
+    "respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar "
     "topbar widget widgets".split())
+# The same for parts that hold articles of their own, such as readers' comments.
+OTHER_ARTICLES = set("comment comments discussion recommended related replies reply".split())
 ARTICLE_NAMES = {"article", "main", "post", "entry", "story"}
+# Words that say nothing about the part when joined to one of the above, as in "site-footer".
+PLACE_WORDS = set("area bar block bottom box container element global header inner item left link links list meta msg outer "
+                  "page panel post primary right row secondary section site small text top unit wrap wrapper".split())
+KNOWN_WORDS = AROUND_NAMES | OTHER_ARTICLES | ARTICLE_NAMES | PLACE_WORDS
+# Parts of a page: the article, a part around it, and one that holds other articles.
+ARTICLE, UNNAMED, AROUND, OTHER = 1, 0, -1, -2
 
 # Invented pages for growing the tree: a block that starts with + belongs to the article.
 LABELLED_PAGES = (
@@ -78,11 +90,22 @@ LABELLED_PAGES = (
     <div id=comments><p>We had a swarm in our chimney last year and the fire brigade came to take it away, which took them
     the whole afternoon.<p>My grandfather kept bees behind the house all his life and was never stung more than once in any
     summer, or so he said.</div>""",
+    # Pages that end with the article, and some that hold little else.
+    """<div><a>Start</a> <a>Archive</a></div><div>+The first snow</div><div>+It fell early this year and stayed on the roofs until
+    noon, while the children were already out with their sledges.</div><div>+By evening it was gone.</div>""",
+    """<p>+A single paragraph is all that this page has to say about the old mill by the river and its last miller.</p>""",
+    """<p>+A short note.</p>""",
+    """<div><a>Home</a></div><p>+The library is closed on Monday because the heating is being repaired, and books can be returned on
+    Tuesday without a fee.</p>""",
+    """<div><a>Home</a> <a>Recipes</a></div><p>+Peel the apples, cut them into thin slices and lay them on the dough in rows that
+    overlap a little.</p><p>+Bake for forty minutes.</p><p>+Let the cake cool down before you cut it, or the slices will fall apart on the
+    plate.</p><p>+Enjoy!</p>""",
+    """<article><p>+Only this.</article>""",
 )
 
 
 def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """Text, words, words inside links, and part (1 article, -1 around it, 0 unnamed) of every block."""
+    """Text, words, words inside links, and part of every block."""
     blocks: list[tuple[str, int, int, int]] = []
     stack: list[tuple[str, int]] = []
     opened = dict.fromkeys(CONTAINERS, 0)
@@ -104,24 +127,25 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
             linked.append(text)
 
     for mark in _MARKUP.finditer(html):
+        closing, tag, attributes = mark[3], mark[4], mark[5]
         if mark.start() > at:
             add(html[at:mark.start()])
         at = mark.end()
-        name = (mark[3] or "").lower()
+        name = (tag or "").lower()
         if not name:
             continue
         if name == "a":
-            in_link = not mark[2]
+            in_link = not closing
         if name in INLINE:
             continue
         end_block()
         in_link = False
         if name not in CONTAINERS:
             continue
-        if not mark[2]:
+        if not closing:
             stack.append((name, part))
             opened[name] += 1
-            part = _part_of(name, mark[4], part)
+            part = _part_of(name, attributes, part)
         elif opened[name]:
             while stack:
                 open_name, part = stack.pop()
@@ -134,24 +158,38 @@ def page_blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 def _part_of(name: str, attributes: str, outer: int) -> int:
-    """The part of the page that an element starts, or the one around it."""
-    words = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())) if attributes else set()
-    if name in AROUND_ELEMENTS or words & AROUND_NAMES:
-        return -1
-    if name in ARTICLE_ELEMENTS or words & ARTICLE_NAMES:
-        return outer if outer < 0 else 1
+    """The part of the page that an element starts, or the one around it.
+
+    A name counts as a whole: "site-footer" is a footer, but "has-sidebar" is no sidebar.
+    """
+    if outer == OTHER:
+        return OTHER
+    given = "".join(" " + "".join(m) for m in _NAMES.findall(attributes)).lower().split() if attributes else []
+    words = [set(re.split(r"[^a-z]+", x)) - {""} for x in given]
+
+    def named(known: set[str]) -> bool:
+        return any(w & known and w <= KNOWN_WORDS for w in words)
+
+    if name in AROUND_ELEMENTS or named(OTHER_ARTICLES):
+        return OTHER
+    if name in ARTICLE_ELEMENTS:
+        return ARTICLE
+    if name == "form" or named(AROUND_NAMES):
+        return AROUND
+    if outer == UNNAMED and named(ARTICLE_NAMES):
+        return ARTICLE
     # An article's own header holds its headline.
-    if (name == "header" or "header" in words or "masthead" in words) and outer < 1:
-        return -1
+    if outer == UNNAMED and (name == "header" or named({"header", "masthead"})):
+        return AROUND
     return outer
 
 
 def block_features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
-    """One row per block: words, link density, both of its neighbours, and its part."""
-    words = np.array([0, *(b[1] for b in blocks), 0], float)
-    density = np.array([0, *(min(1.0, b[2] / b[1]) for b in blocks), 0], float)
+    """One row per block: words, link density, both of its neighbours (-1 where there is none), and its part."""
+    words = np.array([-1, *(b[1] for b in blocks), -1], float)
+    density = np.array([-1, *(min(1.0, b[2] / b[1]) for b in blocks), -1], float)
     return np.column_stack([words[1:-1], density[1:-1], words[:-2], density[:-2], words[2:], density[2:],
-                            np.array([b[3] for b in blocks], float)])
+                            np.array([max(b[3], AROUND) for b in blocks], float)])
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
