@@ -32,6 +32,8 @@ UNKNOWN = "und"
 SCORE_STEPS = 200
 # Share of labelled texts that may fall under the limit of their length.
 MAX_LOST = 0.02
+# Share of texts that must lie under the score taken as the highest in a foreign language.
+FOREIGN_SHARE = 0.98
 
 
 @lru_cache(maxsize=1)
@@ -130,8 +132,9 @@ def score_limits(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str
 
     Learned from the labelled documents, each whole and cut to one shorter length. Their
     best cosine with a language other than their own shows how a text scores whose language
-    was not learned. The limit lies halfway between the highest of those and the median of
-    the best cosines, or lower if more than ``MAX_LOST`` of the labelled texts would be lost.
+    was not learned. Other languages may score higher, so the limit lies a third of the way from the highest
+    of those to the median of the best cosines, or lower if more than ``MAX_LOST`` of the labelled
+    texts would be lost.
     Very short texts score low in any language, so most of them pass.
     """
     names, classes = list(profiles), 64
@@ -163,8 +166,8 @@ def score_limits(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str
         return np.zeros(classes)
     shares = [np.cumsum(kind[filled], axis=1) / kind[filled].sum(axis=1, keepdims=True) for kind in (best, other)]
     low, median = ((shares[0] > share).argmax(axis=1) for share in (MAX_LOST, 0.5))
-    high = (shares[1] >= 1 - MAX_LOST).argmax(axis=1) + 1
-    limits = np.minimum(low, (median + high) / 2) / SCORE_STEPS
+    high = (shares[1] >= FOREIGN_SHARE).argmax(axis=1) + 1
+    limits = np.minimum(low, high + np.maximum(median - high, 0) / 3) / SCORE_STEPS
     # Lengths that no labelled text has take the limit of the nearest one.
     return limits[np.abs(np.arange(classes)[:, None] - filled).argmin(axis=1)]
 

@@ -49,10 +49,14 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, encode, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Long strings outside ``taken`` that take too many tokens for their length."""
-    found = []
+    """Long strings outside ``taken``, which is ordered by start, that take too many tokens for their length."""
+    found, at, covered = [], 0, 0
     for m in STRING.finditer(text):
-        if KNOWN.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, _, e in taken):
+        # The furthest end of all spans that start before this string ends.
+        while at < len(taken) and taken[at][0] < m.end():
+            covered = max(covered, taken[at][2])
+            at += 1
+        if covered > m.start() or KNOWN.fullmatch(m[0]):
             continue
         if len(m[0]) < MAX_CHARS_PER_TOKEN * len(encode(m[0].lower() if CAPITALS.fullmatch(m[0]) else m[0])):
             found.append((m.start(), 3, m.end()))

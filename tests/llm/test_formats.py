@@ -52,9 +52,36 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+STORY = "The council met on Tuesday to discuss the new bridge, which will cost more than anybody had expected when it was planned."
+
+
+@pytest.mark.parametrize("page", [
+    "<p>{}</p>", "<nav><a>x</a></nav><article><p>{}</article>", "<form><article><p>{}</article></form>",
+    '<div class="content has-sidebar"><article class="post tag-search"><p>{}</article></div><footer>f</footer>',
+    '<div class="page sidebar"><article><p>{}</article></div>', "<article><video-player src=x></video-player><p>{}</article><footer>f</footer>",
+    "<article><button><p>{}</article><footer>f</footer>", "<article><svg><h1></h1><p>{}</article><button>Like</button>",
+    '<div class="post-comments-list"><article>No.</article></div><article><p>{}<button type=button>Share</button></article>'])
+def test_articles_are_whole(page):
+    assert page_text.main_text(page.format(STORY)) == STORY
+
+
+def test_blocks_without_telling_names_are_judged_by_words_and_links(spark):
+    menu, more = "<div><a>Home</a> <a>News</a></div>", "<div><a>Next story</a></div><div>All rights reserved</div>"
+    body = [STORY, "So it goes.", f"{STORY} {STORY}"]
+    text = "".join(f"<div>{x}</div>" for x in body)
+    # Column names that the operation uses itself, a repeated row, and odd ones.
+    rows = [(1, "u", menu + text + more, "t"), (2, None, menu + text, "t"), (2, None, menu + text, "t"), (None, "v", None, "t"), (3, "w", "", "t"),
+            (4, "w", menu, "t"), (5, "w", f"<p>{'word ' * 300_000}</p>", "t")]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
+    assert sorted((r.page_id or 0, r.text) for r in found if r.page_id != 5) == [(0, ""), (1, " ".join(body)), (2, " ".join(body)), (2, " ".join(body)),
+                                                                                 (3, ""), (4, "")]
+    assert [r.n_chars for r in found if r.page_id == 5] == [5 * 300_000 - 1]
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_a_menu_ends_whatever_it_leaves_open():
     page = "<nav>" + "<div>Menu" * 60 + "</nav><article><p>Text</article>"
-    assert [b[3] for b in page_text.page_blocks(page)] == [-1] * 60 + [1]
+    assert [b[3] for b in page_text.page_blocks(page)] == [page_text.OTHER] * 60 + [page_text.ARTICLE]
 
 
 def test_archives_round_trip_in_small_splits(spark):
@@ -80,7 +107,8 @@ def test_false_magic_and_damage_are_skipped():
 
 def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
-    docs = docs.limit(150).unionByName(docs.limit(3)).withColumn("text", F.when(F.col("doc_id") % 7 > 0, F.col("text")))
+    docs = docs.limit(150).unionByName(docs.limit(3)).withColumn("text", F.when(F.col("doc_id") % 7 > 0, F.col("text"))) \
+        .withColumns({"score": F.lit(1), "lang_pred": F.lit("x"), "id": F.lit(2), "class_id": F.lit(3), "_text": F.lit(4)})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, odd)
         assert kept.columns == docs.columns and stage(spark, docs.limit(0), odd).count() == 0
