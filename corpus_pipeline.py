@@ -25,9 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     profiles = language.train(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, profiles, columns, limits=language.score_limits(docs, profiles))
-    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return kept.withColumn("lang", F.col("lang_pred")).select(*columns)
+    # Numbered columns cannot clash with those that are added.
+    numbered = {name: f"_{i}" for i, name in enumerate(columns)}
+    found = language.identify_language(docs, profiles, [F.col(f"`{c}`").alias(n) for c, n in numbered.items()],
+                                       limits=language.score_limits(docs, profiles))
+    return found.where(F.col("lang_pred") != language.UNKNOWN) \
+        .select(*[F.col("lang_pred" if c == "lang" else n).alias(c) for c, n in numbered.items()])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
