@@ -37,6 +37,15 @@ def iso_utc(ts: Column) -> Column:
                     F.lit("+00:00"))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generated column, for use in ``select`` or ``withColumn``.
+
+    Spark puts the expression behind an ordinary column into every filter and column that
+    uses it. It does not look behind a generator, so an expensive value is computed once a row.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def parse_json(text: Column) -> Column:
     """The text as VARIANT if it is exactly one JSON value, else null.
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk, tracks, zone_periods
 from aerofence.operators import zones as zones_ops
-from aerofence.operators.broadcast import materialize
 from aerofence.operators.reference import cached
 from aerofence.plans import publish, refresh
 from aerofence.plans.catalog import Catalog
@@ -63,12 +62,18 @@ def risk_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot the live job publishes for the latest batch. The dashboard panels read
-    it; it is computed once per state of the input tables and written to the shared
-    checkpoint folder, as the published snapshot table would be."""
+    """The published snapshot of the latest batch, which the dashboard panels read.
+
+    It is published once per state of the input tables; panels only read its committed rows."""
     flights, zones, borders = _risk_inputs(spark, folder)
-    return cached("latest_snapshot", [flights, zones, borders], (),
-                  lambda: materialize(publish.latest_batch_risk(flights, zones, borders)))
+
+    def published() -> Catalog:
+        catalog, as_of = new_catalog(spark, "dashboard"), risk.latest_created_at(flights)
+        if as_of is not None:
+            publish.commit_snapshot(catalog, publish.latest_batch_risk(flights, zones, borders, as_of), as_of)
+        return catalog
+
+    return publish.read_snapshot(cached("published_snapshot", [flights, zones, borders], (), published))
 
 
 def risk_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,8 +340,8 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the tables and the risk view in a fresh catalog, load the given tables and
-    return the risk view queried through SQL."""
+    """Create the tables in a fresh catalog, load the given ones, store the risk view and
+    return its rows queried through SQL."""
     t = Tables(spark, folder)
     catalog = new_catalog(spark, "sql")
     catalog.append_flights(t.flights)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the newest ``snapshot_time`` in a table that keeps several versions."""
-    latest = snapshots.agg(F.max("snapshot_time").alias("_latest"))
-    return snapshots.join(F.broadcast(latest), F.col("snapshot_time") == F.col("_latest"),
-                          "left_semi")
+def latest_snapshot(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of the newest of the committed ``versions`` in a table that keeps several.
+
+    The version is a scalar subquery, looked up whenever the result is read. As the table is
+    partitioned by it, only that version's files are opened.
+    """
+    return snapshots.where(F.col("version") == versions.agg(F.max("version")).scalar()).drop("version")
 
 
 def _count_value(df: DataFrame, expr) -> DataFrame:

@@ -42,12 +42,12 @@ def expire_partitions(flights: DataFrame, as_of=None, keep_days: int = 1) -> Dat
         return flights
     day = utc_date(F.col("created_at"))
     expiry = F.date_add(day, keep_days + 1)
-    as_of_date = F.lit(_utc_date_of(as_of))
+    as_of_date = F.lit(utc_date_of(as_of))
     # as_of < midnight(expiry)  <=>  date(as_of) < expiry
     return flights.where(F.col("created_at").isNull() | (as_of_date < expiry))
 
 
-def _utc_date_of(ts) -> dt.date:
+def utc_date_of(ts) -> dt.date:
     if ts.tzinfo is None:
         # Spark returns naive local datetimes; interpret them in the local zone.
         ts = ts.astimezone()

@@ -12,6 +12,9 @@ so that a point only meets a small number of nearby edges:
   chunks that can lie within the search reach of some point of the cell. The distance to
   the nearest edge, whenever it is within the reach, is found in the point's cell bucket.
 
+Where many points are only tested for containment, a **cell cover** spares most of them the
+edges: it lists the cells wholly inside a geometry and those that its boundary may touch.
+
 The index is built from reference data of bounded size (region borders) with flat
 DataFrame operations, and joined to positions by broadcast after a size check. The per
 point work (:func:`measure`) explodes the point's bucket edges into rows, evaluates them
@@ -30,6 +33,7 @@ from aerofence.functions import sphere
 CHUNK_EDGES = 16
 STRIP_DEG = 0.25
 CELL_DEG = 2.0
+COVER_DEG = 0.25
 
 
 def box_ring(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
@@ -169,21 +173,21 @@ _LON_STEP = "pmod(e.blon - e.alon + 180D, 360D) - 180D"
 
 
 def polar_caps(edges: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
-    """``key, strip, e``: for every ring around a pole, a mark in each strip naming the pole on
-    its smaller side.
+    """``key, strip, e``: marks in each strip for rings whose smaller side holds a pole.
 
-    Such a ring turns once through all longitudes. The area north of it is the integral of
-    ``1 - sin(latitude)`` over longitude, a full turn of it being half the sphere.
+    The integral of ``1 - sin(latitude)`` over longitude along a ring is the area north of it, a full
+    turn of it being half the sphere. A ring around a pole turns once through all
+    longitudes; its mark names the pole on its smaller side. Any other ring encloses that area; if it is more
+    than half the sphere, the smaller side is the outer one, with both poles.
     """
     step = F.expr(_LON_STEP)
     rings = edges.groupBy(key, "poly", "ring").agg(
         F.sum(step).alias("turn"), F.sum(step * (1 - (F.col("e.az") + F.col("e.bz")) / 2)).alias("area"), F.first("e").alias("e"))
-    north = F.abs("area") < 360
-    pole = F.when(north, 90.0).otherwise(-90.0)
-    mark = F.col("e").withField("kind", F.when(north, NORTH_CAP).otherwise(SOUTH_CAP)).withField(
-        "lat_lo", pole).withField("lat_hi", pole)
+    around, small = F.abs("turn") > 180, F.abs("area") < 360
+    mark = F.col("e").withField("kind", F.when(around & ~small, SOUTH_CAP).otherwise(NORTH_CAP)).withField(
+        "lat_lo", F.when(around & small, 90.0).otherwise(-90.0)).withField("lat_hi", F.when(around & ~small, -90.0).otherwise(90.0))
     strips = F.sequence(F.lit(0), F.lit(int(round(360.0 / strip_deg)) - 1))
-    return rings.where(F.abs("turn") > 180).select(key, F.explode(strips).alias("strip"), mark.alias("e"))
+    return rings.where(around | ~small).select(key, F.explode(strips).alias("strip"), mark.alias("e"))
 
 
 def crossing_buckets(chunks: DataFrame, key: str, strip_deg: float = STRIP_DEG) -> DataFrame:
@@ -230,6 +234,40 @@ def reach_buckets(chunks: DataFrame, key: str, reach: float, cell_deg: float = C
     )
 
 
+def _cover_rows(lat: Column) -> Column:
+    """Index of the cover's latitude row holding ``lat``; the last one includes the pole."""
+    return F.least(F.floor((lat + 90.0) / COVER_DEG), F.lit(int(180 / COVER_DEG) - 1)).cast("int")
+
+
+def cover_cell(lat: Column, lon: Column) -> Column:
+    """The cover's cell of a point: its latitude row and longitude column in one number."""
+    return _cover_rows(lat) * 10_000 + strip_of(lon, COVER_DEG)
+
+
+def cell_cover(chunks: DataFrame, buckets: DataFrame, key: str) -> DataFrame:
+    """``(key, cell, whole)``: the cells that hold points of each geometry.
+
+    A cell that no edge's box meets lies on one side of the boundary, so its centre decides
+    for all of it: ``whole`` cells need no further test. The others that may hold points of the geometry are listed
+    with ``whole`` false. ``buckets`` are the crossing buckets of ``chunks``.
+    """
+    e, step = F.col("e"), F.expr(_LON_STEP)
+    west = e["alon"] + F.least(step, F.lit(0.0))
+    edges = chunks.select(key, F.explode("edges").alias("e")).select(
+        key, F.explode(F.array_distinct(_lon_indexes(west, west + F.abs(step), COVER_DEG))).alias("column"),
+        _cover_rows(e["lat_lo"]).alias("low"), _cover_rows(e["lat_hi"]).alias("high"))
+    touched = edges.select(key, "column", F.explode(F.sequence("low", "high")).alias("row")).distinct()
+    spans = buckets.groupBy(key, F.floor(F.col("strip") * STRIP_DEG / COVER_DEG).cast("int").alias("column")).agg(
+        _cover_rows(F.min("lat_lo")).alias("low"), _cover_rows(F.max("lat_hi")).alias("high"))
+    free = spans.select(key, "column", F.explode(F.sequence("low", "high")).alias("row")).join(touched, [key, "column", "row"], "left_anti")
+    centres = free.select(key, (F.col("row") * 10_000 + F.col("column")).alias("cell"),
+                          ((F.col("row") + 0.5) * COVER_DEG - 90).alias("_clat"), ((F.col("column") + 0.5) * COVER_DEG - 180).alias("_clon"))
+    tested = centres.withColumn("strip", strip_of(F.col("_clon"))).join(buckets.select(key, "strip", "edges"), [key, "strip"])
+    whole = measure(tested, ["edges"], lon="_clon", lat="_clat", keep=(key, "cell")).where("_inside")
+    return whole.select(key, "cell", F.lit(True).alias("whole")).union(
+        touched.select(key, F.col("row") * 10_000 + F.col("column"), F.lit(False)))
+
+
 # ---------------------------------------------------------------- per-point evaluation
 def _dot(p, e: Column, v: str) -> Column:
     return p[0] * e[f"{v}x"] + p[1] * e[f"{v}y"] + p[2] * e[f"{v}z"]

@@ -2,14 +2,15 @@
 
 Indexes derived from small reference tables (zone rows with box rings, border edge chunks)
 are materialized once and reused while their inputs are unchanged: the key combines the
-canonical plan of each input (so a filtered table is a different input) with the path,
-length and modification time of every file it reads (so a replaced table is a different
+canonical plan of each input (so a filtered table is a different input) with the names of
+the files it reads, their total length and the time of their folder's last change (so a replaced table is a different
 input). Inputs that are not read from files are never cached. This lets a long-running
 stream re-score every micro-batch without rebuilding the border index each time.
 """
 
 from __future__ import annotations
 
+import os
 from collections import OrderedDict
 from collections.abc import Callable
 
@@ -20,18 +21,19 @@ _CACHE: OrderedDict = OrderedDict()
 
 
 def file_signature(df: DataFrame) -> tuple | None:
-    """Paths, lengths and modification times of the files ``df`` reads, or None."""
-    files = df.inputFiles()
+    """The names of the files that ``df`` reads, their length in all and last change, or None.
+
+    A writer gives new files new names, so the state of the file, or of the folder that holds all
+    files, tells the rest: the number of calls does not grow with the files.
+    """
+    files = sorted(df.inputFiles())
     if not files:
         return None
-    spark = df.sparkSession
-    conf = spark._jsc.hadoopConfiguration()
-    signature = []
-    for name in sorted(files):
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        signature.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(signature)
+    # The first and last name in order share the shortest beginning.
+    root = files[0] if len(files) == 1 else os.path.commonprefix([files[0], files[-1]]).rsplit("/", 1)[0]
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    return hash(tuple(files)), system.getContentSummary(path).getLength(), system.getFileStatus(path).getModificationTime()
 
 
 def cached(name: str, inputs: list[DataFrame], params: tuple, build: Callable[[], object]):

@@ -7,68 +7,49 @@ empty). ``backfill_snapshots`` rebuilds the snapshots of a whole history in one
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofence import schemas
-from aerofence.operators import history, risk
-from aerofence.operators.flights import expire_partitions, utc_date
-from aerofence.plans.catalog import Catalog
+from aerofence.operators import dashboard, history, risk
+from aerofence.operators.flights import utc_date, utc_date_of
+from aerofence.plans.catalog import NO_VALUE, Catalog
 
 
 def purge_to_latest_batch(catalog: Catalog) -> int:
     """Drop every flights partition whose rows all predate the latest ``created_at``.
 
-    Partitions hold one micro-batch each, so this is the row rule "keep the latest stamp
-    and rows without a stamp" applied to whole files. Returns the partitions dropped.
+    Partitions hold one stamp each, so this is the row rule "keep the latest stamp
+    and rows without a stamp" applied to whole files. Only the catalog's list of partitions is
+    read. Returns the partitions dropped.
     """
-    parts = catalog.flight_partitions()
-    latest = parts.agg(F.max("latest").alias("t")).first()["t"]
-    if latest is None:
-        return 0
-    stale = parts.where(F.col("latest") < F.lit(latest)).drop("latest").collect()
-    return catalog.drop_partitions("flights", [row.asDict() for row in stale])
+    stamped = [p for p in catalog.partitions("flights") if p["stamp"] != NO_VALUE]
+    latest = max((int(p["stamp"]) for p in stamped), default=None)
+    return catalog.drop_partitions("flights", [p for p in stamped if int(p["stamp"]) < latest])
 
 
 def expire_days(catalog: Catalog, as_of=None, keep_days: int = 1) -> int:
-    """Drop day partitions of flights one day after their UTC day ends."""
-    flights = catalog.flights()
-    if as_of is None:
-        as_of = flights.agg(F.max("created_at").alias("t")).first()["t"]
+    """Drop day partitions of flights one day after their UTC day ends; returns the partitions dropped."""
+    as_of = as_of or catalog.latest_stamp()
     if as_of is None:
         return 0
-    kept_days = expire_partitions(
-        flights.select(utc_date(F.col("created_at")).alias("d"), "created_at"), as_of, keep_days
-    )
-    days = catalog.table("flights").select("ingest_date").distinct()
-    expired = days.join(kept_days.select(F.col("d").alias("ingest_date")).distinct(),
-                        "ingest_date", "left_anti").where(F.col("ingest_date").isNotNull())
-    specs = [{"ingest_date": r.ingest_date.isoformat()} for r in expired.collect()]
-    return catalog.drop_partitions("flights", specs)
+    first_kept = utc_date_of(as_of) - dt.timedelta(days=keep_days)
+    # Dates in ISO form order like text.
+    return catalog.drop_partitions("flights", [
+        p for p in catalog.partitions("flights") if p["ingest_date"] != NO_VALUE and p["ingest_date"] < first_kept.isoformat()])
 
 
 def commit_snapshot(catalog: Catalog, snapshot: DataFrame, snapshot_time) -> int:
     """Write ``snapshot`` as a new version and commit it; returns the version number."""
-    version = catalog.next_version("snapshot_versions")
-    # Rows of an attempt that stopped before its marker.
-    catalog.drop_partitions("flight_risk_snapshot", [{"version": version}])
-    snapshot.select(*[c.name for c in schemas.SNAPSHOT.fields],
-                    F.lit(version).cast("long").alias("version")).write.insertInto(
-        catalog.name("flight_risk_snapshot"))
-    rows = catalog.table("flight_risk_snapshot").where(F.col("version") == version).count()
-    marker = catalog.spark.createDataFrame(
-        [(version, snapshot_time, rows)], "version long, snapshot_time timestamp, rows long")
-    marker.write.insertInto(catalog.name("snapshot_versions"))
-    return version
+    rows = snapshot.select(*[c.name for c in schemas.SNAPSHOT.fields])
+    return catalog.commit_version("flight_risk_snapshot", "snapshot_versions", rows, snapshot_time)
 
 
 def read_snapshot(catalog: Catalog) -> DataFrame:
     """Rows of the newest committed snapshot version (empty if none was published)."""
-    version = catalog.current_version("snapshot_versions")
-    snap = catalog.table("flight_risk_snapshot")
-    if version is None:
-        return snap.where(F.lit(False)).drop("version")
-    return snap.where(F.col("version") == F.lit(version)).drop("version")
+    return dashboard.latest_snapshot(catalog.table("flight_risk_snapshot"), catalog.table("snapshot_versions"))
 
 
 def latest_batch_risk(flights: DataFrame, zones: DataFrame, borders: DataFrame,
@@ -92,7 +73,7 @@ def publish_snapshot(catalog: Catalog, zones: DataFrame, borders: DataFrame,
     purge_to_latest_batch(catalog)
     flights = catalog.flights()
     if as_of is None:
-        as_of = risk.latest_created_at(flights)
+        as_of = catalog.latest_stamp()
     if as_of is None:
         return read_snapshot(catalog)
     snapshot = latest_batch_risk(flights, zones, borders, as_of)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerofence import jobs
+from aerofence.operators import dashboard
 from aerofence.plans import publish, refresh
+from aerofence.plans.catalog import KEPT_VERSIONS, Catalog
 from aerofence.sources.tables import Tables
 
 T1 = dt.datetime(2025, 6, 14, 11, 0, 0)
@@ -62,6 +64,21 @@ def test_view_follows_the_tables(spark):
         assert found() == [(name, "Alpha")]
     catalog.commit_zones(_zone_table(spark).withColumn("country", F.lit("Beta")))
     assert found() == [("b2", "Beta")]
+    # Another session sees the same, and what it writes shows here.
+    other = spark.newSession()
+    assert [r.icao24 for r in other.sql(f"SELECT * FROM {view}").collect()] == ["b2"]
+    later = other.createDataFrame([("c3", "X", 5.0, 5.0, 30000.0, 90.0, 400.0, 0.0, "t", T1 + dt.timedelta(hours=2))], FLIGHTS)
+    Catalog(other, catalog.location, catalog.database).append_flights(later)
+    assert found() == [("c3", "Beta")]
+
+
+def test_old_versions_are_retired_and_panels_read_the_latest(spark):
+    catalog = jobs.new_catalog(spark, "versions-test")
+    for i in range(KEPT_VERSIONS + 3):
+        catalog.commit_version("restricted_airspace", "zone_versions", _zone_table(spark).withColumn("country", F.lit(f"Z{i}")))
+    assert {int(p["version"]) for p in catalog.partitions("restricted_airspace")} == set(range(3, KEPT_VERSIONS + 3))
+    latest = dashboard.latest_snapshot(catalog.table("restricted_airspace"), catalog.table("zone_versions"))
+    assert [r.country for r in latest.collect()] == [f"Z{KEPT_VERSIONS + 2}"]
 
 
 def test_border_load_writes_its_report(spark, odd):

@@ -75,11 +75,24 @@ def test_messages_in_any_order_over_several_batches_are_all_kept(spark, odd):
     share = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(4))
     for batch in range(4):
         ingest.ingest_batch(parts, msgs.where(share.isin(3 - batch, (4 - batch) % 4)), batch).unpersist()
-    columns = [c for c in whole.table("flights").columns if c not in ("created_at", "batch", "ingest_date")]
+    columns = [c for c in whole.table("flights").columns if c not in ("created_at", "batch", "ingest_date", "stamp")]
     one, several = (c.table("flights").select(*columns) for c in (whole, parts))
     assert one.count() == several.count() and sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
 
 
+def test_only_the_log_of_a_batch_s_dates_is_opened(spark, odd):
+    catalog = jobs.new_catalog(spark, "dated")
+    msgs = Tables(spark, odd).position_messages.limit(40)
+    for batch in range(3):
+        later = msgs.withColumns({"msg_time": F.col("msg_time") + F.make_dt_interval(F.lit(2 * batch)), "msg_offset": F.col("msg_offset") + 10 ** 6 * batch})
+        ingest.ingest_batch(catalog, later, batch).unpersist()
+    dates = {p["msg_date"] for p in catalog.partitions(ingest.SEEN_TABLE)}
+    fresh = ingest.unseen_messages(catalog, msgs, 9)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert len(dates) >= 3 and fresh.count() == 0
+    assert any("PartitionFilters" in line and "msg_date" in line.split("PartitionFilters")[1].split("PushedFilters")[0] for line in plan.splitlines())
+
+
 def test_streams_share_tables(spark, odd):
     """A second stream numbers its micro-batches from 0 too and replaces nothing of the first."""
     catalog = jobs.new_catalog(spark, "shared")

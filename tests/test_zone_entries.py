@@ -33,6 +33,22 @@ def test_entries_across_micro_batches(spark):
         (1, "NEAR", 10, "Boxland"), (4, None, 10, "Boxland"), (65, None, 10, "Boxland")]
 
 
+def test_files_in_any_order_give_each_alert_once(spark):
+    """Minutes of a made-up flight arrive out of order; the zone is entered at 1, 4 and 6."""
+    catalog = jobs.new_catalog(spark, "entries-order")
+    catalog.commit_zones(spark.createDataFrame(
+        [("Boxland", None, 10.0, 12.0, 20.0, 22.0, "CLOSED", None, NOON)], SCHEMAS["restricted_airspace"]))
+    landing, checkpoint = f"{catalog.location}/_landing", f"{catalog.location}/_checkpoints/entries"
+    track = {0: 9.5, 1: 11.0, 2: 11.5, 3: 50.0, 4: 11.0, 5: 50.0, 6: 11.0}
+    for step, minutes in enumerate([(2, 6), (4,), (0, 1), (3, 5)]):
+        rows = [("abc123", None, track[m], 21.0, 30000.0, 0.0, 400.0, 0.0, None, NOON + dt.timedelta(minutes=m)) for m in minutes]
+        spark.createDataFrame(rows, SCHEMAS["flights"]).coalesce(1).write.parquet(f"{landing}/step={step}")
+        stream = ingest.read_stream(spark, landing, SCHEMAS["flights"], options={"recursiveFileLookup": "true"})
+        ingest.zone_entry_alerts(catalog, stream, checkpoint).awaitTermination()
+    found = catalog.batches("zone_entries").select(((F.unix_micros("entered_at") - F.unix_micros(F.lit(NOON))) / 60e6).cast("int"))
+    assert sorted(r[0] for r in found.collect()) == [1, 4, 6]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_entries_match_plain_python(spark, data_dir, name):
     t = Tables(spark, f"{data_dir}/{name}")
