@@ -61,6 +61,16 @@ def reach_radians(max_miles: float) -> float:
     return (max_miles + 0.05) / MILES_PER_RADIAN * (1 + 1e-9) + 1e-12
 
 
+def course_vector(lon: Column, lat: Column, heading: Column) -> tuple[Column, Column, Column]:
+    """The unit vector in which a great circle leaves a point, ``heading`` degrees from true north.
+
+    The point at angle t along it is ``cos(t) p + sin(t) d`` for the point's vector p and this one, d."""
+    lam, phi, course = F.radians(lon), F.radians(lat), F.radians(heading)
+    north, east = F.cos(course), F.sin(course)
+    return (-north * F.sin(phi) * F.cos(lam) - east * F.sin(lam), -north * F.sin(phi) * F.sin(lam) + east * F.cos(lam),
+            north * F.cos(phi))
+
+
 def point_distance_miles(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Great-circle distance between two points in statute miles, rounded half up to 0.1."""
     return miles(angle_between(unit_vector(lon1, lat1), unit_vector(lon2, lat2)))

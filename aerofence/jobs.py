@@ -9,6 +9,7 @@ fresh folder below the session's shared storage folder (``spark.checkpoint.dir``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk, tracks, zone_periods
 from aerofence.operators import zones as zones_ops
@@ -52,6 +53,10 @@ def flight_risk_containment(spark: SparkSession, folder: str) -> DataFrame:
     return risk.flight_risk_containment(*_risk_inputs(spark, folder))
 
 
+def zone_incursion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.incursion_forecast(*_risk_inputs(spark, folder))
+
+
 def risk_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     flights, zones, borders = _risk_inputs(spark, folder)
     as_of = risk.latest_created_at(flights)
@@ -140,6 +145,19 @@ def risk_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return publish.backfill_snapshots(*_risk_inputs(spark, folder), path=path)
 
 
+def risk_replay_from_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One risk snapshot per poll of the feed, from captured responses, advisory answers and border files alone.
+
+    Each poll is scored against the zones in force at its time. Zones and borders are written
+    to the shared folder first, as the daily loads do."""
+    t, path = Tables(spark, folder), new_subdir(spark, "replay")
+    polled = ingest.feed_records_batch(t.feed_responses).withColumn("created_at", F.col("timestamp").cast("timestamp"))
+    flights, zones = history.zones_in_force(polled, advisories.zone_history(t.advisory_responses, t.gazetteer))
+    zones.write.parquet(f"{path}/zones")
+    geojson.densify(border_load(spark, folder)).write.parquet(f"{path}/borders")
+    return history.replayed_snapshots(flights, spark.read.parquet(f"{path}/zones"), spark.read.parquet(f"{path}/borders"))
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return history.stored_snapshots(*_risk_inputs(spark, folder))
 

@@ -332,15 +332,27 @@ def nearest_point(e: Column, p) -> Column:
     return F.when(e["kind"] == NEAR, F.when(on_arc, foot).otherwise(end))
 
 
+def met_at(e: Column, p, d) -> Column:
+    """The angle along the great circle from ``p`` in direction ``d`` at which it meets measured edge ``e``.
+
+    Null where it does not do so within half the circle. Both end points belong to an edge."""
+    angle = F.pmod(F.atan2(-_dot(p, e, "n"), _dot(d, e, "n")), F.lit(math.pi))
+    x = [p[i] * F.cos(angle) + d[i] * F.sin(angle) for i in range(3)]
+    a, b, n = (tuple(e[f"{v}{axis}"] for axis in "xyz") for v in "abn")
+    on_arc = (sphere.dot(x, sphere.cross(n, a)) >= -1e-12) & (sphere.dot(x, sphere.cross(b, n)) >= -1e-12)
+    return F.when((e["kind"] == NEAR) & e["ok"] & on_arc, angle)
+
+
 def chord2_to_angle(c2: Column) -> Column:
     """Central angle (radians) of a squared chord; null stays null."""
     return F.when(c2.isNotNull(), F.lit(2.0) * F.asin(F.least(F.lit(1.0), F.sqrt(c2) / 2.0)))
 
 
 def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude", lat: str = "latitude",
-            keep: tuple[str, ...] = ("_rid",), nearest: bool = False) -> DataFrame:
+            keep: tuple[str, ...] = ("_rid",), nearest: bool = False, course: str | None = None) -> DataFrame:
     """Containment and nearest-edge angle per row: the columns ``keep``, ``_inside``, ``_angle``, and
-    with ``nearest`` also ``_nearest``, the nearest boundary point (see :func:`nearest_point`).
+    with ``nearest`` also ``_nearest``, the nearest boundary point (see :func:`nearest_point`), with
+    ``course``, a column of headings, ``_ahead``: the angle to the first edge met on that course.
 
     The columns ``keep`` together identify a row. Each row's edges are exploded into rows and
     tested with generated code; one aggregation per row XORs the crossings and takes the
@@ -353,12 +365,16 @@ def measure(rows: DataFrame, edge_arrays: list[str], lon: str = "longitude", lat
     arrays = [F.coalesce(F.col(a).cast(f"array<{EDGE_TYPE}>"), empty) for a in edge_arrays]
     vec = rows.select(*keep, F.col(lon).alias("_lon"), F.col(lat).alias("_lat"),
                       *[c.alias(f"_p{i}") for i, c in enumerate(sphere.unit_vector(F.col(lon), F.col(lat)))],
+                      *([c.alias(f"_d{i}") for i, c in enumerate(sphere.course_vector(F.col(lon), F.col(lat), F.col(course)))]
+                        if course else []),
                       F.explode_outer(F.concat(*arrays)).alias("_e"))
     pv = (F.col("_p0"), F.col("_p1"), F.col("_p2"))
     e = F.col("_e")
     per_edge = vec.select(*keep, crossing_code(e, pv, plon, plat).alias("_crossed"), chord2(e, pv).alias("_c2"),
-                          *([nearest_point(e, pv).alias("_nearest")] if nearest else []))
+                          *([nearest_point(e, pv).alias("_nearest")] if nearest else []),
+                          *([met_at(e, pv, [F.col(f"_d{i}") for i in range(3)]).alias("_ahead")] if course else []))
+    more = ["_nearest"] * nearest + ["_ahead"] * bool(course)
     agg = per_edge.groupBy(*keep).agg(F.bit_xor("_crossed").alias("_crossed"), F.min("_c2").alias("_c2"),
-                                      *([F.min("_nearest").alias("_nearest")] if nearest else []))
+                                      *[F.min(c).alias(c) for c in more])
     return agg.select(*keep, F.coalesce(F.col("_crossed") != 0, F.lit(False)).alias("_inside"),
-                      chord2_to_angle(F.col("_c2")).alias("_angle"), *(["_nearest"] if nearest else []))
+                      chord2_to_angle(F.col("_c2")).alias("_angle"), *more)

@@ -72,9 +72,9 @@ def _zone_pairs(reports: DataFrame, zones: DataFrame, borders: DataFrame,
 
 
 def _measured(reports: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float,
-              reach: float | None, nearest: bool = False) -> DataFrame:
-    """Reports paired with zones, with ``_inside`` and ``_angle``."""
-    pairs = pair_geometry(_zone_pairs(reports, zones, borders, pad_deg), zones, borders, reach, nearest=nearest)
+              reach: float | None, **more) -> DataFrame:
+    """Reports paired with zones, with ``_inside``, ``_angle`` and what ``more`` asks of ``measure``."""
+    pairs = pair_geometry(_zone_pairs(reports, zones, borders, pad_deg), zones, borders, reach, **more)
     return with_zone_columns(pairs, zones, borders, ZONE_PAIR_COLUMNS)
 
 
@@ -106,12 +106,13 @@ def zone_distance(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_o
     report counts (used to score each micro-batch of a history at its own time).
     """
     reach = None if max_miles is None else sphere.reach_radians(max_miles)
-    measured = _measured(_reports(flights, as_of, recent_only), zones, borders, pad_deg, reach)
-    dist = F.when(F.col("_inside"), F.lit(0.0)).otherwise(sphere.miles(F.col("_angle")))
-    out = _output(measured, dist)
-    if max_miles is not None:
-        out = out.where(F.col("dist_miles") <= max_miles)
-    return out
+    return with_distance(_measured(_reports(flights, as_of, recent_only), zones, borders, pad_deg, reach), max_miles)
+
+
+def with_distance(measured: DataFrame, max_miles: float | None) -> DataFrame:
+    """Measured pairs with ``dist_miles``, without those farther than ``max_miles``."""
+    out = _output(measured, F.when(F.col("_inside"), F.lit(0.0)).otherwise(sphere.miles(F.col("_angle"))))
+    return out if max_miles is None else out.where(F.col("dist_miles") <= max_miles)
 
 
 def closest_points(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_of=None,
@@ -131,6 +132,33 @@ def closest_points(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_
     ).where(F.col("dist_miles") <= max_miles)
 
 
+METRES_PER_NAUTICAL_MILE = 1852.0
+
+
+def incursion_forecast(flights: DataFrame, zones: DataFrame, borders: DataFrame, pad_deg: float = PAD_DEG,
+                       max_miles: float = MAX_MILES) -> DataFrame:
+    """Where and when aircraft will enter the zones near them if they hold course and speed.
+
+    Covers every micro-batch of ``flights``. One row per distinct report and zone name and severity whose border (or box,
+    without one) the report's great circle meets within ``max_miles``; the first edge met on any of the zone's borders
+    counts. Aircraft already inside, to a tenth of a mile, are left out.
+    """
+    reports = _reports(flights, None, False).where(F.col("created_at").isNotNull())
+    measured = _measured(reports, zones, borders, pad_deg, sphere.reach_radians(max_miles), course="heading")
+    dist = F.when(F.col("_inside"), F.lit(0.0)).otherwise(sphere.miles(F.col("_angle")))
+    key = ["icao24", "callsign", "latitude", "longitude", "heading", "velocity", "created_at", "restricted_zone", "severity"]
+    first = measured.withColumns({"restricted_zone": F.col("country"), "dist": dist}).groupBy(*key).agg(
+        F.min("dist").alias("dist"), F.min("_ahead").alias("ahead"))
+    miles, ahead = F.col("ahead") * sphere.MILES_PER_RADIAN, F.col("ahead")
+    p = sphere.unit_vector(F.col("longitude"), F.col("latitude"))
+    d = sphere.course_vector(F.col("longitude"), F.col("latitude"), F.col("heading"))
+    x, y, z = (a * F.cos(ahead) + b * F.sin(ahead) for a, b in zip(p, d))
+    knots_to_miles = METRES_PER_NAUTICAL_MILE * sphere.MILES_PER_METRE
+    return first.where((F.col("dist") > 0) & (miles <= max_miles)).select(
+        *key, F.degrees(F.atan2(z, F.sqrt(x * x + y * y))).alias("entry_latitude"), F.degrees(F.atan2(y, x)).alias("entry_longitude"),
+        miles.alias("entry_miles"), (miles / (F.col("velocity") * knots_to_miles) * 60).alias("minutes"))
+
+
 def zone_containment(flights: DataFrame, zones: DataFrame, borders: DataFrame, as_of=None,
                      pad_deg: float = PAD_DEG, recent_only: bool = True) -> DataFrame:
     """The older distance rule: inside a border is 0, outside a border is dropped, and a zone

@@ -138,9 +138,9 @@ def with_zone_columns(pairs: DataFrame, zones: DataFrame, borders: DataFrame, co
 
 
 def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach: float | None,
-                  lat: str = "latitude", lon: str = "longitude", nearest: bool = False) -> DataFrame:
-    """``pairs`` with containment and nearest-edge angle: ``_inside, _angle``; with ``nearest``
-    also the nearest boundary point.
+                  lat: str = "latitude", lon: str = "longitude", **more) -> DataFrame:
+    """``pairs`` with containment and nearest-edge angle: ``_inside, _angle``, and what ``more``
+    asks of :func:`measure`.
 
     ``pairs`` needs the point, ``has_border``, ``border_key`` and ``box_key``, of which the two
     keys are dropped. Each pair takes the border's crossing bucket for its longitude strip and,
@@ -176,7 +176,7 @@ def pair_geometry(pairs: DataFrame, zones: DataFrame, borders: DataFrame, reach:
         ids = ids.join(buckets, (F.col("border_key") == F.col("_nk")) & (F.col("_ncell") == F.col("_nc")), "left")
         near = F.when(F.col("has_border"), F.col("_near")).otherwise(F.col("box_near")).cast(edge_array)
     edged = ids.select(*keep, cross.alias("_cross_edges"), near.alias("_near_edges"))
-    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat, keep=keep, nearest=nearest).drop("_pair")
+    return measure(edged, ["_cross_edges", "_near_edges"], lon=lon, lat=lat, keep=keep, **more).drop("_pair")
 
 
 def zone_reference(zones: DataFrame, borders: DataFrame):

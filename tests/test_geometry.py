@@ -87,6 +87,17 @@ def test_fixture_cases(spark):
                 assert abs(r.reach_miles - miles) < 0.0015
 
 
+def test_wide_rings_hold_their_smaller_side(spark):
+    """A ring around all but a strip at the 180th meridian and the caps: the strip and the caps are inside."""
+    along = range(-170, 171, 10)
+    ring = [(lon, -80) for lon in along] + [(170, lat) for lat in range(-70, 81, 10)] + [(lon, 80) for lon in reversed(along[:-1])] \
+        + [(-170, lat) for lat in range(70, -81, -10)]
+    points = [("wide", 0.0, 0.0), ("wide", 165.0, 50.0), ("wide", 175.0, 0.0), ("wide", -175.0, -60.0), ("wide", 30.0, 85.0), ("wide", 30.0, -85.0)]
+    for shape in (ring, ring[::-1]):
+        got = {(r.lon, r.lat): r.inside for r in _evaluate(spark, {"wide": [[shape]]}, points)}
+        assert got == {(0.0, 0.0): False, (165.0, 50.0): False, (175.0, 0.0): True, (-175.0, -60.0): True, (30.0, 85.0): True, (30.0, -85.0): True}
+
+
 def test_one_degree_of_latitude(spark):
     r = _evaluate(spark, {"sq": square(0, 0, 10, 10)}, [("sq", 5.0, -1.0)])[0]
     assert abs(r.miles - math.radians(1) * sphere.MILES_PER_RADIAN) < 1e-6
