@@ -17,6 +17,7 @@ as one space after each word. A last symbol ends every text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -58,13 +59,16 @@ def _read(texts: list[bytes | None]) -> _Texts:
     # The bytes to predict: a text's own, and the END after it.
     counts = sizes - ORDER + 1
     at = np.arange(counts.sum()) + np.repeat(starts + ORDER - np.append(0, np.cumsum(counts)[:-1]), counts)
-    runs = np.zeros(len(at), np.int64)
+    runs = np.zeros(len(data) - ORDER, np.int64)
     for back in range(1, ORDER + 1):
-        runs = runs << 8 | data[at - back]
-    keys = [np.int64(xxhash.xxh3_64_intdigest(w) >> 1) for ws in words for w in ws]
-    number = np.arange(len(texts))
-    return _Texts(runs << 8 | data[at], np.repeat(number, counts), np.array(keys + [END_KEY] * len(texts), np.int64),
-                  np.append(np.repeat(number, [len(ws) for ws in words]), number))
+        runs <<= 8
+        runs |= data[ORDER - back:-back]
+    runs <<= 8
+    runs |= data[ORDER:]
+    sizes, number = [len(ws) for ws in words], np.arange(len(texts))
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(sizes)) >> np.uint64(1)
+    return _Texts(runs[at - ORDER], np.repeat(number, counts), np.append(keys.view(np.int64), np.repeat(END_KEY, len(texts))),
+                  np.append(np.repeat(number, sizes), number))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
