@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofence.operators import dashboard, flights as flight_ops, geofence, history, risk, tracks, zone_periods
+from aerofence.operators import (conflicts, dashboard, flights as flight_ops, forecast_accuracy, geofence, history, risk, tracks,
+                                 zone_entries, zone_periods)
 from aerofence.operators import zones as zones_ops
 from aerofence.operators.reference import cached
 from aerofence.plans import publish, refresh
@@ -57,6 +58,13 @@ def zone_incursion_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return risk.incursion_forecast(*_risk_inputs(spark, folder))
 
 
+def incursion_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts made from every micro-batch, held against the entries that followed."""
+    flights, zones, borders = _risk_inputs(spark, folder)
+    entries = zone_entries.entries(zone_entries.observations(flights, zones, borders))
+    return forecast_accuracy.forecast_accuracy(risk.incursion_forecast(flights, zones, borders), entries, flights)
+
+
 def risk_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
     flights, zones, borders = _risk_inputs(spark, folder)
     as_of = risk.latest_created_at(flights)
@@ -197,6 +205,10 @@ def aircraft_track_segments(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.track_segments(Tables(spark, folder).flights)
 
 
+def traffic_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return conflicts.traffic_conflicts(Tables(spark, folder).flights)
+
+
 def flights_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return flight_ops.deduplicate(Tables(spark, folder).flights)
 
