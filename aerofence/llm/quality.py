@@ -3,68 +3,73 @@
 A document is profiled by two histograms, one of character classes and one of common words.
 Each is compared with the mean histogram of the documents of its language by the
 Jensen-Shannon distance (0: the same, 1: nothing in common). Short texts have rough
-histograms, so the distances only count from a minimum length on. Everything is DataFrame
-functions; texts are read once and never shuffled.
+histograms, so the distances only count from a minimum length on. The common words are
+those that the language's documents use most. Everything is DataFrame functions; texts are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofence.llm.common import materialize, with_small
 
-# The most frequent words of English, German, French and Spanish; some are shared.
-COMMON_WORDS = (
-    "the of and to in a is that for it as was with be by on "
-    "der die und den von zu das mit sich des auf für ist im dem nicht "
-    "de la le et les en un du une que est pour qui dans par sur "
-    "el y los se del las por con no su para es al lo"
-).split()
-
+# How many of a language's usual words are counted.
+COMMON_WORDS = 30
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Distances above which a document does not read like its language. The distance of common
 # words grows for short texts, hence its own minimum length.
 MAX_CHARACTER_DISTANCE = 0.24
-MAX_WORD_DISTANCE = 0.3
+MAX_WORD_DISTANCE = 0.27
 MIN_WORDS_FOR_COMMON_WORDS = 150
 
 
 def _add_repeated_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words covered by windows of three that occur more than once.
 
-    ``_windows`` holds the windows' hashes. Each hash gives up its highest bits for its
-    position; once sorted, equal windows are next to each other. Texts without a repeated
-    window, most of them, skip all that. Each step is a column of its own, so that none is
-    computed twice.
+    ``_windows`` holds the windows' hashes. Once they are sorted with their positions, equal windows are next
+    to each other. Texts without a repeated window, most of them, skip all that. Each step is a
+    column of its own, so that none is computed twice.
     """
-    bits = F.ceil(F.log2(F.size("_windows") + 1)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-
     def both(a: Column, b: Column) -> Column:
-        return F.when(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), F.col("_bits")) == 0,
-                      F.array(a.bitwiseAND(F.col("_mask")), b.bitwiseAND(F.col("_mask"))))
+        return F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"]))
 
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    placed = F.transform("_windows", lambda h, i: F.call_function("shiftleft", h, F.col("_bits")).bitwiseOR(i.cast("long")))
+    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
     follow = F.size("_placed") - 1
     pairs = F.zip_with(F.slice("_placed", F.lit(1), follow), F.slice("_placed", F.lit(2), follow), both)
     covered = F.array_union(F.array_union("_starts", F.transform("_starts", lambda p: p + 1)),
                             F.transform("_starts", lambda p: p + 2))
-    return rows.withColumn("_bits", bits).withColumn("_mask", mask) \
-        .withColumn("_placed", F.when(repeats, F.sort_array(placed))) \
+    return rows.withColumn("_placed", F.when(repeats, F.sort_array(placed))) \
         .withColumn("_starts", F.array_distinct(F.flatten(F.array_compact(pairs)))) \
         .withColumn("n_repeat_words", F.when(F.col("_starts").isNull(), 0).otherwise(F.size(covered)).cast("long"))
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = COMMON_WORDS) -> DataFrame:
+    """The words that most documents of a language hold: one row ``lang, words`` each, null included.
+
+    Only words of letters count, so that marks and numbers do not. Of equally frequent ones the first in
+    code point order is taken. No document weighs more than another, however often it repeats a word.
+    """
+    held = docs.select(F.col(lang_col).alias("lang"), F.explode(F.array_distinct(_words(F.col(text_col)))).alias("word"))
+    counts = held.groupBy("lang", "word").count().where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+
 def _profiles(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """The counts behind all rules, one row per row of ``docs``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    word = F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), "")
+    usual = common_words(docs, text_col, lang_col).select(F.col("lang").alias("_of"), F.col("words").alias("_usual"))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(F.col(id_col), F.col(lang_col).alias("_lang"), text.alias("_text")) \
-        .withColumn("_words", word).withColumn("_lines", lines)
+        .join(with_small(materialize(usual)), F.col("_lang").eqNullSafe(F.col("_of")), "left") \
+        .withColumn("_words", _words(F.col("_text"))).withColumn("_lines", lines)
     count = F.greatest(F.size("_words") - 2, F.lit(0))
     triples = F.arrays_zip(*[F.slice("_words", F.lit(i + 1), count) for i in range(3)])
     rows = rows.select(
@@ -76,14 +81,16 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Dat
         F.regexp_count("_text", F.lit(r"\p{Lu}")).alias("_upper"),
         F.regexp_count("_text", F.lit(r"[0-9]")).alias("_digits"),
         F.regexp_count("_text", F.lit(r"[.,;:!?'\"()/_-]")).alias("_marks"),
-        F.filter("_words", lambda w: w.isin(COMMON_WORDS)).alias("_common"))
+        F.coalesce("_usual", F.array().cast("array<string>")).alias("_usual"),
+        F.filter("_words", lambda w: F.array_contains("_usual", w)).alias("_common"))
     other = F.col("word_chars") - F.col("n_symbols") - F.col("_upper") - F.col("_digits") - F.col("_marks")
     classes = [F.greatest(other, F.lit(0)), "n_symbols", "_upper", "_digits", "_marks"]
-    common = [F.size("_common") - F.size(F.array_remove("_common", w)) for w in dict.fromkeys(COMMON_WORDS)]
+    common = F.transform("_usual", lambda w: F.size("_common") - F.size(F.array_remove("_common", w)))
+    rest = F.col("n_words") - F.greatest(F.size("_common"), F.lit(0))
     return _add_repeated_words(rows).select(
         id_col, "_lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.array(*classes).cast("array<int>").alias("_characters"),
-        F.array(*common, F.col("n_words") - F.size("_common")).cast("array<int>").alias("_word_counts"))
+        F.concat(common, F.array(rest.cast("int"))).alias("_word_counts"))
 
 
 def _shares(counts: Column) -> Column:
