@@ -1,6 +1,5 @@
 """The verdict of the quality rules, against plain Python."""
 
-import collections
 import math
 import random
 import re
@@ -24,11 +23,11 @@ def means(rows):
     return [sum(column) / len(rows) for column in zip(*rows)]
 
 
-def test_each_language_is_judged_by_its_own_words(spark):
-    """Two made-up languages; one text of each is written in rare words only, one in capitals."""
+def test_each_language_is_judged_by_its_own_distributions(spark):
+    """Texts made up in two languages; one text of each is written in rare words only, one in capitals."""
     rng, docs = random.Random(8), []
     for lang in ("xa", None):
-        usual = ["".join(rng.choice("abcdefgh" if lang else "opqrstuv") for _ in range(4)) for _ in range(40)]
+        usual = quality.COMMON_WORDS[:25] if lang else quality.COMMON_WORDS[25:50]
         for i in range(40):
             words = [rng.choice(usual) if i != 7 and rng.random() < 0.6 else f"{lang}{'' if rng.random() < 0.9 else '.'}" + "z" * rng.randrange(90)
                      for _ in range(rng.choice([60, 200, 300]) if i != 7 else 400)]
@@ -38,14 +37,12 @@ def test_each_language_is_judged_by_its_own_words(spark):
 
     for lang in ("xa", None):
         texts = {i: text for i, text, of in docs if of == lang}
-        held = collections.Counter(w for text in texts.values() for w in set(text.split()) if w.isalpha())
-        top = sorted(held, key=lambda w: (-held[w], w))[:quality.COMMON_WORDS]
         characters, common = {}, {}
         for i, text in texts.items():
             words, joined = text.split(), text.replace(" ", "")
-            kinds = [len(re.findall(kind, joined)) for kind in (r"[#*$%&|<>]", "[A-Z]", "[0-9]", r"[.,;:!?'\"()/_-]")]
+            kinds = [len(re.findall(kind, joined)) for kind in (r"[#*$%&|<>]", "[A-ZÜ]", "[0-9]", r"[.,;:!?'\"()/_-]")]
             characters[i] = shares([len(joined) - sum(kinds), *kinds])
-            counts = [words.count(w) for w in sorted(top)]
+            counts = [words.count(w) for w in dict.fromkeys(quality.COMMON_WORDS)]
             common[i] = shares([*counts, len(words) - sum(counts)])
         for i, text in texts.items():
             by_characters, by_words = (distance(h[i], means(list(h.values()))) for h in (characters, common))
