@@ -16,8 +16,9 @@ as one space after each word. A last symbol ends every text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -33,12 +34,15 @@ from aerofence.llm.common import materialize
 ORDER = 5
 # Runs or words sent to every worker (16 bytes each).
 SENT_ROWS = 2_000_000
-SLICE_BYTES = 1 << 22
+# Text read at once. Its words and arrays take about 80 times as much.
+SLICE_BYTES = 1 << 20
+# Runs held before they are counted.
+COUNTED_RUNS = 1 << 22
 # A run and the number of its text share one integer, so a slice has no more texts than this.
 TEXT_BITS = 8 * (7 - ORDER) - 1
 # The symbol after a text's last word. As white space it is in no word.
 END = b"\n"
-END_KEY = np.int64(xxhash.xxh3_64_intdigest(END) >> 1)
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 class _Texts(NamedTuple):
@@ -50,25 +54,49 @@ class _Texts(NamedTuple):
     word_text: np.ndarray
 
 
-def _read(texts: list[bytes | None]) -> _Texts:
-    words = [(x or b"").lower().split() for x in texts]
-    # Every text follows END bytes that fill its first contexts.
-    data = np.frombuffer(b"".join(END * ORDER + b" ".join([*ws, b""]) for ws in words) + END, np.uint8)
-    sizes = np.array([ORDER + sum(map(len, ws)) + len(ws) for ws in words])
-    starts = np.append(0, np.cumsum(sizes)[:-1])
-    # The bytes to predict: a text's own, and the END after it.
-    counts = sizes - ORDER + 1
-    at = np.arange(counts.sum()) + np.repeat(starts + ORDER - np.append(0, np.cumsum(counts)[:-1]), counts)
-    runs = np.zeros(len(data) - ORDER, np.int64)
+def _cut(text: bytes) -> Iterator[tuple[bytes, bool]]:
+    """A long text's parts, cut at white space, and whether each is the last."""
+    start = 0
+    while len(text) - start > SLICE_BYTES and (space := WHITE_SPACE.search(text, start + SLICE_BYTES)):
+        yield text[start:space.start()], False
+        start = space.start()
+    yield text[start:], True
+
+
+def _keys(number: list[int], data: list[bytes], words: list[list[bytes]]) -> _Texts:
+    """``data`` are contexts of the first bytes to predict, then these bytes."""
+    joined = np.frombuffer(b"".join(data), np.uint8)
+    sizes = np.fromiter(map(len, data), np.int64, len(data))
+    runs = np.zeros(len(joined) - ORDER, np.int64)
     for back in range(1, ORDER + 1):
         runs <<= 8
-        runs |= data[ORDER - back:-back]
+        runs |= joined[ORDER - back:-back]
     runs <<= 8
-    runs |= data[ORDER:]
-    sizes, number = [len(ws) for ws in words], np.arange(len(texts))
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(sizes)) >> np.uint64(1)
-    return _Texts(runs[at - ORDER], np.repeat(number, counts), np.append(keys.view(np.int64), np.repeat(END_KEY, len(texts))),
-                  np.append(np.repeat(number, sizes), number))
+    runs |= joined[ORDER:]
+    # Runs that reach into the next part are none.
+    whole = np.ones(len(joined), bool)
+    whole[np.cumsum(sizes)[:, None] - np.arange(1, ORDER + 1)] = False
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, counts.sum()) >> np.uint64(1)
+    return _Texts(runs[whole[:-ORDER]], np.repeat(number, sizes - ORDER), keys.view(np.int64), np.repeat(number, counts))
+
+
+def _read(texts: list[bytes | None]) -> Iterator[_Texts]:
+    """The texts' runs and words; a long text's come in several parts."""
+    number, data, words, size = [], [], [], 0
+    for at, text in enumerate(texts):
+        context = END * ORDER
+        for part, last in _cut(text or b""):
+            own = part.lower().split()
+            number.append(at)
+            data.append(context + b" ".join([*own, END if last else b""]))
+            words.append([*own, END] if last else own)
+            context, size = data[-1][-ORDER:], size + len(part)
+            if size >= SLICE_BYTES:
+                yield _keys(number, data, words)
+                number, data, words, size = [], [], [], 0
+    if number:
+        yield _keys(number, data, words)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
@@ -84,17 +112,34 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in _slices(batch):
-            found, learned = _read(texts), rows.column("training").to_numpy(zero_copy_only=False)
-            for word, keys, text in ((False, found.runs, found.run_text), (True, found.words, found.word_text)):
-                known, trained = np.unique(keys[learned[text]], return_counts=True)
-                other, seen = np.unique(keys[~learned[text]], return_counts=True)
+    # By whether they are words, and whether they are from training texts.
+    held: dict[tuple[bool, bool], list[np.ndarray]] = {kind: [] for kind in product((False, True), repeat=2)}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (word, training), parts in held.items():
+            if parts:
+                keys = np.concatenate(parts)
+                parts.clear()
+                keys, total = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(known) + len(other), word)), pa.array(np.append(known, other)),
-                     pa.array(np.append(trained, np.zeros(len(other), np.int64))), pa.array(np.append(trained, seen))],
+                    [pa.array(np.full(len(keys), word)), pa.array(keys), pa.array(total * training), pa.array(total)],
                     ["word", "key", "trained", "total"])
 
+    size = 0
+    for batch in batches:
+        for rows, texts in _slices(batch):
+            learned = rows.column("training").to_numpy(zero_copy_only=False)
+            for found in _read(texts):
+                for word, keys, text in ((False, found.runs, found.run_text), (True, found.words, found.word_text)):
+                    known = learned[text]
+                    held[word, True].append(keys[known])
+                    held[word, False].append(keys[~known])
+                size += len(found.runs)
+                if size >= COUNTED_RUNS:
+                    yield from counted()
+                    size = 0
+    yield from counted()
+
 
 def run_log_probabilities(keys: np.ndarray, trained: np.ndarray, near: np.ndarray) -> np.ndarray:
     """The log10 probability of each run's last byte after its context.
@@ -188,20 +233,46 @@ def _split(values: DataFrame, max_rows: int) -> tuple[tuple[np.ndarray, np.ndarr
     return (often["key"].to_numpy(), often["value"].to_numpy()), values.where(size < least).select("key", "value")
 
 
-def _sum_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, text: np.ndarray, texts: int,
-            floor: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Per text: the sum of its keys' values, how many are above ``floor``, and the keys that the table lacks.
+class _Sums:
+    """Per text: the sum of its keys' values in a table, how many are above ``floor``, and the keys that the table lacks."""
 
-    Sorted keys are found faster.
-    """
-    at = np.minimum(np.searchsorted(table[0], keys), max(len(table[0]) - 1, 0))
-    found = table[0][at] == keys if len(table[0]) else np.zeros(len(keys), bool)
-    value = table[1][at[found]]
-    missing = np.flatnonzero(~found)
-    missing = missing[np.argsort(text[missing], kind="stable")]
-    ends = np.cumsum(np.bincount(text[missing], minlength=texts))
-    return (np.bincount(text[found], value, texts), np.bincount(text[found], value > floor, texts),
-            pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(keys[missing])))
+    def __init__(self, table: tuple[np.ndarray, np.ndarray], texts: int, floor: float) -> None:
+        self.table, self.floor = table, floor
+        self.value, self.known = np.zeros(texts), np.zeros(texts, np.int64)
+        self.lacking: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, text: np.ndarray) -> None:
+        """Sorted keys are found faster."""
+        table, texts = self.table, len(self.value)
+        at = np.minimum(np.searchsorted(table[0], keys), max(len(table[0]) - 1, 0))
+        found = table[0][at] == keys if len(table[0]) else np.zeros(len(keys), bool)
+        value = table[1][at[found]]
+        self.value += np.bincount(text[found], value, texts)
+        self.known += np.bincount(text[found][value > self.floor], minlength=texts)
+        self.lacking.append((keys[~found], text[~found]))
+
+    def others(self) -> pa.Array:
+        keys, text = map(np.concatenate, zip(*self.lacking))
+        ends = np.cumsum(np.bincount(text, minlength=len(self.value)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(keys[np.argsort(text, kind="stable")]))
+
+
+def _score(batches: Iterator[pa.RecordBatch], by_word: tuple[np.ndarray, np.ndarray], by_run: tuple[np.ndarray, np.ndarray],
+           floor: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in _slices(batch):
+            words, runs = _Sums(by_word, len(texts), floor), _Sums(by_run, len(texts), 0)
+            n_tokens = np.zeros(len(texts), np.int64)
+            for found in _read(texts):
+                n_tokens += np.bincount(found.word_text, minlength=len(texts))
+                order = np.argsort(found.words)
+                words.add(found.words[order], found.word_text[order])
+                both = np.sort(found.runs << TEXT_BITS | found.run_text)
+                runs.add(both >> TEXT_BITS, both & (1 << TEXT_BITS) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), pa.array(n_tokens), pa.array(words.known), pa.array(words.value), pa.array(runs.value),
+                 words.others(), runs.others()],
+                ["id", "n_tokens", "n_known", "word_score", "score", "words", "runs"])
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -229,18 +300,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     sent = spark.sparkContext.broadcast((often_words, often_runs))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_word, by_run = sent.value
-        for batch in batches:
-            for rows, texts in _slices(batch):
-                found, n = _read(texts), len(texts)
-                order = np.argsort(found.words)
-                word_score, known, other_words = _sum_up(by_word, found.words[order], found.word_text[order], n, floor)
-                runs = np.sort(found.runs << TEXT_BITS | found.run_text)
-                run_score, _, other_runs = _sum_up(by_run, runs >> TEXT_BITS, runs & (1 << TEXT_BITS) - 1, n, 0)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(np.bincount(found.word_text, minlength=n)), pa.array(known.astype(np.int64)),
-                     pa.array(word_score), pa.array(run_score), other_words, other_runs],
-                    ["id", "n_tokens", "n_known", "word_score", "score", "words", "runs"])
+        yield from _score(batches, *sent.value, floor)
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Row numbers are fixed by writing them down.

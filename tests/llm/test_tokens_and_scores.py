@@ -4,8 +4,10 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -120,6 +122,47 @@ def test_scores_match_plain_partial_matching(spark):
                                                   for at in range(order, len(padded))))
 
 
+def text_batch(texts):
+    return pa.record_batch({"id": list(range(len(texts))), "text": [t and t.encode() for t in texts],
+                            "training": [i % 2 == 0 for i in range(len(texts))]})
+
+
+def test_long_texts_are_read_in_parts(monkeypatch):
+    # Made-up texts, with words longer than a part and white space across its end.
+    batch = text_batch(TEXTS + ["Some words\t\tof a text " * 40 + "y" * 200 + " end  \n", "ab  " * 100])
+
+    def found():
+        counts = collections.Counter()
+        for part in text_scoring._count(iter([batch])):
+            for row in part.to_pylist():
+                counts[row["word"], row["key"], "trained"] += row["trained"]
+                counts[row["word"], row["key"], "total"] += row["total"]
+        keys = np.array(sorted(key for word, key, kind in counts if not word and kind == "total"))[::2]
+        table = keys, np.full(len(keys), -2.0)
+        scores = pa.Table.from_batches(text_scoring._score(iter([batch]), table, table, -3.0)).to_pylist()
+        return counts, [row | {"words": sorted(row["words"]), "runs": sorted(row["runs"])} for row in scores]
+
+    whole = found()
+    monkeypatch.setattr(text_scoring, "SLICE_BYTES", 16)
+    monkeypatch.setattr(text_scoring, "COUNTED_RUNS", 50)
+    assert found() == whole
+
+
+@pytest.mark.parametrize("texts", [1, 2000])
+def test_scoring_takes_little_memory(texts):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    batch = text_batch([" ".join(rng.choices(words, k=600_000 // texts)) for _ in range(texts)])
+    tracemalloc.start()
+    try:
+        keys = np.unique(np.concatenate([part["key"].to_numpy() for part in text_scoring._count(iter([batch]))]))
+        table = keys, np.zeros(len(keys))
+        assert sum(len(part) for part in text_scoring._score(iter([batch]), table, table, -1.0)) == texts
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_of_odd_rows(docs):
     assert text_scoring.score_texts(docs, F.lit(True)).count() == len(TEXTS) + 1
     assert text_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
